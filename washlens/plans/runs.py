@@ -11,11 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from washlens.operators import cleaning as C
 from washlens.operators import pairs as P
 from washlens.operators import reports as R
 from washlens.operators import timeline as T
 from washlens.operators import values as V
-from washlens.sources.ledger import read_table
+from washlens.plans import jobs as J
+from washlens.plans.session import fresh_dir
+from washlens.sources import feed as FD
+from washlens.sources.ledger import read_table, write_table
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,8 +201,8 @@ def flagged_pair_gains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Data-quality check counts over the ledger."""
-    return R.ledger_quality_report(_ledger(spark, folder))
+    """Data-quality check counts over the ledger, written as a table and returned."""
+    return J.ledger_quality_job(spark, f"{folder.rstrip('/')}/transfers.parquet", fresh_dir(spark, "quality"))
 
 
 # --- repeat-sale value reports ---------------------------------------------------------------
@@ -242,3 +246,92 @@ def top_gain_ratios(spark: SparkSession, folder: str) -> DataFrame:
 def gain_ratio_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of the gain ratio."""
     return V.gain_ratio_quantiles(_ledger(spark, folder))
+
+
+# --- cleaning and late deliveries ------------------------------------------------------------
+
+
+def _late(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, f"{folder.rstrip('/')}/late_transfers.parquet")
+
+
+def dedup_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ledger with one record per event (first arrival) and return the written table."""
+    out = fresh_dir(spark, "clean-ledger")
+    return J.clean_ledger_job(spark, f"{folder.rstrip('/')}/transfers.parquet", out)
+
+
+def merge_late_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the next delivery into the ledger; write and return the merged ledger."""
+    out = fresh_dir(spark, "merged-ledger")
+    f = folder.rstrip("/")
+    return J.merge_delivery_job(spark, f"{f}/transfers.parquet", f"{f}/late_transfers.parquet", out)
+
+
+def duplicate_only_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged pairs that owe their flag only to repeated records of one event."""
+    return C.duplicate_only_flags(_ledger(spark, folder))
+
+
+def late_flag_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs whose flag changes when the late delivery is merged."""
+    return C.late_flag_changes(_ledger(spark, folder), _late(spark, folder))
+
+
+def _refreshed_store(spark: SparkSession, folder: str):
+    root = fresh_dir(spark, "report-store")
+    return J.refresh_after_delivery(spark, root, _late(spark, folder), "late_transfers", initial=_ledger(spark, folder))
+
+
+def refresh_reports_after_late_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored flag-share reports brought up to date with the late delivery; the per-token report."""
+    return _refreshed_store(spark, folder).asset_flag_share()
+
+
+def refresh_value_reports_after_late_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored value reports brought up to date with the late delivery; the per-token drift report."""
+    return _refreshed_store(spark, folder).net_change_per_asset()
+
+
+# --- jobs ------------------------------------------------------------------------------------
+
+
+def short_cycle_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole short-cycle analysis, reports under a new output folder; returns the coverage row."""
+    return J.short_cycle_job(spark, f"{folder.rstrip('/')}/transfers.parquet", fresh_dir(spark, "short-cycle"))
+
+
+def repeat_sale_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole repeat-sale analysis, reports under a new output folder; returns the mean gain row."""
+    return J.repeat_sale_job(spark, f"{folder.rstrip('/')}/transfers.parquet", fresh_dir(spark, "repeat-sale"))
+
+
+# --- raw feed --------------------------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, f"{folder.rstrip('/')}/transfer_lines.parquet")
+
+
+def ingest_transfer_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed read of the feed: quarantine and typed ledger are written; the typed rows returned."""
+    root = fresh_dir(spark, "feed")
+    lines = _lines(spark, folder)
+    write_table(FD.quarantine_lines(lines), f"{root}/quarantine")
+    write_table(FD.ingest_lines(lines), f"{root}/ledger")
+    return spark.read.parquet(f"{root}/ledger")
+
+
+def quarantine_transfer_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed lines the typed read rejects, with a reason."""
+    return FD.quarantine_lines(_lines(spark, folder))
+
+
+def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Good, bad and empty lines per feed file."""
+    return FD.feed_file_summary(_lines(spark, folder))
+
+
+def feed_to_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """From the raw feed to all seven reports; returns the coverage row."""
+    return J.feed_to_reports_job(spark, _lines(spark, folder), fresh_dir(spark, "feed-reports"))

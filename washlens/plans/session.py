@@ -1,39 +1,34 @@
-"""Where jobs keep intermediate tables: the shared checkpoint folder named by the session."""
+"""Where jobs keep intermediate tables and outputs: the shared checkpoint folder of the session."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (a local test session)
-    a private folder is created and registered, so lineage can still be cut.
+    Only when the session names none (a local test session) is a private folder created and
+    registered as the checkpoint folder.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    path = sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
-        path = tempfile.mkdtemp(prefix="washlens-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, path)
-        spark.sparkContext.setCheckpointDir(path)
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
+        path = tempfile.mkdtemp(prefix="washlens-")
+        sc.setCheckpointDir(path)
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage."""
-    spark = df.sparkSession
-    path = shared_dir(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(path)
-    return df.checkpoint(eager=True)
