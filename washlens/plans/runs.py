@@ -327,6 +327,11 @@ def quarantine_transfer_lines(spark: SparkSession, folder: str) -> DataFrame:
     return FD.quarantine_lines(_lines(spark, folder))
 
 
+def infer_transfer_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed read with inferred field types, as the delivered files would be read untyped."""
+    return FD.infer_lines(_lines(spark, folder), fresh_dir(spark, "feed-infer"))
+
+
 def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Good, bad and empty lines per feed file."""
     return FD.feed_file_summary(_lines(spark, folder))

@@ -100,3 +100,18 @@ def feed_file_summary(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "empty").cast(LongType()).alias("empty_lines"),
         F.max("line_no").cast(LongType()).alias("max_line_no"),
     )
+
+
+def infer_lines(lines: DataFrame, work_dir: str) -> DataFrame:
+    """Read the feed letting Spark's JSON reader infer each field's type.
+
+    The lines are written back as JSON Lines text under ``work_dir`` (blanks and all) and read
+    with schema inference, which is how a folder of delivered files is read without a declared
+    schema. Inference is lossy: a bare 78-digit token number becomes a double, and a line that
+    does not parse lands in ``_corrupt_record`` with NULL fields. Use ``ingest_lines`` for exact
+    values.
+    """
+    path = f"{work_dir.rstrip('/')}/lines"
+    lines.select("line").write.mode("overwrite").text(path)
+    spark = lines.sparkSession
+    return spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record").json(path)
