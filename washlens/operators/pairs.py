@@ -238,12 +238,14 @@ def flagged_pair_history(
 # Reference SQL (DuckDB dialect, over a view ``transfers``) stating what the pair operators
 # return; the tests compare each operator with it.
 
-PAIR_TABLE_SQL = """
+def pair_table_sql(source: str = "transfers") -> str:
+    """The pair table as a DuckDB ``WITH`` prefix (ending in a CTE ``pairs``) over ``source``."""
+    return f"""
 WITH positioned AS (
     SELECT *, row_number() OVER (
         PARTITION BY nft_address, token_id
         ORDER BY "timestamp" NULLS FIRST, block_number NULLS FIRST, event_id NULLS FIRST) AS rn
-    FROM transfers
+    FROM {source}
 ), gapped AS (
     SELECT *, rn - lag(rn) OVER (PARTITION BY nft_address, token_id, from_address ORDER BY rn) AS gap
     FROM positioned
@@ -261,6 +263,9 @@ WITH positioned AS (
 )
 """
 
+
+PAIR_TABLE_SQL = pair_table_sql()
+
 PAIR_SUMMARY_SQL = PAIR_TABLE_SQL + """
 SELECT nft_address, token_id, from_address, sender_count, min_gap,
        first_transaction_value, last_transaction_value, value_change

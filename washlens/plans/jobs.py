@@ -14,7 +14,7 @@ from washlens.functions.keys import SELLER
 from washlens.operators import reports as R
 from washlens.operators import values as V
 from washlens.operators.cleaning import dedup_transfers, merge_late_transfers
-from washlens.operators.pairs import DEFAULT_MAX_GAP, pair_summary
+from washlens.operators.pairs import DEFAULT_MAX_GAP, PAIR_TABLE_SQL, pair_summary
 from washlens.plans.refresh import ReportStore
 from washlens.sources.feed import ingest_lines, quarantine_lines
 from washlens.sources.ledger import (
@@ -128,3 +128,16 @@ def refresh_after_delivery(
         store.apply(initial.select(*LEDGER_COLUMNS), "initial")
     store.apply(delivery.select(*LEDGER_COLUMNS), name)
     return store
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over a view ``transfers``) for the rows the jobs return.
+
+COVERAGE_SQL = PAIR_TABLE_SQL + """
+SELECT s.manipulated_user_count, s.all_user_count, a.manipulated_nft_count, a.all_nft_count
+FROM (SELECT count(*) FILTER (WHERE f)::BIGINT AS manipulated_user_count, count(*)::BIGINT AS all_user_count
+      FROM (SELECT from_address, bool_or(coalesce(min_gap <= 3, false)) AS f FROM pairs GROUP BY from_address)) s,
+     (SELECT count(*) FILTER (WHERE f)::BIGINT AS manipulated_nft_count, count(*)::BIGINT AS all_nft_count
+      FROM (SELECT nft_address, token_id, bool_or(coalesce(min_gap <= 3, false)) AS f
+            FROM pairs GROUP BY nft_address, token_id)) a
+"""

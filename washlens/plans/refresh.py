@@ -32,8 +32,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from washlens.functions.keys import ASSET, PAIR, SELLER, asset_key
-from washlens.operators.cleaning import dedup_transfers, restrict_to_assets
-from washlens.operators.pairs import DEFAULT_MAX_GAP, pair_summary
+from washlens.operators.cleaning import MERGE_LATE_TRANSFERS_SQL, dedup_transfers, restrict_to_assets
+from washlens.operators.pairs import DEFAULT_MAX_GAP, PAIR_TABLE_SQL, pair_summary, pair_table_sql
+from washlens.operators.reports import ASSET_FLAG_SHARE_SQL
+from washlens.operators.values import NET_CHANGE_PER_ASSET_SQL
 from washlens.sources.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 _STORED_SCHEMA = StructType(LEDGER_SCHEMA.fields + [StructField("seq", LongType())])
@@ -217,3 +219,13 @@ class ReportStore:
 
     def gain_ratio(self) -> DataFrame:
         return self._current("gains").select("percentage_increase")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over views ``transfers`` and ``late_transfers``): after a late
+# delivery the stored reports equal the batch reports over the merged ledger computed from scratch.
+
+_MERGED_PAIRS_SQL = pair_table_sql(f"({MERGE_LATE_TRANSFERS_SQL})")
+
+REFRESHED_ASSET_FLAG_SHARE_SQL = _MERGED_PAIRS_SQL + ASSET_FLAG_SHARE_SQL.removeprefix(PAIR_TABLE_SQL)
+REFRESHED_NET_CHANGE_PER_ASSET_SQL = _MERGED_PAIRS_SQL + NET_CHANGE_PER_ASSET_SQL.removeprefix(PAIR_TABLE_SQL)
