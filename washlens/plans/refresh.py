@@ -8,6 +8,7 @@ Positions are per token, so a delivery can only change the pairs of the tokens i
   drift and hash; ``state/seq=N/sellers``: one row per seller with its transfers, flagged pairs,
   repeat pairs and repeat tokens; ``state/seq=N/gains``: one row per gaining repeat pair with its
   ratio;
+- ``work/seq=N``: the pair tables of the touched tokens before and after delivery N;
 - ``commits/seq=N``: a marker naming the delivery, written last.
 
 Applying delivery N recomputes the pair table of the tokens it names only, from the ledger up to
@@ -104,8 +105,10 @@ class ReportStore:
         new_rows = restrict_to_assets(self._ledger_upto(seq), touched)
         if self.first_arrival:
             old_rows, new_rows = dedup_transfers(old_rows), dedup_transfers(new_rows)
-        old_pairs = pair_summary(old_rows)
-        new_pairs = pair_summary(new_rows)
+        # Each pair table feeds several state tables; store it once per version so the timeline
+        # of the touched tokens is built once, and the state writes read a short lineage.
+        old_pairs = self._stored(pair_summary(old_rows), f"{self.root}/work/seq={seq}/old_pairs")
+        new_pairs = self._stored(pair_summary(new_rows), f"{self.root}/work/seq={seq}/new_pairs")
 
         self._write_assets(prev, seq, new_pairs, touched)
         self._write_sellers(prev, seq, old_pairs, new_pairs)
@@ -116,6 +119,10 @@ class ReportStore:
         )
         return seq
 
+    def _stored(self, df: DataFrame, path: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def _replace_assets(self, old: DataFrame | None, fresh: DataFrame, touched: DataFrame) -> DataFrame:
         if old is None:
             return fresh

@@ -4,7 +4,7 @@ The input is a DataFrame of feed lines: ``file_name``, ``line_no`` and ``line``
 line). A line, with surrounding blanks removed, is
 
 - *empty* if nothing is left;
-- *malformed* if it is not one complete JSON object;
+- *malformed* if it is not one complete JSON object (trailing content included);
 - *type*-rejected if a present, non-null ledger field does not fit its declared type:
   ``block_number`` and ``timestamp`` must be JSON integers within 64 bits,
   ``transaction_value`` a JSON integer of at most 32 digits, and the six id fields strings or
@@ -57,7 +57,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     df = lines.select("file_name", F.col("line_no").cast(LongType()).alias("line_no"), "line", trimmed.alias("_t"))
     df = df.withColumn("_v", F.try_parse_json(F.col("_t")))
     df = df.withColumn("_p", F.from_json(F.col("_t"), FEED_SCHEMA))
-    is_object = F.col("_v").isNotNull() & F.col("_t").startswith("{") & F.col("_t").endswith("}")
+    # The JSON parser stops after the first value, so "{..} {..}" would parse as its first
+    # object; wrapped in brackets it is an invalid array, and "{..},{..}" an array of two.
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col("_t"), F.lit("]"))) == F.lit(1)
+    is_object = (
+        F.col("_v").isNotNull() & F.col("_t").startswith("{") & F.col("_t").endswith("}") & F.coalesce(one_value, F.lit(False))
+    )
     all_fit = None
     for f in FEED_SCHEMA.fieldNames():
         all_fit = _fits(f) if all_fit is None else all_fit & _fits(f)
