@@ -72,13 +72,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(~all_fit, F.lit("type"))
         .otherwise(F.lit("good"))
     )
-    return df.select(
-        "file_name",
-        "line_no",
-        "line",
-        status.alias("status"),
-        *[F.col(f"_p.{f}").alias(f) for f in FEED_SCHEMA.fieldNames()],
-    )
+    # Status and fields leave through a one-row generator: a filter on the status (as in
+    # ``ingest_lines``) then stays above it instead of being pushed down and inlined, which would
+    # re-parse the line once per reference in the status expression.
+    parsed = F.struct(status.alias("status"), *[F.col(f"_p.{f}").alias(f) for f in FEED_SCHEMA.fieldNames()])
+    return df.select("file_name", "line_no", "line", F.inline(F.array(parsed)))
 
 
 def ingest_lines(lines: DataFrame) -> DataFrame:
