@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 from washlens.functions.keys import ASSET, PAIR
 from washlens.operators.timeline import (
     DEFAULT_ROWS_PER_BUCKET,
+    SLICE,
     Timeline,
     build_timeline,
     normalize_transfers,
@@ -45,7 +46,7 @@ PAIR_SUMMARY_COLUMNS = [
 
 def _slice_pairs(tl: Timeline) -> DataFrame:
     """One row per (asset, slice, seller): count, first/last local position, inner gap, prices."""
-    wp = Window.partitionBy(*ASSET, "_b", "from_address").orderBy("_lpos")
+    wp = Window.partitionBy(*SLICE, "from_address").orderBy("_lpos")
     gaps = tl.rows.withColumn("_gap", F.col("_lpos") - F.lag("_lpos").over(wp))
     return gaps.groupBy(*ASSET, "_b", "from_address", "_hot").agg(
         F.count(F.lit(1)).alias("_cnt"),
@@ -77,6 +78,8 @@ def pair_summary_from_timeline(tl: Timeline) -> DataFrame:
         F.col("_pf").alias("first_transaction_value"),
         F.col("_pl").alias("last_transaction_value"),
     )
+    if not tl.has_hot:
+        return _finish(light)
     hot = tl.join_buckets(sp.where(F.col("_hot")))
     hot = hot.withColumn("_glo", F.col("_lo") + F.col("_off")).withColumn("_ghi", F.col("_hi") + F.col("_off"))
     wb = Window.partitionBy(*PAIR).orderBy("_b")
@@ -150,7 +153,7 @@ def gaining_pairs(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUC
 
 def _histories(tl: Timeline) -> DataFrame:
     """(pair, row_number_list, sender_count, transaction_value_list, first, last, min_gap)."""
-    wp = Window.partitionBy(*ASSET, "_b", "from_address").orderBy("_lpos")
+    wp = Window.partitionBy(*SLICE, "from_address").orderBy("_lpos")
     gaps = tl.rows.withColumn("_gap", F.col("_lpos") - F.lag("_lpos").over(wp))
     pieces = gaps.groupBy(*ASSET, "_b", "from_address", "_hot").agg(
         F.count(F.lit(1)).alias("_cnt"),
@@ -164,6 +167,8 @@ def _histories(tl: Timeline) -> DataFrame:
         "_items", F.transform("_items", lambda x: F.struct((x["p"] + F.col("_off")).alias("p"), x["v"].alias("v")))
     )
     light = pieces.where(~F.col("_hot")).select(*PAIR, F.col("_cnt").alias("sender_count"), F.col("_g").alias("min_gap"), "_items")
+    if not tl.has_hot:
+        return _history_columns(light)
     hot = pieces.where(F.col("_hot"))
     wb = Window.partitionBy(*PAIR).orderBy("_b")
     hot = hot.withColumn("_x", (F.col("_lo") + F.col("_off")) - F.lag(F.col("_hi") + F.col("_off")).over(wb))
@@ -174,7 +179,10 @@ def _histories(tl: Timeline) -> DataFrame:
             F.transform(F.array_sort(F.collect_list(F.struct("_b", "_items"))), lambda s: s["_items"])
         ).alias("_items"),
     )
-    both = light.unionByName(hot)
+    return _history_columns(light.unionByName(hot))
+
+
+def _history_columns(both: DataFrame) -> DataFrame:
     return both.select(
         *PAIR,
         F.transform("_items", lambda x: x["p"].cast(IntegerType())).cast(ArrayType(IntegerType())).alias("row_number_list"),

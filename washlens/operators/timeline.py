@@ -37,12 +37,20 @@ NORMALIZED_COLUMNS = [
     "timestamp",
 ]
 
+# Partition key of the timeline: the token and its slice. ``_hot`` depends on the token only, so
+# adding it changes no partition; it lets a filter on ``_hot`` (the light and hot paths of the pair
+# table) move below the windows and the shuffle, so each row is shuffled once, on one path.
+SLICE = [*ASSET, "_b", "_hot"]
+
 # A token with more transfers than this is split into time slices of about this many rows.
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 # Bounds of the broadcast offset table: hot tokens beyond the largest ones are numbered whole
 # (still exact, only slower), and no token is cut into more slices than this.
 MAX_HOT_ASSETS = 256
 MAX_BUCKETS = 1024
+# Hot tokens are found from a sample holding about this many rows per slice of a token.
+SAMPLE_ROWS_PER_BUCKET = 200
+SAMPLE_SEED = 17
 
 
 def normalize_transfers(ledger: DataFrame) -> DataFrame:
@@ -69,16 +77,29 @@ class Timeline:
     """A ledger laid out by ``(asset, _b)`` with local positions.
 
     ``rows``: the normalized columns plus ``_hot`` (token is split), ``_b`` (its slice) and
-    ``_lpos`` (position within the slice). ``buckets``: one row per slice of a hot token with
+    ``_lpos`` (position within the slice). ``buckets`` (None when no token is hot): one row per
+    slice of a hot token with
     ``_off`` (transfers of the token in earlier slices), ``_prev_to`` (buyer of the last
     transfer before the slice) and ``_has_prev``; keyed by ``_k_nft, _k_tok, _k_b``.
     """
 
     rows: DataFrame
-    buckets: DataFrame
+    buckets: DataFrame | None
+
+    @property
+    def has_hot(self) -> bool:
+        """Whether any token is cut into slices (otherwise every slice is a whole token)."""
+        return self.buckets is not None
 
     def join_buckets(self, df: DataFrame) -> DataFrame:
         """Left-join the slice offsets (broadcast; bounded size) onto rows keyed by asset and ``_b``."""
+        if self.buckets is None:
+            return df.select(
+                "*",
+                F.lit(None).cast(LongType()).alias("_off"),
+                F.lit(None).cast(StringType()).alias("_prev_to"),
+                F.lit(None).cast("boolean").alias("_has_prev"),
+            )
         b = F.broadcast(self.buckets)
         cond = (
             df["nft_address"].eqNullSafe(b["_k_nft"])
@@ -101,21 +122,32 @@ def _slice_expr(rows_col: str = "timestamp") -> Column:
     )
 
 
-def build_timeline(
+def find_hot_assets(
     ledger: DataFrame,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_hot_assets: int = MAX_HOT_ASSETS,
     max_buckets: int = MAX_BUCKETS,
-) -> Timeline:
-    """Lay out a normalized ledger by asset slice and number each slice in time order."""
+) -> DataFrame:
+    """The tokens to cut into slices: at most ``max_hot_assets`` rows, so small enough to broadcast.
+
+    Which tokens are cut only affects speed, never results (slices are numbered exactly for any
+    choice), so the tokens are found from a sample of about ``SAMPLE_ROWS_PER_BUCKET`` rows per
+    ``rows_per_bucket`` transfers, which needs no shuffle of per-token counts over the whole ledger.
+    The bounded result is fetched once, so every later use of the timeline reuses the same choice
+    instead of recomputing it. Columns: ``_h_nft, _h_tok, _t0, _t1, _nb`` (time range in the
+    sample, number of slices).
+    """
     led = normalize_transfers(ledger)
-    stats = led.groupBy(*ASSET).agg(
+    fraction = min(1.0, SAMPLE_ROWS_PER_BUCKET / float(rows_per_bucket))
+    src = led if fraction >= 1.0 else led.sample(fraction=fraction, seed=SAMPLE_SEED)
+    stats = src.groupBy(*ASSET).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("timestamp").alias("_t0"),
         F.max("timestamp").alias("_t1"),
     )
+    estimate = F.col("_n") / F.lit(fraction)
     hot = (
-        stats.where(F.col("_n") > F.lit(rows_per_bucket))
+        stats.where(estimate > F.lit(rows_per_bucket))
         .orderBy(F.desc("_n"), F.col("nft_address").asc_nulls_last(), F.col("token_id").asc_nulls_last())
         .limit(max_hot_assets)
         .select(
@@ -123,9 +155,27 @@ def build_timeline(
             F.col("token_id").alias("_h_tok"),
             "_t0",
             "_t1",
-            F.least(F.ceil(F.col("_n") / F.lit(rows_per_bucket)), F.lit(max_buckets)).cast(LongType()).alias("_nb"),
+            F.least(F.ceil(estimate / F.lit(rows_per_bucket)), F.lit(max_buckets)).cast(LongType()).alias("_nb"),
         )
     )
+    rows = hot.collect()
+    return led.sparkSession.createDataFrame(rows, hot.schema)
+
+
+def build_timeline(
+    ledger: DataFrame,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    max_hot_assets: int = MAX_HOT_ASSETS,
+    max_buckets: int = MAX_BUCKETS,
+) -> Timeline:
+    """Lay out a normalized ledger by asset slice and number each slice in time order."""
+    led = normalize_transfers(ledger)
+    hot = find_hot_assets(led, rows_per_bucket, max_hot_assets, max_buckets)
+    if hot.isEmpty():
+        sliced = led.select(*NORMALIZED_COLUMNS, F.lit(False).alias("_hot"), F.lit(0).alias("_b"))
+        w = Window.partitionBy(*SLICE).orderBy(*order_columns())
+        return Timeline(rows=sliced.withColumn("_lpos", F.row_number().over(w)), buckets=None)
+
     hb = F.broadcast(hot)
     joined = led.join(
         hb, led["nft_address"].eqNullSafe(hb["_h_nft"]) & led["token_id"].eqNullSafe(hb["_h_tok"]), "left"
@@ -136,7 +186,7 @@ def build_timeline(
         _slice_expr().alias("_b"),
     )
 
-    w = Window.partitionBy(*ASSET, "_b").orderBy(*order_columns())
+    w = Window.partitionBy(*SLICE).orderBy(*order_columns())
     rows = sliced.withColumn("_lpos", F.row_number().over(w))
 
     per_slice = (
@@ -232,7 +282,7 @@ def chain_breaks(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCK
     A NULL on either side counts as a break. The first transfer of a token is never a break.
     """
     tl = build_timeline(ledger, rows_per_bucket)
-    w = Window.partitionBy(*ASSET, "_b").orderBy(*order_columns())
+    w = Window.partitionBy(*SLICE).orderBy(*order_columns())
     rows = tl.rows.withColumn("_lag_to", F.lag("to_address").over(w))
     pos = tl.join_buckets(rows)
     first_in_slice = F.col("_lpos") == 1
@@ -253,8 +303,10 @@ def chain_breaks(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCK
 
 __all__ = [
     "NORMALIZED_COLUMNS",
+    "SLICE",
     "Timeline",
     "build_timeline",
+    "find_hot_assets",
     "normalize_transfers",
     "sequence_transfers",
     "pair_counts",
