@@ -56,7 +56,7 @@ class ReportStore:
 
     def _commits(self) -> list[tuple[int, str]]:
         try:
-            df = self.spark.read.json(f"{self.root}/commits")
+            df = self.spark.read.schema("name string, seq bigint").json(f"{self.root}/commits")
         except AnalysisException:
             return []
         # One small marker per delivery; the list grows with the number of deliveries only.
@@ -101,14 +101,23 @@ class ReportStore:
         delivery.select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/ledger/seq={seq}")
 
         touched = self.spark.read.parquet(f"{self.root}/ledger/seq={seq}").select(*ASSET)
-        old_rows = restrict_to_assets(self._ledger_upto(prev), touched)
-        new_rows = restrict_to_assets(self._ledger_upto(seq), touched)
+        if prev == 0:
+            # The first delivery touches every token it holds, and there is nothing before it.
+            new_rows = self._ledger_upto(seq)
+        else:
+            new_rows = restrict_to_assets(self._ledger_upto(seq), touched)
         if self.first_arrival:
-            old_rows, new_rows = dedup_transfers(old_rows), dedup_transfers(new_rows)
+            new_rows = dedup_transfers(new_rows)
         # Each pair table feeds several state tables; store it once per version so the timeline
         # of the touched tokens is built once, and the state writes read a short lineage.
-        old_pairs = self._stored(pair_summary(old_rows), f"{self.root}/work/seq={seq}/old_pairs")
         new_pairs = self._stored(pair_summary(new_rows), f"{self.root}/work/seq={seq}/new_pairs")
+        if prev == 0:
+            old_pairs = new_pairs.limit(0)
+        else:
+            old_rows = restrict_to_assets(self._ledger_upto(prev), touched)
+            if self.first_arrival:
+                old_rows = dedup_transfers(old_rows)
+            old_pairs = self._stored(pair_summary(old_rows), f"{self.root}/work/seq={seq}/old_pairs")
 
         self._write_assets(prev, seq, new_pairs, touched)
         self._write_sellers(prev, seq, old_pairs, new_pairs)
