@@ -45,7 +45,8 @@ def test_store_redoes_a_delivery_that_stopped_part_way(spark, workdir):
     store = ReportStore(spark, f"{workdir}/store", first_arrival=True)
     store.apply(ledger, "initial")
     # a stopped run: the delivery's rows were written, its state and marker were not
-    late.write.parquet(f"{workdir}/store/ledger/seq=2")
+    late.write.parquet(f"{workdir}/store/ledger/seq=2/attempt=stopped")
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{workdir}/store/state/seq=2/attempt=stopped/assets")
     assert store.version() == 1
     store.apply(late, "late")
     check_reports(store, C.merge_late_transfers(ledger, late))

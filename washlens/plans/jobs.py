@@ -20,6 +20,7 @@ from washlens.sources.feed import ingest_lines, quarantine_lines
 from washlens.sources.ledger import (
     LEDGER_COLUMNS,
     LEDGER_SCHEMA,
+    new_run_id,
     write_report_header,
     write_report_headerless,
     write_table,
@@ -36,7 +37,7 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 def stored_pair_table(ledger: DataFrame, work_dir: str) -> DataFrame:
     """Compute the pair table, write it under ``work_dir`` and return the stored table."""
-    path = f"{work_dir.rstrip('/')}/pairs"
+    path = _version(f"{work_dir.rstrip('/')}/pairs")
     write_table(pair_summary(ledger), path)
     return ledger.sparkSession.read.parquet(path)
 
@@ -77,9 +78,16 @@ def repeat_sale_job(spark: SparkSession, ledger_path: str, out_root: str) -> Dat
     return _materialised(summary, f"{out_root.rstrip('/')}/mean_gain")
 
 
+def _version(path: str) -> str:
+    """A new version folder under ``path``; earlier versions are kept, the newest is current."""
+    return f"{path.rstrip('/')}/run={new_run_id()}"
+
+
 def _materialised(df: DataFrame, path: str) -> DataFrame:
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as a new version under ``path`` and return the written table."""
+    folder = _version(path)
+    write_table(df, folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def clean_ledger_job(spark: SparkSession, ledger_path: str, out_path: str) -> DataFrame:
@@ -90,8 +98,8 @@ def clean_ledger_job(spark: SparkSession, ledger_path: str, out_path: str) -> Da
 def merge_delivery_job(spark: SparkSession, ledger_path: str, delivery_path: str, out_path: str) -> DataFrame:
     """Upsert a delivery into the ledger and write the merged ledger to ``out_path``.
 
-    ``out_path`` must differ from ``ledger_path``: a new version is written next to the old one.
-    Running it again with the same delivery writes the same rows.
+    The merged ledger is a new version under ``out_path``; nothing is deleted. Running it again
+    with the same delivery writes the same rows.
     """
     merged = merge_late_transfers(read_ledger(spark, ledger_path), read_ledger(spark, delivery_path))
     return _materialised(merged, out_path)
@@ -106,9 +114,10 @@ def feed_to_reports_job(spark: SparkSession, lines: DataFrame, out_root: str, ma
     """From raw feed lines: quarantine bad lines, write the typed ledger, run both analyses and
     return the coverage summary."""
     root = out_root.rstrip("/")
-    write_table(quarantine_lines(lines), f"{root}/quarantine")
-    write_table(ingest_lines(lines), f"{root}/ledger")
-    ledger = spark.read.parquet(f"{root}/ledger")
+    write_table(quarantine_lines(lines), _version(f"{root}/quarantine"))
+    ledger_path = _version(f"{root}/ledger")
+    write_table(ingest_lines(lines), ledger_path)
+    ledger = spark.read.parquet(ledger_path)
     pairs = stored_pair_table(ledger, f"{root}/_work")
     summary = short_cycle_reports(pairs, f"{root}/short_cycle", max_gap)
     repeat_sale_reports(pairs, f"{root}/repeat_sale")

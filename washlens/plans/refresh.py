@@ -3,20 +3,22 @@
 Positions are per token, so a delivery can only change the pairs of the tokens it names. A
 :class:`ReportStore` keeps, in a folder on shared storage:
 
-- ``ledger/seq=N``: the rows of the N-th delivery, as received (append only);
-- ``state/seq=N/assets``: one row per token with its transfers, flagged and repeat pairs, net
-  drift and hash; ``state/seq=N/sellers``: one row per seller with its transfers, flagged pairs,
-  repeat pairs and repeat tokens; ``state/seq=N/gains``: one row per gaining repeat pair with its
+- ``ledger/seq=N/attempt=A``: the rows of the N-th delivery, as received (append only);
+- ``state/seq=N/attempt=A/assets``: one row per token with its transfers, flagged and repeat
+  pairs, net drift and hash; ``.../sellers``: one row per seller with its transfers, flagged
+  pairs, repeat pairs and repeat tokens; ``.../gains``: one row per gaining repeat pair with its
   ratio;
-- ``work/seq=N``: the pair tables of the touched tokens before and after delivery N;
-- ``commits/seq=N``: a marker naming the delivery, written last.
+- ``work/seq=N/attempt=A``: the pair tables of the touched tokens before and after delivery N;
+- ``commits/seq=N/attempt=A``: a marker naming the delivery, written last; it makes attempt A
+  the version N.
 
 Applying delivery N recomputes the pair table of the tokens it names only, from the ledger up to
 N (and, for the per-seller counters, up to N-1, to take the old pairs' share back out). Token
 rows of the state are replaced; seller rows are adjusted by the difference. Each version is
-written to a new folder and becomes visible only when its marker is written, so a job that stops
-part way leaves the last committed version intact, and running it again with the same delivery
-writes the same version. A delivery whose name is already committed is skipped.
+written to a new attempt folder and becomes visible only when its marker is written, so a job that
+stops part way leaves the last committed version intact (its folders are never read), and running
+it again with the same delivery writes the same version in a new attempt. A delivery whose name is
+already committed is skipped. Nothing is ever deleted or overwritten.
 
 With ``first_arrival=True`` the ledger is read with one row per event (its first arrival), as
 for a stored ledger receiving late deliveries; with ``False`` every received row counts, as for
@@ -30,16 +32,15 @@ import json
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType
 
 from washlens.functions.keys import ASSET, PAIR, SELLER, asset_key
 from washlens.operators.cleaning import MERGE_LATE_TRANSFERS_SQL, dedup_transfers, restrict_to_assets
 from washlens.operators.pairs import DEFAULT_MAX_GAP, PAIR_TABLE_SQL, pair_summary, pair_table_sql
 from washlens.operators.reports import ASSET_FLAG_SHARE_SQL
 from washlens.operators.values import NET_CHANGE_PER_ASSET_SQL
-from washlens.sources.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA
+from washlens.sources.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, new_run_id
 
-_STORED_SCHEMA = StructType(LEDGER_SCHEMA.fields + [StructField("seq", LongType())])
 _SELLER_COUNTERS = ["transaction_counts", "flagged_pairs", "repeat_pairs", "wash_count"]
 
 
@@ -54,82 +55,96 @@ class ReportStore:
 
     # --- versions ----------------------------------------------------------------------------
 
-    def _commits(self) -> list[tuple[int, str]]:
+    def _commits(self) -> dict[int, tuple[str, str]]:
+        """Committed deliveries: number -> (name, attempt)."""
         try:
-            df = self.spark.read.schema("name string, seq bigint").json(f"{self.root}/commits")
+            df = self.spark.read.schema("name string, seq bigint, attempt string").json(f"{self.root}/commits")
         except AnalysisException:
-            return []
+            return {}
         # One small marker per delivery; the list grows with the number of deliveries only.
-        return [(int(r["seq"]), r["name"]) for r in df.select("seq", "name").collect()]
+        out: dict[int, tuple[str, str]] = {}
+        for r in df.select("seq", "name", "attempt").collect():
+            seq = int(r["seq"])
+            if seq not in out or r["attempt"] < out[seq][1]:
+                out[seq] = (r["name"], r["attempt"])
+        return out
 
     def version(self) -> int:
         """The last committed delivery number (0 when empty)."""
-        commits = self._commits()
-        return max((s for s, _ in commits), default=0)
+        return max(self._commits(), default=0)
 
-    def _ledger_upto(self, seq: int) -> DataFrame:
-        if seq <= 0:
+    def _ledger_paths(self, commits: dict[int, tuple[str, str]], upto: int) -> list[str]:
+        return [f"{self.root}/ledger/seq={s}/attempt={a}" for s, (_, a) in sorted(commits.items()) if s <= upto]
+
+    def _read_ledger(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        rows = (
-            self.spark.read.schema(_STORED_SCHEMA)
-            .parquet(f"{self.root}/ledger")
-            .where(F.col("seq") <= F.lit(seq))
-            .select(*LEDGER_COLUMNS)
-        )
-        return rows
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*paths).select(*LEDGER_COLUMNS)
 
     def ledger(self, seq: int | None = None) -> DataFrame:
         """The ledger as of delivery ``seq`` (default: the last committed)."""
-        rows = self._ledger_upto(self.version() if seq is None else seq)
+        commits = self._commits()
+        upto = max(commits, default=0) if seq is None else seq
+        rows = self._read_ledger(self._ledger_paths(commits, upto))
         return dedup_transfers(rows) if self.first_arrival else rows
 
-    def _state(self, name: str, seq: int) -> DataFrame | None:
-        if seq <= 0:
+    def _state(self, name: str, seq: int, commits: dict[int, tuple[str, str]] | None = None) -> DataFrame | None:
+        commits = self._commits() if commits is None else commits
+        if seq <= 0 or seq not in commits:
             return None
-        return self.spark.read.parquet(f"{self.root}/state/seq={seq}/{name}")
+        return self.spark.read.parquet(f"{self.root}/state/seq={seq}/attempt={commits[seq][1]}/{name}")
 
     # --- update ------------------------------------------------------------------------------
 
     def apply(self, delivery: DataFrame, name: str) -> int:
-        """Add a delivery and bring the state up to date; returns the committed version."""
+        """Add a delivery and bring the state up to date; returns the committed version.
+
+        Everything is written under a new attempt folder and the delivery becomes visible only with
+        its marker, so nothing written before is ever deleted or changed.
+        """
         commits = self._commits()
-        for seq, done in commits:
+        for seq, (done, _) in commits.items():
             if done == name:
                 return seq
-        prev = max((s for s, _ in commits), default=0)
+        prev = max(commits, default=0)
         seq = prev + 1
-        delivery.select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/ledger/seq={seq}")
+        attempt = new_run_id()
+        here = f"seq={seq}/attempt={attempt}"
+        this_delivery = f"{self.root}/ledger/{here}"
+        delivery.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(this_delivery)
 
-        touched = self.spark.read.parquet(f"{self.root}/ledger/seq={seq}").select(*ASSET)
+        before = self._ledger_paths(commits, prev)
+        touched = self.spark.read.parquet(this_delivery).select(*ASSET)
         if prev == 0:
             # The first delivery touches every token it holds, and there is nothing before it.
-            new_rows = self._ledger_upto(seq)
+            new_rows = self._read_ledger([this_delivery])
         else:
-            new_rows = restrict_to_assets(self._ledger_upto(seq), touched)
+            new_rows = restrict_to_assets(self._read_ledger(before + [this_delivery]), touched)
         if self.first_arrival:
             new_rows = dedup_transfers(new_rows)
         # Each pair table feeds several state tables; store it once per version so the timeline
         # of the touched tokens is built once, and the state writes read a short lineage.
-        new_pairs = self._stored(pair_summary(new_rows), f"{self.root}/work/seq={seq}/new_pairs")
+        new_pairs = self._stored(pair_summary(new_rows), f"{self.root}/work/{here}/new_pairs")
         if prev == 0:
             old_pairs = new_pairs.limit(0)
         else:
-            old_rows = restrict_to_assets(self._ledger_upto(prev), touched)
+            old_rows = restrict_to_assets(self._read_ledger(before), touched)
             if self.first_arrival:
                 old_rows = dedup_transfers(old_rows)
-            old_pairs = self._stored(pair_summary(old_rows), f"{self.root}/work/seq={seq}/old_pairs")
+            old_pairs = self._stored(pair_summary(old_rows), f"{self.root}/work/{here}/old_pairs")
 
-        self._write_assets(prev, seq, new_pairs, touched)
-        self._write_sellers(prev, seq, old_pairs, new_pairs)
-        self._write_gains(prev, seq, new_pairs, touched)
+        state = f"{self.root}/state/{here}"
+        self._write_assets(self._state("assets", prev, commits), new_pairs, touched, f"{state}/assets")
+        self._write_sellers(self._state("sellers", prev, commits), old_pairs, new_pairs, f"{state}/sellers")
+        self._write_gains(self._state("gains", prev, commits), new_pairs, touched, f"{state}/gains")
         marker = json.dumps({"name": name})
-        self.spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/commits/seq={seq}"
+        self.spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode("errorifexists").text(
+            f"{self.root}/commits/{here}"
         )
         return seq
 
     def _stored(self, df: DataFrame, path: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def _replace_assets(self, old: DataFrame | None, fresh: DataFrame, touched: DataFrame) -> DataFrame:
@@ -142,7 +157,7 @@ class ReportStore:
             cond = term if cond is None else cond & term
         return old.join(keys, cond, "left_anti").unionByName(fresh)
 
-    def _write_assets(self, prev: int, seq: int, pairs: DataFrame, touched: DataFrame) -> None:
+    def _write_assets(self, old: DataFrame | None, pairs: DataFrame, touched: DataFrame, path: str) -> None:
         flagged = F.coalesce(F.col("min_gap") <= F.lit(self.max_gap), F.lit(False))
         fresh = pairs.groupBy(*ASSET).agg(
             F.sum("sender_count").cast(LongType()).alias("transaction_counts"),
@@ -150,8 +165,7 @@ class ReportStore:
             F.count_if(F.col("sender_count") > 1).cast(LongType()).alias("repeat_pairs"),
             F.sum(F.when(F.col("sender_count") > 1, F.col("value_change"))).cast("decimal(38,0)").alias("total_wash_value"),
         ).withColumn("nft_sha2", asset_key())
-        out = self._replace_assets(self._state("assets", prev), fresh, touched)
-        out.write.mode("overwrite").parquet(f"{self.root}/state/seq={seq}/assets")
+        self._replace_assets(old, fresh, touched).write.mode("errorifexists").parquet(path)
 
     def _seller_counts(self, pairs: DataFrame, sign: int) -> DataFrame:
         flagged = F.coalesce(F.col("min_gap") <= F.lit(self.max_gap), F.lit(False))
@@ -163,9 +177,8 @@ class ReportStore:
             (F.count_if(repeat & F.col("token_id").isNotNull()) * sign).cast(LongType()).alias("wash_count"),
         )
 
-    def _write_sellers(self, prev: int, seq: int, old_pairs: DataFrame, new_pairs: DataFrame) -> None:
+    def _write_sellers(self, old: DataFrame | None, old_pairs: DataFrame, new_pairs: DataFrame, path: str) -> None:
         parts = self._seller_counts(new_pairs, 1).unionByName(self._seller_counts(old_pairs, -1))
-        old = self._state("sellers", prev)
         if old is not None:
             parts = parts.unionByName(old.select(SELLER, *_SELLER_COUNTERS))
         out = (
@@ -173,9 +186,9 @@ class ReportStore:
             .agg(*[F.sum(c).cast(LongType()).alias(c) for c in _SELLER_COUNTERS])
             .where(F.col("transaction_counts") != 0)
         )
-        out.write.mode("overwrite").parquet(f"{self.root}/state/seq={seq}/sellers")
+        out.write.mode("errorifexists").parquet(path)
 
-    def _write_gains(self, prev: int, seq: int, pairs: DataFrame, touched: DataFrame) -> None:
+    def _write_gains(self, old: DataFrame | None, pairs: DataFrame, touched: DataFrame, path: str) -> None:
         fresh = pairs.where(
             (F.col("sender_count") > 1) & (F.col("value_change") > 0) & (F.col("first_transaction_value") > 0)
         ).select(
@@ -184,8 +197,7 @@ class ReportStore:
                 "percentage_increase"
             ),
         )
-        out = self._replace_assets(self._state("gains", prev), fresh, touched)
-        out.write.mode("overwrite").parquet(f"{self.root}/state/seq={seq}/gains")
+        self._replace_assets(old, fresh, touched).write.mode("errorifexists").parquet(path)
 
     # --- reports -----------------------------------------------------------------------------
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from washlens.sources.ledger import FEED_SCHEMA
+from washlens.sources.ledger import FEED_SCHEMA, new_run_id
 
 ID_FIELDS = ["event_id", "transaction_hash", "nft_address", "token_id", "from_address", "to_address"]
 INTEGER_FIELDS = ["block_number", "timestamp"]
@@ -108,13 +108,13 @@ def feed_file_summary(lines: DataFrame) -> DataFrame:
 def infer_lines(lines: DataFrame, work_dir: str) -> DataFrame:
     """Read the feed letting Spark's JSON reader infer each field's type.
 
-    The lines are written back as JSON Lines text under ``work_dir`` (blanks and all) and read
-    with schema inference, which is how a folder of delivered files is read without a declared
-    schema. Inference is lossy: a bare 78-digit token number becomes a double, and a line that
+    The lines are written back as JSON Lines text in a new folder under ``work_dir`` (blanks and
+    all) and read with schema inference, which is how a folder of delivered files is read
+    without a declared schema. Inference is lossy: a bare 78-digit token number becomes a double, and a line that
     does not parse lands in ``_corrupt_record`` with NULL fields. Use ``ingest_lines`` for exact
     values.
     """
-    path = f"{work_dir.rstrip('/')}/lines"
-    lines.select("line").write.mode("overwrite").text(path)
+    path = f"{work_dir.rstrip('/')}/lines-{new_run_id()}"
+    lines.select("line").write.mode("errorifexists").text(path)
     spark = lines.sparkSession
     return spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record").json(path)

@@ -1,11 +1,15 @@
 """Ledger schema, readers and report writers.
 
-Only this module and ``washlens.sources.feed`` touch storage. Writers replace earlier output at
-their path; a single output file is available on request but makes the last stage one task.
+Only this module and ``washlens.sources.feed`` touch storage. Writers never delete: a report is
+written as a new version next to the earlier ones and the newest complete version is current. A
+single output file is available on request but makes the last stage one task.
 """
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -59,6 +63,12 @@ def read_transfers_inferred(spark: SparkSession, glob: str) -> DataFrame:
     return spark.read.json(glob)
 
 
+def new_run_id() -> str:
+    """A fresh, time-ordered name for one run's output: UTC time to the microsecond plus a random part."""
+    now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{now}-{uuid.uuid4().hex[:8]}"
+
+
 def _single_file(df: DataFrame, sort_by: list | None) -> DataFrame:
     out = df.repartition(1)
     if sort_by:
@@ -66,21 +76,44 @@ def _single_file(df: DataFrame, sort_by: list | None) -> DataFrame:
     return out
 
 
-def write_report_headerless(df: DataFrame, path: str, single_file: bool = False, sort_by: list | None = None) -> None:
-    """Overwrite ``path`` with the report as CSV without a header."""
+def write_report_headerless(df: DataFrame, path: str, single_file: bool = False, sort_by: list | None = None) -> str:
+    """Write the report as CSV without a header as a new version under ``path``; returns its folder.
+
+    Each run adds ``path/run=<id>`` and never deletes what is there: the newest complete run is
+    the current report (``read_latest_report``), so a rerun replaces the report without removing
+    earlier output, and a run that stops part way leaves the previous version current.
+    """
     out = _single_file(df, sort_by) if single_file else df
-    out.write.mode("overwrite").csv(path)
+    folder = f"{path.rstrip('/')}/run={new_run_id()}"
+    out.write.mode("errorifexists").csv(folder)
+    return folder
 
 
-def write_report_header(df: DataFrame, root: str, name: str, single_file: bool = False, sort_by: list | None = None) -> None:
-    """Overwrite ``root/name`` with the report as CSV with a header."""
+def write_report_header(df: DataFrame, root: str, name: str, single_file: bool = False, sort_by: list | None = None) -> str:
+    """Write the report as CSV with a header as a new version under ``root/name``; returns its folder."""
     out = _single_file(df, sort_by) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(f"{root.rstrip('/')}/{name}")
+    folder = f"{root.rstrip('/')}/{name}/run={new_run_id()}"
+    out.write.mode("errorifexists").option("header", True).csv(folder)
+    return folder
+
+
+def read_latest_report(spark: SparkSession, path: str, header: bool = False, schema: str | None = None) -> DataFrame:
+    """The newest complete version of a report written by the writers above.
+
+    A run's folder only holds data files once its job has committed, so a stopped run is never
+    chosen.
+    """
+    reader = spark.read.option("header", header)
+    if schema:
+        reader = reader.schema(f"{schema}, run string")
+    df = reader.csv(path)
+    newest = df.agg(F.max("run").alias("_newest"))
+    return df.join(F.broadcast(newest), F.col("run") == F.col("_newest")).drop("run", "_newest")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite ``path`` with the DataFrame as Parquet."""
-    writer = df.write.mode("overwrite")
+    """Write the DataFrame as Parquet to ``path``, which must not exist yet."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
