@@ -107,6 +107,13 @@ def test_hot_token_is_cut_into_slices(ledger):
     assert hot > 1
 
 
+def test_slice_budget_is_shared_between_hot_tokens(ledger, con):
+    tl = T.build_timeline(ledger, rows_per_bucket=2, max_hot_assets=4, max_total_buckets=6)
+    slices = tl.buckets.select("_k_nft", "_k_tok", "_k_b").distinct().count()
+    assert slices <= 6 + 4  # the budget, plus a slice of NULL times per token
+    assert_same(P.pair_summary_from_timeline(tl), con, P.PAIR_SUMMARY_SQL)
+
+
 def test_empty_ledger(spark):
     empty = spark_ledger(spark, [])
     assert P.pair_summary(empty).count() == 0

@@ -9,8 +9,9 @@ is therefore built in *buckets*: a token with more than ``rows_per_bucket`` tran
 token) is cut into time slices ``_b`` of about that many rows, each slice is numbered on its
 own, and a slice's position offset is the number of the token's transfers in earlier slices.
 Slices are monotone in the order, so ``position = offset(_b) + local position``. Only the hot
-tokens (at most ``max_hot_assets``, each cut into at most ``max_buckets`` slices) carry offsets,
-so the offset table has a proven size bound and is broadcast. All other tokens form a single
+tokens (at most ``max_hot_assets``, each cut into at most ``max_buckets`` slices, and at most
+``MAX_TOTAL_BUCKETS`` slices in all) carry offsets, so the offset table has a proven size bound
+and is broadcast. All other tokens form a single
 slice ``_b = 0`` with offset 0. The whole timeline costs one shuffle of the ledger, keyed by
 ``(asset, _b)``, and every per-pair step downstream reuses that partitioning.
 """
@@ -44,10 +45,12 @@ SLICE = [*ASSET, "_b", "_hot"]
 
 # A token with more transfers than this is split into time slices of about this many rows.
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-# Bounds of the broadcast offset table: hot tokens beyond the largest ones are numbered whole
-# (still exact, only slower), and no token is cut into more slices than this.
+# Bounds of the broadcast tables: hot tokens beyond the largest ones are numbered whole (still
+# exact, only slower); no token is cut into more slices than MAX_BUCKETS, and all hot tokens
+# together into no more than MAX_TOTAL_BUCKETS (the rows of the broadcast offset table).
 MAX_HOT_ASSETS = 256
-MAX_BUCKETS = 1024
+MAX_BUCKETS = 1 << 16
+MAX_TOTAL_BUCKETS = 1 << 18
 # Hot tokens are found from a sample holding about this many rows per slice of a token.
 SAMPLE_ROWS_PER_BUCKET = 200
 SAMPLE_SEED = 17
@@ -127,6 +130,7 @@ def find_hot_assets(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_hot_assets: int = MAX_HOT_ASSETS,
     max_buckets: int = MAX_BUCKETS,
+    max_total_buckets: int = MAX_TOTAL_BUCKETS,
 ) -> DataFrame:
     """The tokens to cut into slices: at most ``max_hot_assets`` rows, so small enough to broadcast.
 
@@ -158,8 +162,13 @@ def find_hot_assets(
             F.least(F.ceil(estimate / F.lit(rows_per_bucket)), F.lit(max_buckets)).cast(LongType()).alias("_nb"),
         )
     )
-    rows = hot.collect()
-    return led.sparkSession.createDataFrame(rows, hot.schema)
+    rows = [r.asDict() for r in hot.collect()]
+    total = sum(r["_nb"] for r in rows)
+    if total > max_total_buckets:
+        # Share the slice budget in proportion to each token's size.
+        for r in rows:
+            r["_nb"] = max(1, r["_nb"] * max_total_buckets // total)
+    return led.sparkSession.createDataFrame([tuple(r[c] for c in hot.columns) for r in rows], hot.schema)
 
 
 def build_timeline(
@@ -167,10 +176,11 @@ def build_timeline(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_hot_assets: int = MAX_HOT_ASSETS,
     max_buckets: int = MAX_BUCKETS,
+    max_total_buckets: int = MAX_TOTAL_BUCKETS,
 ) -> Timeline:
     """Lay out a normalized ledger by asset slice and number each slice in time order."""
     led = normalize_transfers(ledger)
-    hot = find_hot_assets(led, rows_per_bucket, max_hot_assets, max_buckets)
+    hot = find_hot_assets(led, rows_per_bucket, max_hot_assets, max_buckets, max_total_buckets)
     if hot.isEmpty():
         sliced = led.select(*NORMALIZED_COLUMNS, F.lit(False).alias("_hot"), F.lit(0).alias("_b"))
         w = Window.partitionBy(*SLICE).orderBy(*order_columns())
