@@ -9,8 +9,13 @@ Modules:
   operators.pairs     the pair table (one row per token and seller), histories, the detector
   operators.reports   flag counts, shares, coverage, rankings, scorecards, quality checks
   operators.values    price movement across repeat sales
+  operators.cleaning  first-arrival dedup, late-delivery merge, flags that cleaning or late rows change
   functions.keys      hash identifiers and the timeline order
   functions.ranking   exact global ranking and top-k
-  sources.ledger      ledger schema, readers and writers
+  sources.ledger      ledger schema, readers and versioned writers
+  sources.feed        typed reading of the raw JSON Lines feed with a quarantine
+  plans.jobs          end-to-end jobs that write the reports and return a summary
+  plans.refresh       report state kept current per delivery
   plans.runs          each analysis over a folder of Parquet tables
+  streaming.reports   Structured Streaming of deliveries into the report state
 """

@@ -144,6 +144,70 @@ def gaining_pairs(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUC
     )
 
 
+# ---------------------------------------------------------------------------------------------
+# Short resales: the individual transfers that make a pair short-cycled, for trends over time.
+
+
+def short_resales(
+    ledger: DataFrame, max_gap: int = DEFAULT_MAX_GAP, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Every transfer sent within ``max_gap`` transfers of the same seller's previous send of the
+    same token: pair, ``row_number`` (its position), ``gap`` and ``timestamp``.
+
+    A pair is flagged exactly when it has at least one such resale. Inside a slice the gap comes
+    from ``lag``; across the slices of a hot token it comes from the per-slice first and last
+    positions, so no task sorts a hot token whole.
+    """
+    tl = build_timeline(ledger, rows_per_bucket)
+    wp = Window.partitionBy(*SLICE, "from_address").orderBy("_lpos")
+    rows = tl.rows.withColumn("_gap", F.col("_lpos") - F.lag("_lpos").over(wp))
+    inner = tl.join_buckets(rows.where(F.col("_gap") <= F.lit(max_gap))).select(
+        *PAIR,
+        (F.col("_lpos") + F.coalesce(F.col("_off"), F.lit(0))).cast(IntegerType()).alias("row_number"),
+        F.col("_gap").cast(IntegerType()).alias("gap"),
+        "timestamp",
+    )
+    if not tl.has_hot:
+        return inner
+    firsts = rows.where(F.col("_hot")).groupBy(*ASSET, "_b", "from_address").agg(
+        F.min("_lpos").alias("_lo"),
+        F.max("_lpos").alias("_hi"),
+        F.min_by("timestamp", "_lpos").alias("_ft"),
+    )
+    firsts = tl.join_buckets(firsts)
+    wb = Window.partitionBy(*PAIR).orderBy("_b")
+    firsts = firsts.withColumn("_glo", F.col("_lo") + F.col("_off")).withColumn(
+        "_x", F.col("_glo") - F.lag(F.col("_hi") + F.col("_off")).over(wb)
+    )
+    across = firsts.where(F.col("_x") <= F.lit(max_gap)).select(
+        *PAIR,
+        F.col("_glo").cast(IntegerType()).alias("row_number"),
+        F.col("_x").cast(IntegerType()).alias("gap"),
+        F.col("_ft").alias("timestamp"),
+    )
+    return inner.unionByName(across)
+
+
+def month_of(seconds: str = "timestamp") -> F.Column:
+    """First day of the UTC calendar month of a Unix time in seconds (independent of the session
+    time zone)."""
+    day = F.date_from_unix_date(F.floor(F.col(seconds) / F.lit(86400)).cast(IntegerType()))
+    return F.trunc(day, "month")
+
+
+def short_resales_by_month(
+    ledger: DataFrame, max_gap: int = DEFAULT_MAX_GAP, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Per UTC month of the resale (NULL for a NULL time): short resales, distinct sellers and
+    distinct tokens among them (a NULL seller or token id counts as one value)."""
+    events = short_resales(ledger, max_gap, rows_per_bucket)
+    return events.groupBy(month_of().alias("month")).agg(
+        F.count(F.lit(1)).cast(LongType()).alias("short_resales"),
+        F.count_distinct(F.struct(F.col("from_address"))).cast(LongType()).alias("sellers"),
+        F.count_distinct(F.struct(*[F.col(c) for c in ASSET])).cast(LongType()).alias("assets"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Pair histories: the positions and prices of each repeat pair, as lists.
 #
@@ -330,3 +394,27 @@ SELECT nft_address, token_id, from_address,
 FROM kept
 GROUP BY nft_address, token_id, from_address
 """
+
+SHORT_RESALES_SQL = """
+WITH positioned AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY nft_address, token_id
+        ORDER BY "timestamp" NULLS FIRST, block_number NULLS FIRST, event_id NULLS FIRST) AS rn
+    FROM transfers
+), gapped AS (
+    SELECT *, rn - lag(rn) OVER (PARTITION BY nft_address, token_id, from_address ORDER BY rn) AS gap
+    FROM positioned
+)
+SELECT nft_address, token_id, from_address, rn::INTEGER AS row_number, gap::INTEGER AS gap, "timestamp"
+FROM gapped WHERE gap <= 3
+"""
+
+SHORT_RESALES_BY_MONTH_SQL = f"""
+WITH e AS ({SHORT_RESALES_SQL})
+SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor("timestamp" / 86400) AS INTEGER)) AS DATE) AS month,
+       count(*)::BIGINT AS short_resales,
+       count(DISTINCT {{'s': from_address}})::BIGINT AS sellers,
+       count(DISTINCT {{'n': nft_address, 't': token_id}})::BIGINT AS assets
+FROM e
+GROUP BY 1
+"""

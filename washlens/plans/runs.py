@@ -97,6 +97,16 @@ def repeat_pair_history(spark: SparkSession, folder: str) -> DataFrame:
     return P.repeat_pair_history(_ledger(spark, folder))
 
 
+def short_resales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every resale within three transfers of the seller's previous send of the token."""
+    return P.short_resales(_ledger(spark, folder))
+
+
+def short_resales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Short resales, their sellers and tokens, per month."""
+    return P.short_resales_by_month(_ledger(spark, folder))
+
+
 def flagged_pair_history(spark: SparkSession, folder: str) -> DataFrame:
     """Full history of each flagged pair, for review."""
     return P.flagged_pair_history(_ledger(spark, folder))
