@@ -261,15 +261,31 @@ def sales_per_pair(ledger: DataFrame) -> DataFrame:
     return _attach_counts(led, pair_counts(led)).select(*NORMALIZED_COLUMNS, "sender_count")
 
 
+def counted_timeline(tl: Timeline) -> DataFrame:
+    """Timeline rows with ``sender_count``, the transfers of their (asset, seller) pair.
+
+    A slice of a token that is not hot is the whole token, so the count is a window over the
+    timeline's own partitioning and needs no further shuffle; only the rows of hot tokens are
+    joined with their pairs' counts.
+    """
+    per_slice = Window.partitionBy(*SLICE, "from_address")
+    rows = tl.rows.withColumn("sender_count", F.count(F.lit(1)).over(per_slice))
+    if not tl.has_hot:
+        return rows
+    light = rows.where(~F.col("_hot"))
+    hot = rows.where(F.col("_hot")).drop("sender_count")
+    return light.unionByName(_attach_counts(hot, pair_counts(hot)).select(*light.columns))
+
+
 def repeat_sales(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Transfers of sellers who sent the same token at least twice, with full-history positions.
 
     Positions are taken before filtering, so gaps keep counting the other sellers' transfers.
     """
-    led = normalize_transfers(ledger)
-    seq = sequence_transfers(led, rows_per_bucket)
-    counts = pair_counts(led).where(F.col("sender_count") > 1)
-    return _attach_counts(seq, counts).select(*NORMALIZED_COLUMNS, "row_number", "sender_count")
+    tl = build_timeline(ledger, rows_per_bucket)
+    rows = tl.join_buckets(counted_timeline(tl).where(F.col("sender_count") > 1))
+    position = (F.col("_lpos") + F.coalesce(F.col("_off"), F.lit(0))).cast(IntegerType())
+    return rows.select(*NORMALIZED_COLUMNS, position.alias("row_number"), F.col("sender_count").cast(LongType()).alias("sender_count"))
 
 
 def sequence_repeat_sales(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -320,6 +336,7 @@ __all__ = [
     "normalize_transfers",
     "sequence_transfers",
     "pair_counts",
+    "counted_timeline",
     "sales_per_pair",
     "repeat_sales",
     "sequence_repeat_sales",
