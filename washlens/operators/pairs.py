@@ -22,11 +22,9 @@ from washlens.functions.keys import ASSET, PAIR
 from washlens.operators.timeline import (
     DEFAULT_ROWS_PER_BUCKET,
     SLICE,
+    repeat_timeline,
     Timeline,
     build_timeline,
-    normalize_transfers,
-    pair_counts,
-    _attach_counts,
 )
 from washlens.sources.ledger import PRICE_TYPE
 
@@ -285,10 +283,7 @@ def repeat_pair_history(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_P
     This is the repeat-sale analysis's view: one-time sellers are removed before numbering, so
     its positions are denser than the full history and are never used for the gap test.
     """
-    led = normalize_transfers(ledger)
-    counts = pair_counts(led).where(F.col("sender_count") > 1)
-    kept = _attach_counts(led, counts).drop("sender_count")
-    return _histories(build_timeline(kept, rows_per_bucket)).select(*HISTORY_COLUMNS)
+    return _histories(repeat_timeline(ledger, rows_per_bucket)).select(*HISTORY_COLUMNS)
 
 
 def flagged_pair_history(

@@ -198,7 +198,11 @@ def build_timeline(
 
     w = Window.partitionBy(*SLICE).orderBy(*order_columns())
     rows = sliced.withColumn("_lpos", F.row_number().over(w))
+    return Timeline(rows=rows, buckets=_slice_offsets(sliced))
 
+
+def _slice_offsets(sliced: DataFrame) -> DataFrame:
+    """One row per slice of a hot token: transfers in earlier slices, last buyer before it."""
     per_slice = (
         sliced.where(F.col("_hot"))
         .groupBy(*ASSET, "_b")
@@ -208,7 +212,7 @@ def build_timeline(
         )
     )
     ws = Window.partitionBy(*ASSET).orderBy("_b")
-    buckets = per_slice.select(
+    return per_slice.select(
         F.col("nft_address").alias("_k_nft"),
         F.col("token_id").alias("_k_tok"),
         F.col("_b").alias("_k_b"),
@@ -216,7 +220,18 @@ def build_timeline(
         F.lag("_last_to").over(ws).alias("_prev_to"),
         F.lag("_n").over(ws).isNotNull().alias("_has_prev"),
     )
-    return Timeline(rows=rows, buckets=buckets)
+
+
+def restrict_timeline(tl: Timeline, rows: DataFrame) -> Timeline:
+    """The timeline of a subset of its rows, numbered among themselves on the same slices.
+
+    The rows keep their slices, so renumbering sorts within the existing partitioning and needs
+    no shuffle; only the slice offsets of hot tokens are counted again.
+    """
+    w = Window.partitionBy(*SLICE).orderBy(*order_columns())
+    kept = rows.select(*NORMALIZED_COLUMNS, "_hot", "_b")
+    renumbered = kept.withColumn("_lpos", F.row_number().over(w))
+    return Timeline(rows=renumbered, buckets=_slice_offsets(kept) if tl.has_hot else None)
 
 
 def _positioned(tl: Timeline) -> DataFrame:
@@ -288,17 +303,31 @@ def repeat_sales(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCK
     return rows.select(*NORMALIZED_COLUMNS, position.alias("row_number"), F.col("sender_count").cast(LongType()).alias("sender_count"))
 
 
+def repeat_timeline(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Timeline:
+    """The timeline of repeat-pair transfers only (one-time sellers removed), numbered among
+    themselves, with ``sender_count`` on each row."""
+    tl = build_timeline(ledger, rows_per_bucket)
+    counted = counted_timeline(tl).where(F.col("sender_count") > 1)
+    sub = restrict_timeline(tl, counted)
+    wc = Window.partitionBy(*SLICE, "from_address")
+    if not sub.has_hot:
+        rows = sub.rows.withColumn("sender_count", F.count(F.lit(1)).over(wc))
+    else:
+        rows = counted_timeline(sub)
+    return Timeline(rows=rows, buckets=sub.buckets)
+
+
 def sequence_repeat_sales(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Repeat-pair transfers numbered among themselves, after one-time sellers are removed.
 
     These positions describe the repeat-sale view only; gaps must never be measured on them.
     """
-    led = normalize_transfers(ledger)
-    counts = pair_counts(led).where(F.col("sender_count") > 1)
-    kept = _attach_counts(led, counts)
-    seq = sequence_transfers(kept.select(*NORMALIZED_COLUMNS), rows_per_bucket)
-    # Re-attach the pair count; the kept rows carry it already, so join on the event key.
-    return _attach_counts(seq, counts).select(*NORMALIZED_COLUMNS, "row_number", "sender_count")
+    tl = repeat_timeline(ledger, rows_per_bucket)
+    rows = tl.join_buckets(tl.rows)
+    position = (F.col("_lpos") + F.coalesce(F.col("_off"), F.lit(0))).cast(IntegerType())
+    return rows.select(
+        *NORMALIZED_COLUMNS, position.alias("row_number"), F.col("sender_count").cast(LongType()).alias("sender_count")
+    )
 
 
 def chain_breaks(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -337,6 +366,8 @@ __all__ = [
     "sequence_transfers",
     "pair_counts",
     "counted_timeline",
+    "restrict_timeline",
+    "repeat_timeline",
     "sales_per_pair",
     "repeat_sales",
     "sequence_repeat_sales",
