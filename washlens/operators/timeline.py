@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from washlens.functions.keys import ASSET, PAIR, SELLER, null_safe_on, order_columns, order_struct
+from washlens.functions.keys import ASSET, PAIR, SELLER, order_columns, order_struct
 from washlens.sources.ledger import PRICE_TYPE
 
 NORMALIZED_COLUMNS = [
