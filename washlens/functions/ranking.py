@@ -4,8 +4,9 @@
 Here the table is range-partitioned and sorted by the order (a parallel sort), each row takes its
 index inside its partition from ``monotonically_increasing_id`` (partition id in the upper bits,
 index in the lower 33), and each partition's offset is the number of rows in the partitions
-before it. The offset table has one row per partition, so broadcasting it is bounded by the
-partition count, not by the data.
+before it. The ordered rows are checkpointed to the shared checkpoint folder first, so the counts
+and the rows come from the same stored partitions. The offset table has one row per partition, so
+broadcasting it is bounded by the partition count, not by the data.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from washlens.plans.session import shared_dir
+
 _INDEX_BITS = 33
 
 
@@ -24,6 +27,10 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     unspecified order.
     """
     ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
+    # The per-partition counts and the rows must see the same partitions; stored once in the shared
+    # checkpoint folder, they do even if a stage is recomputed or re-planned after a lost executor.
+    shared_dir(df.sparkSession)
+    ordered = ordered.checkpoint(eager=True)
     ordered = ordered.withColumn("_rpid", F.shiftright("_rid", _INDEX_BITS)).withColumn(
         "_ridx", F.col("_rid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
     )
