@@ -13,7 +13,7 @@ Counts are of pairs, not of trades: a seller who loops one token many times coun
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
@@ -21,6 +21,7 @@ from washlens.functions.keys import ASSET, SELLER, asset_key, pair_key
 from washlens.functions.ranking import global_rank
 from washlens.operators.pairs import DEFAULT_MAX_GAP, PAIR_TABLE_SQL, flagged, pair_summary, repeat_pairs
 from washlens.operators.timeline import normalize_transfers
+from washlens.plans.session import shared_dir
 
 
 def _is_flagged(max_gap: int) -> F.Column:
@@ -168,8 +169,21 @@ def asset_coverage(ledger: DataFrame, max_gap: int = DEFAULT_MAX_GAP) -> DataFra
 
 
 def coverage_from(pairs: DataFrame, max_gap: int = DEFAULT_MAX_GAP) -> DataFrame:
-    """Seller and asset coverage side by side in one row."""
-    return seller_coverage_from(pairs, max_gap).crossJoin(asset_coverage_from(pairs, max_gap))
+    """Seller and asset coverage side by side in one row.
+
+    Per-seller and per-asset flags are stacked with a kind column and counted in one global
+    aggregate, so the two halves need no join.
+    """
+    f = _is_flagged(max_gap)
+    sellers = pairs.groupBy(SELLER).agg(F.max(f).alias("_f")).select(F.lit("s").alias("_kind"), "_f")
+    assets = pairs.groupBy(*ASSET).agg(F.max(f).alias("_f")).select(F.lit("a").alias("_kind"), "_f")
+    is_seller, is_asset = F.col("_kind") == "s", F.col("_kind") == "a"
+    return sellers.unionByName(assets).agg(
+        F.count_if(is_seller & F.col("_f")).cast(LongType()).alias("manipulated_user_count"),
+        F.count_if(is_seller).cast(LongType()).alias("all_user_count"),
+        F.count_if(is_asset & F.col("_f")).cast(LongType()).alias("manipulated_nft_count"),
+        F.count_if(is_asset).cast(LongType()).alias("all_nft_count"),
+    )
 
 
 def approx_coverage_from(pairs: DataFrame, max_gap: int = DEFAULT_MAX_GAP, rsd: float = 0.01) -> DataFrame:
@@ -239,36 +253,46 @@ def threshold_sweep_from(pairs: DataFrame, max_gaps: tuple[int, ...] = tuple(ran
     """For each threshold, flagged pairs, distinct flagged sellers and distinct flagged assets.
 
     A seller (or asset) is flagged at threshold ``g`` exactly when the least ``min_gap`` over its
-    pairs is at most ``g``; so each count is a cumulative histogram of per-seller (per-asset)
-    least gaps, computed with partial aggregates and joined to the short list of thresholds.
+    pairs is at most ``g``; so each count is a cumulative histogram of per-pair (per-seller,
+    per-asset) least gaps. The three least gaps are stacked with a kind column into one partial
+    aggregate of at most ``max(max_gaps)`` rows, joined on equality to the grid of gap values and
+    summed cumulatively.
     """
     spark = pairs.sparkSession
-    cap = max(max_gaps) + 1
+    top = max(max_gaps)
     rp = repeat_pairs(pairs)
-
-    def hist(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(F.least(F.col("_g"), F.lit(cap)).alias("_g")).agg(F.count(F.lit(1)).alias(name))
-
-    h_pairs = hist(rp.select(F.col("min_gap").alias("_g")), "_n")
-    h_sellers = hist(rp.groupBy(SELLER).agg(F.min("min_gap").alias("_g")), "_n")
-    h_assets = hist(rp.groupBy(*ASSET).agg(F.min("min_gap").alias("_g")), "_n")
-    grid = spark.createDataFrame([(g,) for g in max_gaps], "max_gap int")
-
-    def cumulative(h: DataFrame, name: str) -> DataFrame:
-        j = grid.join(F.broadcast(h), F.col("_g") <= F.col("max_gap"), "left")
-        return j.groupBy("max_gap").agg(F.coalesce(F.sum("_n"), F.lit(0)).cast(LongType()).alias(name))
-
-    return (
-        cumulative(h_pairs, "flagged_pairs")
-        .join(cumulative(h_sellers, "flagged_sellers"), "max_gap")
-        .join(cumulative(h_assets, "flagged_assets"), "max_gap")
-        .select(F.col("max_gap").cast(IntegerType()).alias("max_gap"), "flagged_pairs", "flagged_sellers", "flagged_assets")
+    least = (
+        rp.select(F.lit("p").alias("_kind"), F.col("min_gap").alias("_g"))
+        .unionByName(rp.groupBy(SELLER).agg(F.min("min_gap").alias("_g")).select(F.lit("s").alias("_kind"), "_g"))
+        .unionByName(rp.groupBy(*ASSET).agg(F.min("min_gap").alias("_g")).select(F.lit("a").alias("_kind"), "_g"))
+    )
+    hist = least.where(F.col("_g") <= F.lit(top)).groupBy("_g").agg(
+        *[F.count_if(F.col("_kind") == k).alias(f"_n{k}") for k in ("p", "s", "a")]
     )
+    grid = spark.createDataFrame([(g,) for g in range(1, top + 1)], "max_gap int")
+    running = Window.orderBy("max_gap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    j = grid.join(hist, grid["max_gap"] == hist["_g"], "left")
+
+    def upto(k: str) -> F.Column:
+        return F.sum(F.coalesce(F.col(f"_n{k}"), F.lit(0))).over(running).cast(LongType())
+
+    out = j.select(
+        F.col("max_gap").cast(IntegerType()).alias("max_gap"),
+        upto("p").alias("flagged_pairs"),
+        upto("s").alias("flagged_sellers"),
+        upto("a").alias("flagged_assets"),
+    )
+    return out.where(F.col("max_gap").isin(*max_gaps))
 
 
 def threshold_sweep(ledger: DataFrame, max_gaps: tuple[int, ...] = tuple(range(1, 11))) -> DataFrame:
-    """How flag counts grow as the gap threshold is relaxed (one row per threshold)."""
-    return threshold_sweep_from(pair_summary(ledger), max_gaps)
+    """How flag counts grow as the gap threshold is relaxed (one row per threshold).
+
+    The sweep reads the pair table three times (per pair, per seller, per asset), so the table is
+    checkpointed once to the shared checkpoint folder instead of being rebuilt for each.
+    """
+    shared_dir(ledger.sparkSession)
+    return threshold_sweep_from(pair_summary(ledger).checkpoint(eager=True), max_gaps)
 
 
 def gap_distribution_from(pairs: DataFrame) -> DataFrame:
@@ -347,6 +371,8 @@ def ledger_quality_report(ledger: DataFrame) -> DataFrame:
     """
     led = ledger
     long_max = F.lit(9223372036854775807).cast("decimal(32,0)")
+    # Three global aggregates stacked as (kind, counts...) rows and folded into one row, so the
+    # distinct counts need no join with the single-pass counts.
     single = led.agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in ("token_id", "from_address", "to_address", "transaction_value", "timestamp")],
@@ -354,10 +380,13 @@ def ledger_quality_report(ledger: DataFrame) -> DataFrame:
         F.count_if(F.col("timestamp") > F.lit(2147483647)).alias("timestamp_over_int"),
         F.count_if(F.col("transaction_value") == 0).alias("zero_price"),
         F.count_if(F.col("from_address") == F.col("to_address")).alias("self_transfers"),
-    )
+    ).select(F.lit(None).cast(LongType()).alias("_dr"), F.lit(None).cast(LongType()).alias("_de"), "*")
     distinct_rows = led.distinct().agg(F.count(F.lit(1)).alias("_dr"))
     distinct_events = led.select("event_id").distinct().agg(F.count(F.lit(1)).alias("_de"))
-    wide = single.crossJoin(distinct_rows).crossJoin(distinct_events)
+    stacked = single.unionByName(distinct_rows, allowMissingColumns=True).unionByName(
+        distinct_events, allowMissingColumns=True
+    )
+    wide = stacked.agg(*[F.max(c).alias(c) for c in single.columns])
     wide = wide.withColumn("repeated_rows", F.col("rows") - F.col("_dr")).withColumn(
         "repeated_event_ids", F.col("rows") - F.col("_de")
     )
