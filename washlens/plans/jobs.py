@@ -43,7 +43,7 @@ def stored_pair_table(ledger: DataFrame, work_dir: str) -> DataFrame:
 
 
 def short_cycle_reports(pairs: DataFrame, out_root: str, max_gap: int = DEFAULT_MAX_GAP) -> DataFrame:
-    """Write the four short-cycle reports (CSV, no header, replacing earlier output) and return
+    """Write the four short-cycle reports (CSV, no header, each a new current version) and return
     the coverage summary."""
     root = out_root.rstrip("/")
     per_seller = R.flags_per_seller_from(pairs, max_gap).orderBy(F.desc("counts"), F.col(SELLER).asc_nulls_last())
@@ -56,7 +56,7 @@ def short_cycle_reports(pairs: DataFrame, out_root: str, max_gap: int = DEFAULT_
 
 
 def repeat_sale_reports(pairs: DataFrame, out_root: str) -> DataFrame:
-    """Write the three repeat-sale reports (CSV with header, replacing earlier output) and return
+    """Write the three repeat-sale reports (CSV with header, each a new current version) and return
     the mean gain."""
     write_report_header(V.gain_ratio_from(pairs), out_root, "percentage_increase")
     write_report_header(V.net_change_per_asset_from(pairs), out_root, "total_wash_value")

@@ -13,8 +13,9 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local test session) is a private folder created and
-    registered as the checkpoint folder.
+    Only a local session that names none gets a private folder of its own, created and registered
+    as the checkpoint folder. On a cluster a machine-local folder would not be shared by the
+    executors, so a session without a checkpoint folder is refused there.
     """
     sc = spark.sparkContext
     path = sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
@@ -22,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder on shared storage; this job writes intermediate tables there")
         path = tempfile.mkdtemp(prefix="washlens-")
         sc.setCheckpointDir(path)
     elif sc.getCheckpointDir() is None:
