@@ -4,9 +4,12 @@ Position-based operators run twice: as one slice per token, and with slices of a
 that the hot-token path (time slices with offsets) is checked on ties and NULL times.
 """
 
+import datetime
+import decimal
+
 import pytest
 
-from support import assert_same, duck, late_batch, odd_ledger, spark_ledger
+from support import T0, addr, assert_same, duck, late_batch, odd_ledger, spark_ledger
 from washlens.operators import cleaning as C
 from washlens.operators import pairs as P
 from washlens.operators import reports as R
@@ -116,6 +119,30 @@ def test_slice_budget_is_shared_between_hot_tokens(ledger, con):
     assert_same(P.pair_summary_from_timeline(tl), con, P.PAIR_SUMMARY_SQL)
 
 
+def _bursty_rows() -> list[tuple]:
+    """One token with a year of sparse trading and then 400 transfers within one minute."""
+    arrived = datetime.datetime(2022, 1, 1, tzinfo=datetime.timezone.utc)
+    times = [T0 + day * 86_400 for day in range(40)] + [T0 + 400 * 86_400 + i // 7 for i in range(400)]
+    return [
+        (f"b{i:05d}", f"0x{i:064x}", ts // 12, addr(1), "1", addr(2 + i % 5), addr(2 + (i + 1) % 5),
+         decimal.Decimal(1000 + i), ts, arrived)
+        for i, ts in enumerate(times)
+    ]
+
+
+def test_bursty_token_gets_even_slices(spark):
+    rows = _bursty_rows()
+    ledger = spark_ledger(spark, rows)
+    tl = T.build_timeline(ledger, rows_per_bucket=40)
+    sizes = [r[0] for r in tl.rows.groupBy("_b").count().select("count").collect()]
+    # Equal time slices would put all 400 burst rows in the last slice.
+    assert len(sizes) >= 10
+    assert max(sizes) <= 2 * 40
+    con = duck({"transfers": rows})
+    assert_same(T.sequence_transfers(ledger, 40), con, T.SEQUENCE_TRANSFERS_SQL)
+    assert_same(P.pair_summary(ledger, 40), con, P.PAIR_SUMMARY_SQL)
+
+
 def test_empty_ledger(spark):
     empty = spark_ledger(spark, [])
     assert P.pair_summary(empty).count() == 0

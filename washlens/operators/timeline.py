@@ -8,12 +8,15 @@ Skew. One token can hold a large share of all transfers, and a plain
 is therefore built in *buckets*: a token with more than ``rows_per_bucket`` transfers (a hot
 token) is cut into time slices ``_b`` of about that many rows, each slice is numbered on its
 own, and a slice's position offset is the number of the token's transfers in earlier slices.
-Slices are monotone in the order, so ``position = offset(_b) + local position``. Only the hot
-tokens (at most ``max_hot_assets``, each cut into at most ``max_buckets`` slices, and at most
-``MAX_TOTAL_BUCKETS`` slices in all) carry offsets, so the offset table has a proven size bound
-and is broadcast. All other tokens form a single
-slice ``_b = 0`` with offset 0. The whole timeline costs one shuffle of the ledger, keyed by
-``(asset, _b)``, and every per-pair step downstream reuses that partitioning.
+Slices are monotone in the order, so ``position = offset(_b) + local position``. The slice
+boundaries are timestamps at even ranks of a sample of the token's transfers, so a token that
+trades in bursts still gets slices of similar size; a transfer's slice is the number of
+boundaries at or before its timestamp, found by a binary search over the token's boundary array.
+Only the hot tokens (at most ``max_hot_assets``, each cut into at most ``max_buckets`` slices,
+and at most ``MAX_TOTAL_BUCKETS`` slices in all) carry boundaries and offsets, so both broadcast
+tables have a proven size bound. All other tokens form a single slice ``_b = 0`` with offset 0.
+The whole timeline costs one shuffle of the ledger, keyed by ``(asset, _b)``, and every per-pair
+step downstream reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -22,7 +25,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType
+from pyspark import StorageLevel
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from washlens.functions.keys import ASSET, PAIR, SELLER, order_columns, order_struct
 from washlens.sources.ledger import PRICE_TYPE
@@ -112,17 +116,42 @@ class Timeline:
         return df.join(b, cond, "left").drop("_k_nft", "_k_tok", "_k_b")
 
 
-def _slice_expr(rows_col: str = "timestamp") -> Column:
-    t = F.col(rows_col).cast("double")
-    t0 = F.col("_t0").cast("double")
-    t1 = F.col("_t1").cast("double")
-    inner = F.floor((t - t0) / (t1 - t0 + F.lit(1.0)) * F.col("_nb"))
-    return (
-        F.when(F.col("_nb").isNull(), F.lit(0))
-        .when(F.col(rows_col).isNull(), F.lit(-1))
-        .otherwise(inner)
+@dataclass
+class HotAssets:
+    """The tokens cut into slices, with their slice boundaries.
+
+    ``table``: one row per hot token, ``_h_nft, _h_tok, _nb`` (planned number of slices) and
+    ``_cuts`` (ascending boundary timestamps, at most ``_nb - 1``). ``steps``: binary-search steps
+    that cover the longest boundary array.
+    """
+
+    table: DataFrame
+    steps: int
+
+    def is_empty(self) -> bool:
+        return self.steps < 0
+
+
+def _slice_column(df: DataFrame, steps: int) -> DataFrame:
+    """Add ``_b``: the number of the row's token boundaries at or before its timestamp.
+
+    Binary lifting over the sorted ``_cuts`` array, one step per bit, so each row costs ``steps``
+    array reads; an index past the end of the array reads NULL and counts as a larger boundary.
+    Rows with a NULL timestamp go first (slice -1); rows of tokens that are not hot get slice 0.
+    """
+    out = df.withColumn("_b", F.lit(0))
+    for k in reversed(range(steps)):
+        step = 1 << k
+        probe = F.get(F.col("_cuts"), F.col("_b") + F.lit(step - 1))
+        taken = F.coalesce(probe <= F.col("timestamp"), F.lit(False))
+        out = out.withColumn("_b", F.col("_b") + F.when(taken, F.lit(step)).otherwise(F.lit(0)))
+    b = (
+        F.when(F.col("_cuts").isNull(), F.lit(0))
+        .when(F.col("timestamp").isNull(), F.lit(-1))
+        .otherwise(F.col("_b"))
         .cast(IntegerType())
     )
+    return out.withColumn("_b", b)
 
 
 def find_hot_assets(
@@ -131,44 +160,95 @@ def find_hot_assets(
     max_hot_assets: int = MAX_HOT_ASSETS,
     max_buckets: int = MAX_BUCKETS,
     max_total_buckets: int = MAX_TOTAL_BUCKETS,
-) -> DataFrame:
-    """The tokens to cut into slices: at most ``max_hot_assets`` rows, so small enough to broadcast.
-
-    Which tokens are cut only affects speed, never results (slices are numbered exactly for any
-    choice), so the tokens are found from a sample of about ``SAMPLE_ROWS_PER_BUCKET`` rows per
-    ``rows_per_bucket`` transfers, which needs no shuffle of per-token counts over the whole ledger.
-    The bounded result is fetched once, so every later use of the timeline reuses the same choice
-    instead of recomputing it. Columns: ``_h_nft, _h_tok, _t0, _t1, _nb`` (time range in the
-    sample, number of slices).
+) -> HotAssets:
+    """The tokens to cut into slices and their boundaries, small enough to broadcast.
+
+    Which tokens are cut and where only affects speed, never results (slices are numbered exactly
+    for any monotone choice), so both are found from a sample of about ``SAMPLE_ROWS_PER_BUCKET``
+    rows per ``rows_per_bucket`` transfers, which needs no shuffle of per-token counts over the
+    whole ledger. The boundaries of a token with ``m`` sampled timestamps and ``nb`` slices are
+    the sampled timestamps at ranks ``ceil(k * m / nb)``, ``k = 1 .. nb - 1``. The bounded result
+    (at most ``max_total_buckets`` boundaries in all) is fetched once, so every later use of the
+    timeline reuses the same choice instead of recomputing it.
     """
     led = normalize_transfers(ledger)
     fraction = min(1.0, SAMPLE_ROWS_PER_BUCKET / float(rows_per_bucket))
-    src = led if fraction >= 1.0 else led.sample(fraction=fraction, seed=SAMPLE_SEED)
-    stats = src.groupBy(*ASSET).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("timestamp").alias("_t0"),
-        F.max("timestamp").alias("_t1"),
-    )
-    estimate = F.col("_n") / F.lit(fraction)
-    hot = (
-        stats.where(estimate > F.lit(rows_per_bucket))
-        .orderBy(F.desc("_n"), F.col("nft_address").asc_nulls_last(), F.col("token_id").asc_nulls_last())
-        .limit(max_hot_assets)
-        .select(
-            F.col("nft_address").alias("_h_nft"),
-            F.col("token_id").alias("_h_tok"),
-            "_t0",
-            "_t1",
-            F.least(F.ceil(estimate / F.lit(rows_per_bucket)), F.lit(max_buckets)).cast(LongType()).alias("_nb"),
+    src = led.select(*ASSET, "timestamp")
+    if fraction < 1.0:
+        src = src.sample(fraction=fraction, seed=SAMPLE_SEED)
+    src = src.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        estimate = F.col("_n") / F.lit(fraction)
+        hot = (
+            src.groupBy(*ASSET)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .where(estimate > F.lit(rows_per_bucket))
+            .orderBy(F.desc("_n"), F.col("nft_address").asc_nulls_last(), F.col("token_id").asc_nulls_last())
+            .limit(max_hot_assets)
+            .select(
+                F.col("nft_address").alias("_h_nft"),
+                F.col("token_id").alias("_h_tok"),
+                F.least(F.ceil(estimate / F.lit(rows_per_bucket)), F.lit(max_buckets)).cast(LongType()).alias("_nb"),
+            )
+        )
+        chosen = [r.asDict() for r in hot.collect()]
+        total = sum(r["_nb"] for r in chosen)
+        if total > max_total_buckets:
+            # Share the slice budget in proportion to each token's size.
+            for r in chosen:
+                r["_nb"] = max(1, r["_nb"] * max_total_buckets // total)
+        spark = led.sparkSession
+        schema = StructType(
+            [
+                StructField("_h_nft", StringType()),
+                StructField("_h_tok", StringType()),
+                StructField("_nb", LongType()),
+                StructField("_cuts", ArrayType(LongType())),
+            ]
         )
+        if not chosen:
+            return HotAssets(table=spark.createDataFrame([], schema), steps=-1)
+        plan = spark.createDataFrame([(r["_h_nft"], r["_h_tok"], r["_nb"]) for r in chosen], schema[:3])
+        cuts = _sample_cuts(src, plan)
+        by_token = {(r["_h_nft"], r["_h_tok"]): r["_cuts"] for r in cuts.collect()}
+    finally:
+        src.unpersist()
+    rows = [
+        (r["_h_nft"], r["_h_tok"], r["_nb"], by_token.get((r["_h_nft"], r["_h_tok"])) or [])
+        for r in chosen
+    ]
+    steps = max(len(c) for *_, c in rows).bit_length()
+    return HotAssets(table=spark.createDataFrame(rows, schema), steps=steps)
+
+
+def _sample_cuts(sample: DataFrame, plan: DataFrame) -> DataFrame:
+    """Boundary timestamps of each planned hot token from its sampled transfers.
+
+    The sample of one token holds about ``SAMPLE_ROWS_PER_BUCKET`` rows per planned slice, so its
+    sort is bounded by the slice budget, not by the data.
+    """
+    p = F.broadcast(plan)
+    cond = sample["nft_address"].eqNullSafe(p["_h_nft"]) & sample["token_id"].eqNullSafe(p["_h_tok"])
+    rows = sample.where(F.col("timestamp").isNotNull()).join(p, cond, "inner")
+    token = Window.partitionBy("_h_nft", "_h_tok")
+    ranked = rows.select(
+        "_h_nft",
+        "_h_tok",
+        "_nb",
+        "timestamp",
+        F.row_number().over(token.orderBy("timestamp")).alias("_r"),
+        F.count(F.lit(1)).over(token).alias("_m"),
+    )
+    # The row at rank r opens slice k when floor(r * nb / m) first reaches k.
+    def slice_at(r: Column) -> Column:
+        return F.floor(r * F.col("_nb") / F.col("_m"))
+
+    opens = (slice_at(F.col("_r")) > slice_at(F.col("_r") - F.lit(1))) & (F.col("_r") < F.col("_m"))
+    return (
+        ranked.where(opens & (slice_at(F.col("_r")) >= F.lit(1)))
+        .groupBy("_h_nft", "_h_tok")
+        .agg(F.sort_array(F.collect_list("timestamp")).alias("_cuts"))
     )
-    rows = [r.asDict() for r in hot.collect()]
-    total = sum(r["_nb"] for r in rows)
-    if total > max_total_buckets:
-        # Share the slice budget in proportion to each token's size.
-        for r in rows:
-            r["_nb"] = max(1, r["_nb"] * max_total_buckets // total)
-    return led.sparkSession.createDataFrame([tuple(r[c] for c in hot.columns) for r in rows], hot.schema)
 
 
 def build_timeline(
@@ -181,19 +261,19 @@ def build_timeline(
     """Lay out a normalized ledger by asset slice and number each slice in time order."""
     led = normalize_transfers(ledger)
     hot = find_hot_assets(led, rows_per_bucket, max_hot_assets, max_buckets, max_total_buckets)
-    if hot.isEmpty():
+    if hot.is_empty():
         sliced = led.select(*NORMALIZED_COLUMNS, F.lit(False).alias("_hot"), F.lit(0).alias("_b"))
         w = Window.partitionBy(*SLICE).orderBy(*order_columns())
         return Timeline(rows=sliced.withColumn("_lpos", F.row_number().over(w)), buckets=None)
 
-    hb = F.broadcast(hot)
+    hb = F.broadcast(hot.table.select("_h_nft", "_h_tok", "_cuts"))
     joined = led.join(
         hb, led["nft_address"].eqNullSafe(hb["_h_nft"]) & led["token_id"].eqNullSafe(hb["_h_tok"]), "left"
     )
-    sliced = joined.select(
+    sliced = _slice_column(joined, hot.steps).select(
         *NORMALIZED_COLUMNS,
-        F.col("_nb").isNotNull().alias("_hot"),
-        _slice_expr().alias("_b"),
+        F.col("_cuts").isNotNull().alias("_hot"),
+        "_b",
     )
 
     w = Window.partitionBy(*SLICE).orderBy(*order_columns())
@@ -360,6 +440,7 @@ __all__ = [
     "NORMALIZED_COLUMNS",
     "SLICE",
     "Timeline",
+    "HotAssets",
     "build_timeline",
     "find_hot_assets",
     "normalize_transfers",
