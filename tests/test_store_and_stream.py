@@ -1,6 +1,7 @@
 """Incremental reports: a late delivery and a stream of deliveries, with stops part way."""
 
 import os
+import re
 
 from support import late_batch, normalized, odd_ledger, spark_ledger
 from washlens.functions.keys import ASSET
@@ -83,3 +84,57 @@ def test_stream_replayed_batch_is_not_counted_twice(spark, workdir):
     assert store.version() == 1
     check_reports(store, spark_ledger(spark, rows))
     assert {tuple(ASSET)} == {("nft_address", "token_id")}
+
+
+def _thirds(rows):
+    rows = sorted(rows, key=lambda r: r[9])
+    k = len(rows) // 3
+    return [rows[:k], rows[k: 2 * k], rows[2 * k:]]
+
+
+def test_compacted_store_equals_uncompacted(spark, workdir):
+    parts = _thirds(ROWS)
+    plain = ReportStore(spark, f"{workdir}/plain", first_arrival=True)
+    packed = ReportStore(spark, f"{workdir}/packed", first_arrival=True, ledger_parts=4)
+    assert packed.compact() == 0
+    for i, part in enumerate(parts[:2]):
+        plain.apply(spark_ledger(spark, part), f"d{i}")
+        packed.apply(spark_ledger(spark, part), f"d{i}")
+    assert packed.compact() == 2
+    # compacting again at the same version keeps the existing table
+    assert packed.compact() == 2
+    late = spark_ledger(spark, parts[2] + LATE)
+    plain.apply(late, "d2")
+    packed.apply(late, "d2")
+    assert packed.version() == plain.version() == 3
+    same(packed.ledger(), plain.ledger())
+    same(packed.ledger(2), plain.ledger(2))
+    check_reports(packed, C.merge_late_transfers(spark_ledger(spark, parts[0] + parts[1]), late))
+    for name in ("assets", "sellers", "gains"):
+        same(packed._current(name), plain._current(name))
+
+
+def test_delivery_after_compaction_reads_only_its_tokens_partitions(spark, workdir):
+    store = ReportStore(spark, f"{workdir}/store", first_arrival=False, ledger_parts=16)
+    store.apply(spark_ledger(spark, ROWS), "all")
+    store.compact()
+    one = ROWS[0]
+    touched = spark_ledger(spark, [one]).select(*ASSET)
+    rows = store._received(store._commits(), 1, touched)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*_part", plan)
+    expected = [r for r in ROWS if (r[3], r[4]) == (one[3], one[4])]
+    assert rows.count() == len(expected)
+
+
+def test_stream_with_compaction_equals_batch(spark, workdir):
+    parts = _thirds(ROWS)
+    incoming, glob = f"{workdir}/incoming", f"{workdir}/incoming/d*/*.parquet"
+    for i, part in enumerate(parts):
+        _deliver(spark, part, f"{incoming}/d{i}")
+    store = run_report_stream(
+        read_delivery_stream(spark, glob), f"{workdir}/store", f"{workdir}/cp", compact_every=2
+    )
+    assert store.version() == 3
+    assert store._compaction(3)[0] == 2
+    check_reports(store, spark_ledger(spark, ROWS))

@@ -10,7 +10,9 @@ Positions are per token, so a delivery can only change the pairs of the tokens i
   ratio;
 - ``work/seq=N/attempt=A``: the pair tables of the touched tokens before and after delivery N;
 - ``commits/seq=N/attempt=A``: a marker naming the delivery, written last; it makes attempt A
-  the version N.
+  the version N;
+- ``compacted/upto=N/attempt=A``: optionally, every row received up to delivery N as one table
+  partitioned by a hash of the token (``_part``), committed by ``compactions/upto=N/attempt=A``.
 
 Applying delivery N recomputes the pair table of the tokens it names only, from the ledger up to
 N (and, for the per-seller counters, up to N-1, to take the old pairs' share back out). Token
@@ -20,6 +22,11 @@ stops part way leaves the last committed version intact (its folders are never r
 it again with the same delivery writes the same version in a new attempt. A delivery whose name is
 already committed is skipped. Nothing is ever deleted or overwritten.
 
+Without compaction, every delivery scans all earlier delivery folders to find the rows of the
+tokens it names. :meth:`ReportStore.compact` folds the committed deliveries into one table
+partitioned by token hash; later deliveries read only the partitions their tokens hash to, plus the
+deliveries that arrived after the compaction. A long-running stream calls it every few batches.
+
 With ``first_arrival=True`` the ledger is read with one row per event (its first arrival), as
 for a stored ledger receiving late deliveries; with ``False`` every received row counts, as for
 a stream of raw records.
@@ -30,7 +37,7 @@ from __future__ import annotations
 import json
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
@@ -43,15 +50,31 @@ from washlens.sources.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, new_run_id
 
 _SELLER_COUNTERS = ["transaction_counts", "flagged_pairs", "repeat_pairs", "wash_count"]
 
+# Partition column of a compacted ledger: a hash of the token, so all rows of a token share one.
+_PART = "_part"
+DEFAULT_LEDGER_PARTS = 1024
+
+
+def _token_part(parts: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in ASSET]), F.lit(parts)).cast("int")
+
 
 class ReportStore:
     """Versioned report state over an append-only ledger of deliveries (see module docs)."""
 
-    def __init__(self, spark: SparkSession, root: str, first_arrival: bool = True, max_gap: int = DEFAULT_MAX_GAP):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        first_arrival: bool = True,
+        max_gap: int = DEFAULT_MAX_GAP,
+        ledger_parts: int = DEFAULT_LEDGER_PARTS,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.first_arrival = first_arrival
         self.max_gap = max_gap
+        self.ledger_parts = ledger_parts
 
     # --- versions ----------------------------------------------------------------------------
 
@@ -73,8 +96,45 @@ class ReportStore:
         """The last committed delivery number (0 when empty)."""
         return max(self._commits(), default=0)
 
-    def _ledger_paths(self, commits: dict[int, tuple[str, str]], upto: int) -> list[str]:
-        return [f"{self.root}/ledger/seq={s}/attempt={a}" for s, (_, a) in sorted(commits.items()) if s <= upto]
+    def _ledger_paths(self, commits: dict[int, tuple[str, str]], upto: int, after: int = 0) -> list[str]:
+        return [
+            f"{self.root}/ledger/seq={s}/attempt={a}" for s, (_, a) in sorted(commits.items()) if after < s <= upto
+        ]
+
+    def _compaction(self, upto: int) -> tuple[int, str, int] | None:
+        """The latest committed compaction covering deliveries up to at most ``upto``:
+        (covered delivery, folder, number of partitions)."""
+        try:
+            df = self.spark.read.schema("parts bigint, upto bigint, attempt string").json(f"{self.root}/compactions")
+        except AnalysisException:
+            return None
+        # One small marker per compaction.
+        best = None
+        for r in df.where(F.col("upto") <= F.lit(upto)).select("upto", "attempt", "parts").collect():
+            key = (int(r["upto"]), r["attempt"])
+            if best is None or key[0] > best[0] or (key[0] == best[0] and key[1] < best[1]):
+                best = (key[0], key[1], int(r["parts"]))
+        if best is None:
+            return None
+        return best[0], f"{self.root}/compacted/upto={best[0]}/attempt={best[1]}", best[2]
+
+    def _received(self, commits: dict[int, tuple[str, str]], upto: int, tokens: DataFrame | None = None) -> DataFrame:
+        """Rows received up to delivery ``upto``; with ``tokens``, only the rows of those tokens.
+
+        Rows up to the last compaction come from its table, of which only the partitions the
+        tokens hash to are read (at most its number of partitions are listed on the driver).
+        """
+        comp = self._compaction(upto)
+        start = comp[0] if comp else 0
+        rows = self._read_ledger(self._ledger_paths(commits, upto, after=start))
+        if comp is not None:
+            _, folder, parts = comp
+            base = self.spark.read.parquet(folder)
+            if tokens is not None:
+                wanted = [r[0] for r in tokens.select(_token_part(parts)).distinct().collect()]
+                base = base.where(F.col(_PART).isin(wanted))
+            rows = base.select(*LEDGER_COLUMNS).unionByName(rows)
+        return rows if tokens is None else restrict_to_assets(rows, tokens)
 
     def _read_ledger(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -85,7 +145,7 @@ class ReportStore:
         """The ledger as of delivery ``seq`` (default: the last committed)."""
         commits = self._commits()
         upto = max(commits, default=0) if seq is None else seq
-        rows = self._read_ledger(self._ledger_paths(commits, upto))
+        rows = self._received(commits, upto)
         return dedup_transfers(rows) if self.first_arrival else rows
 
     def _state(self, name: str, seq: int, commits: dict[int, tuple[str, str]] | None = None) -> DataFrame | None:
@@ -113,13 +173,14 @@ class ReportStore:
         this_delivery = f"{self.root}/ledger/{here}"
         delivery.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(this_delivery)
 
-        before = self._ledger_paths(commits, prev)
         touched = self.spark.read.parquet(this_delivery).select(*ASSET)
+        received = self._read_ledger([this_delivery])
         if prev == 0:
             # The first delivery touches every token it holds, and there is nothing before it.
-            new_rows = self._read_ledger([this_delivery])
+            earlier, new_rows = None, received
         else:
-            new_rows = restrict_to_assets(self._read_ledger(before + [this_delivery]), touched)
+            earlier = self._received(commits, prev, touched)
+            new_rows = earlier.unionByName(received)
         if self.first_arrival:
             new_rows = dedup_transfers(new_rows)
         # Each pair table feeds several state tables; store it once per version so the timeline
@@ -128,7 +189,7 @@ class ReportStore:
         if prev == 0:
             old_pairs = new_pairs.limit(0)
         else:
-            old_rows = restrict_to_assets(self._read_ledger(before), touched)
+            old_rows = earlier
             if self.first_arrival:
                 old_rows = dedup_transfers(old_rows)
             old_pairs = self._stored(pair_summary(old_rows), f"{self.root}/work/{here}/old_pairs")
@@ -143,6 +204,33 @@ class ReportStore:
         )
         return seq
 
+    def compact(self) -> int:
+        """Fold every committed delivery into one table partitioned by token hash.
+
+        Returns the delivery number the compaction covers (0 when the store is empty). Later
+        deliveries read only the partitions of the tokens they name. The table is written under a
+        new attempt folder and used only once its marker is written; earlier folders stay as they
+        are. Rows are spread over the write tasks by AQE's rebalance, which splits the partition of
+        a hot token into files of the advisory size instead of writing it from one task.
+        """
+        commits = self._commits()
+        upto = max(commits, default=0)
+        if upto == 0:
+            return 0
+        comp = self._compaction(upto)
+        if comp is not None and comp[0] == upto and comp[2] == self.ledger_parts:
+            return upto
+        here = f"upto={upto}/attempt={new_run_id()}"
+        rows = self._received(commits, upto).withColumn(_PART, _token_part(self.ledger_parts))
+        rows.hint("rebalance", _PART).write.mode("errorifexists").partitionBy(_PART).parquet(
+            f"{self.root}/compacted/{here}"
+        )
+        marker = json.dumps({"parts": self.ledger_parts})
+        self.spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode("errorifexists").text(
+            f"{self.root}/compactions/{here}"
+        )
+        return upto
+
     def _stored(self, df: DataFrame, path: str) -> DataFrame:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)

@@ -46,13 +46,16 @@ def start_report_stream(
     max_gap: int = DEFAULT_MAX_GAP,
     available_now: bool = False,
     processing_time: str | None = None,
+    compact_every: int | None = None,
 ) -> tuple[StreamingQuery, ReportStore]:
     """Start keeping the reports under ``store_root`` current with the streamed ``records``.
 
     Returns the running query and the store whose report methods (``flags_per_seller``,
     ``transfers_per_asset``, ``asset_flag_share``, ``net_change_per_asset`` ...) read the last
     committed version. ``available_now`` reads what has arrived and stops; otherwise the query
-    runs until stopped, at ``processing_time`` intervals if given.
+    runs until stopped, at ``processing_time`` intervals if given. With ``compact_every``, the
+    store's ledger is compacted after every that many committed versions, so a batch reads the
+    partitions of the tokens it names instead of every earlier batch's folder.
     """
     spark = records.sparkSession
     store = ReportStore(spark, store_root, first_arrival=False, max_gap=max_gap)
@@ -61,7 +64,9 @@ def start_report_stream(
         rows = batch.select(*LEDGER_COLUMNS)
         if rows.isEmpty():
             return
-        store.apply(rows, f"batch-{batch_id}")
+        seq = store.apply(rows, f"batch-{batch_id}")
+        if compact_every and seq % compact_every == 0:
+            store.compact()
 
     writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
     if available_now:
@@ -72,10 +77,16 @@ def start_report_stream(
 
 
 def run_report_stream(
-    records: DataFrame, store_root: str, checkpoint_location: str, max_gap: int = DEFAULT_MAX_GAP
+    records: DataFrame,
+    store_root: str,
+    checkpoint_location: str,
+    max_gap: int = DEFAULT_MAX_GAP,
+    compact_every: int | None = None,
 ) -> ReportStore:
     """Read every record that has arrived, bring the store up to date, and stop."""
-    query, store = start_report_stream(records, store_root, checkpoint_location, max_gap, available_now=True)
+    query, store = start_report_stream(
+        records, store_root, checkpoint_location, max_gap, available_now=True, compact_every=compact_every
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
