@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from washlens.llm import mixing, near_copies, piece_codec, secrets
+from washlens.llm import mixing, near_copies, personal, piece_codec, secrets, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +30,20 @@ def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by a Jaccard similarity of at least 0.8 over pairs of words."""
     return near_copies.near_copies(table(spark, folder, "documents"), words=2, percent=80)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document and the words nearby that reveal it, as counts and spans."""
+    return personal.personal_digests(personal.find_personal_data(table(spark, folder, "documents")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels outside the held-out fifth."""
+    labels = table(spark, folder, "labels").where(~toxicity.held_out())
+    scored = toxicity.score_toxicity(table(spark, folder, "documents"), labels)
+    return scored.select(
+        "doc_id",
+        toxicity.held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
