@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washlens.llm import mixing, near_copies, personal, piece_codec, secrets, toxicity
+from washlens.llm import mixing, near_copies, near_vectors, personal, piece_codec, prefix_forest, secrets, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of one label linked by a cosine of at least 0.93, with their groups."""
+    return near_vectors.near_vectors(table(spark, folder, "embeddings"), least=0.93)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return prefix_forest.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
