@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washlens.llm import mixing, near_copies, near_vectors, personal, piece_codec, prefix_forest, secrets, toxicity
+from washlens.llm import licenses, mixing, near_copies, near_vectors, personal, piece_codec, prefix_forest, secrets, token_totals, toxicity
+from washlens.plans.session import fresh_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +59,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = table(spark, folder, "embeddings")
     return prefix_forest.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices of every document."""
+    found = licenses.find_licenses(table(spark, folder, "documents"))
+    names = F.array_join(F.array_sort(F.array_distinct("notices.license")), ",")
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), names.alias("licenses"), "notices")
+
+
+def token_totals_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Token totals of all documents by source, language and tokenizer, as the first batch of a store."""
+    store = token_totals.TokenTotals(spark, fresh_dir(spark, "token-totals"))
+    store.apply("documents", table(spark, folder, "documents"), tokenizer="byte_bpe_50k")
+    return store.totals()
