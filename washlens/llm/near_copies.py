@@ -33,6 +33,8 @@ SLACK = 0.28
 CENTERS = 3
 #: Lists longer than this look at their members' full sets before pairing them.
 CROWD = 64
+#: A shingle that so many sets hold at most pairs them up directly.
+FEW = 32
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -115,46 +117,57 @@ def star_pairs(members: DataFrame) -> DataFrame:
     return pairs.where("content != center").select(F.least("content", "center").alias("a"), F.greatest("content", "center").alias("b"))
 
 
-def shared_counts(contents: DataFrame, classes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """``content, n_shared``: how many shingles of each set occur in another of these sets too."""
-    sets = shingle_sets(stored(contents.distinct(), "crowd").join(classes.select("content", "doc_id"), "content"), docs, words)
-    held = sets.select("content", F.explode("shingles").alias("shingle"))
-    common = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    return held.join(common, "shingle").groupBy("content").agg(F.count("*").alias("n_shared"))
+def crowd_shingles(crowd: DataFrame, classes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """``content, component, shingle, holders`` for shingles that two or more sets of the crowd hold."""
+    crowd = stored(crowd.distinct().join(classes.select("content", "doc_id"), "content"), "crowd")
+    sets = shingle_sets(crowd, docs, words).join(crowd.select("content", "component"), "content")
+    held = stored(sets.select("content", "component", F.explode("shingles").alias("shingle")), "held")
+    counts = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    return stored(held.join(counts, "shingle"), "shared")
 
 
 def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """All pairs of list members that are not connected yet and could be similar enough.
 
     Members of a list's largest component are not paired with each other, so the number of pairs
-    follows the list's length times the few members outside that component. In crowded lists, a
-    pair has to reach the threshold even if every shingle that its texts share with any other text
-    there were common to both. Copies edited too much to have a partner drop out that way.
+    follows the list's length times the few members outside that component. Crowded lists look at
+    full sets first. Two texts either share a shingle that few others hold, which pairs them up
+    directly, or have at most their widely held shingles in common. If even all of those wouldn't
+    reach the threshold, the pair is left out, as happens to copies edited too much.
     """
     parts = members.groupBy("value", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("value").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("all"))
     largest = stored(largest.where("all > top.n").select("value", F.col("top.component").alias("home"), (F.col("all") > CROWD).alias("crowded")), "homes")
     placed = stored(members.join(largest, "value"), "placed")
-    shared = shared_counts(placed.where("crowded").select("content"), classes, docs, words)
+    held = crowd_shingles(placed.where("crowded").select("content", "component"), classes, docs, words)
+    wide = held.where(F.col("holders") > FEW).groupBy("content").agg(F.count("*").alias("n_wide"))
+    few = held.where(F.col("holders") <= FEW).select("shingle", "content", "component")
+    partner = few.select("shingle", F.col("content").alias("b"), F.col("component").alias("part"))
+    direct = few.withColumnRenamed("content", "a").join(partner, "shingle").where("a < b AND part != component").select("a", "b")
     able = stored(
         placed.join(classes.select("content", "n_shingles"), "content")
-        .join(shared, "content", "left")
-        .withColumn("most", F.when(F.col("crowded"), F.col("n_shared")).otherwise(F.col("n_shingles")))
+        .join(wide, "content", "left")
+        .withColumn("most", F.when(F.col("crowded"), F.col("n_wide")).otherwise(F.col("n_shingles")))
         .fillna(0, ["most"])
         .where(100 * F.col("most") >= percent * F.col("n_shingles"))
-        .select("value", "content", "component", "home", "n_shingles", "most"),
+        .withColumn("lists", F.collect_list("value").over(Window.partitionBy("content")))
+        .select("value", "content", "component", "home", "n_shingles", "most", "lists"),
         "able",
     )
     others = able.where("component != home").select(
-        "value", *(F.col(c).alias(f"other_{c}") for c in ("content", "component", "n_shingles", "most"))
+        "value", *(F.col(c).alias(f"other_{c}") for c in ("content", "component", "n_shingles", "most", "lists"))
     )
     most = F.least("most", "other_most")
-    return (
+    # A pair that meets in several lists is taken from the first of them.
+    first = F.array_min(F.array_intersect("lists", "other_lists"))
+    listed = (
         others.join(able, "value")
         .where("other_component != component AND (component = home OR other_content < content)")
         .where(100 * most >= percent * (F.col("n_shingles") + F.col("other_n_shingles") - most))
+        .where(F.col("value") == first)
         .select(F.least("other_content", "content").alias("a"), F.greatest("other_content", "content").alias("b"))
     )
+    return listed.unionByName(direct)
 
 
 def shingle_sets(rows: DataFrame, docs: DataFrame, words: int) -> DataFrame:
