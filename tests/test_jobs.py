@@ -23,20 +23,23 @@ def _as_text(df):
     return normalized([tuple(None if v is None else str(v) for v in r) for r in df.collect()])
 
 
+def _same_report(spark, path, expected, header=False):
+    schema = ", ".join(f"{c} string" for c in expected.columns)
+    written = _as_text(read_latest_report(spark, path, schema, header))
+    # Numbers are written in full, so their text has to agree as well.
+    assert written == _as_text(expected)
+
+
 def test_short_cycle_job(spark, workdir):
     path = _ledger_path(spark, workdir)
     ledger = spark.read.parquet(path)
     out = f"{workdir}/short_cycle"
     summary = J.short_cycle_job(spark, path, out)
     assert normalized(summary.collect()) == normalized(R.coverage_from(P.pair_summary(ledger)).collect())
-    users = read_latest_report(spark, f"{out}/manipulated_users", schema="from_address string, counts string")
-    assert _as_text(users) == _as_text(R.flags_per_seller(ledger))
-    shares = read_latest_report(
-        spark,
-        f"{out}/manipulation_percentage_nfts",
-        schema="nft_sha2 string, manipulation_counts string, transaction_counts string, percentage string",
-    )
-    assert shares.count() == R.asset_flag_share(ledger).count()
+    _same_report(spark, f"{out}/manipulated_users", R.flags_per_seller(ledger))
+    _same_report(spark, f"{out}/manipulated_nfts", R.flags_per_asset(ledger))
+    _same_report(spark, f"{out}/manipulation_percentage_nfts", R.asset_flag_share(ledger))
+    _same_report(spark, f"{out}/manipulation_percentage_users", R.seller_flag_share(ledger))
 
 
 def test_repeat_sale_job(spark, workdir):
@@ -45,9 +48,24 @@ def test_repeat_sale_job(spark, workdir):
     out = f"{workdir}/repeat_sale"
     mean = J.repeat_sale_job(spark, path, out)
     assert normalized(mean.collect()) == normalized(V.mean_gain(ledger).collect())
-    net = read_latest_report(spark, f"{out}/total_wash_value", header=True)
-    assert net.columns == ["nft_address", "token_id", "total_wash_value"]
-    assert _as_text(net) == _as_text(V.net_change_per_asset(ledger))
+    _same_report(spark, f"{out}/percentage_increase", V.gain_ratio(ledger), header=True)
+    _same_report(spark, f"{out}/total_wash_value", V.net_change_per_asset(ledger), header=True)
+    _same_report(spark, f"{out}/total_wash_counts_per_user", V.repeat_assets_per_seller(ledger), header=True)
+
+
+def test_rerun_that_finds_nothing_leaves_an_empty_report(spark, workdir):
+    path, schema = f"{workdir}/report", "k string, v int"
+    write_report_headerless(spark.createDataFrame([("a", 1)], schema), path)
+    write_report_headerless(spark.createDataFrame([], schema), path)
+    assert read_latest_report(spark, path, schema).count() == 0
+
+
+def test_unfinished_run_is_ignored(spark, workdir):
+    path, schema = f"{workdir}/report", "k string, v int"
+    write_report_headerless(spark.createDataFrame([("a", 1)], schema), path)
+    # A run that stopped after writing some files: newer than the first, but never listed.
+    spark.createDataFrame([("b", 2)], schema).write.csv(f"{path}/run=99990101T000000000000-stopped")
+    assert [tuple(r) for r in read_latest_report(spark, path, schema).collect()] == [("a", 1)]
 
 
 def test_rerun_replaces_report_and_keeps_the_old_one(spark, workdir):

@@ -53,10 +53,11 @@ def restrict_to_assets(ledger: DataFrame, assets: DataFrame) -> DataFrame:
 def duplicate_only_flags(ledger: DataFrame, max_gap: int = DEFAULT_MAX_GAP) -> DataFrame:
     """Pairs flagged on the raw ledger that lose the flag once each event appears once.
 
-    Only tokens that hold a repeated event can change, so only those are recomputed.
+    Only tokens that hold a record of a repeated event can change, so only those are recomputed.
+    An event may return under another token; every token it was ever recorded under counts.
     """
-    repeated = ledger.groupBy("event_id", *ASSET).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    sub = restrict_to_assets(ledger, repeated)
+    repeated = ledger.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    sub = restrict_to_assets(ledger, ledger.join(repeated, "event_id", "left_semi"))
     raw = pair_summary(sub).where(F.col("min_gap") <= F.lit(max_gap))
     clean = pair_summary(dedup_transfers(sub)).select(*[F.col(c).alias(f"_c_{c}") for c in PAIR], "min_gap")
     clean = clean.withColumnRenamed("min_gap", "clean_min_gap")
@@ -77,13 +78,14 @@ def late_flag_changes(ledger: DataFrame, delivery: DataFrame, max_gap: int = DEF
     """Pairs whose flag changes when a late delivery is merged into the ledger.
 
     Before: the ledger with one row per event. After: ledger and delivery merged the same way.
-    Only tokens named in the delivery are recomputed on both sides.
+    Each event's first arrival is decided over the whole ledger, since an event may return under
+    another token. Then only the tokens that the delivery names, or that its events were recorded
+    under before, are recomputed.
     """
-    touched = delivery.select(*ASSET)
-    before_rows = dedup_transfers(restrict_to_assets(ledger.select(*LEDGER_COLUMNS), touched))
-    after_rows = merge_late_transfers(
-        restrict_to_assets(ledger.select(*LEDGER_COLUMNS), touched), delivery.select(*LEDGER_COLUMNS)
-    )
+    clean = dedup_transfers(ledger.select(*LEDGER_COLUMNS))
+    known = clean.join(delivery.select("event_id").distinct(), "event_id", "left_semi")
+    before_rows = restrict_to_assets(clean, delivery.select(*ASSET).unionByName(known.select(*ASSET)))
+    after_rows = merge_late_transfers(before_rows, delivery)
     before = pair_summary(before_rows).select(*PAIR, F.col("min_gap").alias("min_gap_before"))
     after = pair_summary(after_rows).select(
         *[F.col(c).alias(f"_n_{c}") for c in PAIR], F.col("min_gap").alias("min_gap_after")

@@ -58,6 +58,9 @@ DEFAULT_LEDGER_PARTS = 1024
 def _token_part(parts: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in ASSET]), F.lit(parts)).cast("int")
 
+# What tells one record of an event from another.
+_ARRIVAL = ["event_id", "ingested_at"]
+
 
 class ReportStore:
     """Versioned report state over an append-only ledger of deliveries (see module docs)."""
@@ -134,6 +137,10 @@ class ReportStore:
                 wanted = [r[0] for r in tokens.select(_token_part(parts)).distinct().collect()]
                 base = base.where(F.col(_PART).isin(wanted))
             rows = base.select(*LEDGER_COLUMNS).unionByName(rows)
+        if self.first_arrival:
+            replaced = [f"{self.root}/replaced/seq={s}/attempt={a}" for s, (_, a) in sorted(commits.items()) if 1 < s <= upto]
+            if replaced:
+                rows = rows.join(self._read_ledger(replaced).select(*_ARRIVAL), _ARRIVAL, "left_anti").select(*LEDGER_COLUMNS)
         return rows if tokens is None else restrict_to_assets(rows, tokens)
 
     def _read_ledger(self, paths: list[str]) -> DataFrame:
@@ -145,8 +152,7 @@ class ReportStore:
         """The ledger as of delivery ``seq`` (default: the last committed)."""
         commits = self._commits()
         upto = max(commits, default=0) if seq is None else seq
-        rows = self._received(commits, upto)
-        return dedup_transfers(rows) if self.first_arrival else rows
+        return self._received(commits, upto)
 
     def _state(self, name: str, seq: int, commits: dict[int, tuple[str, str]] | None = None) -> DataFrame | None:
         commits = self._commits() if commits is None else commits
@@ -171,28 +177,21 @@ class ReportStore:
         attempt = new_run_id()
         here = f"seq={seq}/attempt={attempt}"
         this_delivery = f"{self.root}/ledger/{here}"
-        delivery.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(this_delivery)
-
-        touched = self.spark.read.parquet(this_delivery).select(*ASSET)
-        received = self._read_ledger([this_delivery])
-        if prev == 0:
-            # The first delivery touches every token it holds, and there is nothing before it.
-            earlier, new_rows = None, received
-        else:
-            earlier = self._received(commits, prev, touched)
-            new_rows = earlier.unionByName(received)
-        if self.first_arrival:
-            new_rows = dedup_transfers(new_rows)
+        added, dropped = self._changes(delivery.select(*LEDGER_COLUMNS), commits, prev, here)
+        added = self._stored(added, this_delivery)
+        touched = added.select(*ASSET) if dropped is None else added.select(*ASSET).unionByName(dropped.select(*ASSET))
+        earlier = self._received(commits, prev, touched) if prev else None
+        new_rows = added
+        if earlier is not None:
+            kept = earlier if dropped is None else earlier.join(dropped.select(*_ARRIVAL), _ARRIVAL, "left_anti")
+            new_rows = kept.select(*LEDGER_COLUMNS).unionByName(added)
         # Each pair table feeds several state tables; store it once per version so the timeline
         # of the touched tokens is built once, and the state writes read a short lineage.
         new_pairs = self._stored(pair_summary(new_rows), f"{self.root}/work/{here}/new_pairs")
         if prev == 0:
             old_pairs = new_pairs.limit(0)
         else:
-            old_rows = earlier
-            if self.first_arrival:
-                old_rows = dedup_transfers(old_rows)
-            old_pairs = self._stored(pair_summary(old_rows), f"{self.root}/work/{here}/old_pairs")
+            old_pairs = self._stored(pair_summary(earlier), f"{self.root}/work/{here}/old_pairs")
 
         state = f"{self.root}/state/{here}"
         self._write_assets(self._state("assets", prev, commits), new_pairs, touched, f"{state}/assets")
@@ -204,6 +203,27 @@ class ReportStore:
         )
         return seq
 
+    def _changes(
+        self, delivery: DataFrame, commits: dict[int, tuple[str, str]], prev: int, here: str
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The delivery's rows to add, and the stored rows they replace (None: every row is kept).
+
+        The stored ledger holds each event's first arrival. A delivered record counts if it arrived
+        before the stored one, whichever token either names.
+        """
+        if not self.first_arrival:
+            return delivery, None
+        delivered = self._stored(dedup_transfers(delivery), f"{self.root}/work/{here}/delivered")
+        if not prev:
+            return delivered, None
+        known = self._received(commits, prev).join(delivered.select("event_id"), "event_id", "left_semi")
+        known = self._stored(known.select(*LEDGER_COLUMNS), f"{self.root}/work/{here}/known")
+        stored_at = known.select("event_id", F.col("ingested_at").alias("_stored_at"))
+        both = delivered.join(stored_at, "event_id", "left")
+        added = both.where("_stored_at IS NULL OR ingested_at < _stored_at").select(*LEDGER_COLUMNS)
+        dropped = known.join(added.select("event_id"), "event_id", "left_semi").select(*LEDGER_COLUMNS)
+        return added, self._stored(dropped, f"{self.root}/replaced/{here}")
+
     def compact(self) -> int:
         """Fold every committed delivery into one table partitioned by token hash.
 

@@ -1,8 +1,7 @@
 """Ledger schema, readers and report writers.
 
 Only this module and ``washlens.sources.feed`` touch storage. Writers never delete: a report is
-written as a new version next to the earlier ones and the newest complete version is current. A
-single output file is available on request but makes the last stage one task.
+written as a new version next to the earlier ones and the newest complete version is current.
 """
 
 from __future__ import annotations
@@ -69,46 +68,34 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def _single_file(df: DataFrame, sort_by: list | None) -> DataFrame:
-    out = df.repartition(1)
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
-    return out
+def _write_report(df: DataFrame, path: str, header: bool) -> str:
+    run = new_run_id()
+    folder = f"{path.rstrip('/')}/run={run}"
+    df.write.mode("errorifexists").option("header", header).csv(folder)
+    # The run counts once its name is on the list. Readers of the whole path skip names with "_".
+    df.sparkSession.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").text(f"{path.rstrip('/')}/_runs")
+    return folder
 
 
-def write_report_headerless(df: DataFrame, path: str, single_file: bool = False, sort_by: list | None = None) -> str:
+def write_report_headerless(df: DataFrame, path: str) -> str:
     """Write the report as CSV without a header as a new version under ``path``; returns its folder.
 
-    Each run adds ``path/run=<id>`` and never deletes what is there: the newest complete run is
-    the current report (``read_latest_report``), so a rerun replaces the report without removing
-    earlier output, and a run that stops part way leaves the previous version current.
+    Each run adds ``path/run=<id>`` and never deletes what is there. ``read_latest_report`` returns
+    the newest complete run, so a rerun replaces the report, also if it finds nothing, and a run that
+    stops part way leaves the previous version current.
     """
-    out = _single_file(df, sort_by) if single_file else df
-    folder = f"{path.rstrip('/')}/run={new_run_id()}"
-    out.write.mode("errorifexists").csv(folder)
-    return folder
+    return _write_report(df, path, header=False)
 
 
-def write_report_header(df: DataFrame, root: str, name: str, single_file: bool = False, sort_by: list | None = None) -> str:
+def write_report_header(df: DataFrame, root: str, name: str) -> str:
     """Write the report as CSV with a header as a new version under ``root/name``; returns its folder."""
-    out = _single_file(df, sort_by) if single_file else df
-    folder = f"{root.rstrip('/')}/{name}/run={new_run_id()}"
-    out.write.mode("errorifexists").option("header", True).csv(folder)
-    return folder
+    return _write_report(df, f"{root.rstrip('/')}/{name}", header=True)
 
 
-def read_latest_report(spark: SparkSession, path: str, header: bool = False, schema: str | None = None) -> DataFrame:
-    """The newest complete version of a report written by the writers above.
-
-    A run's folder only holds data files once its job has committed, so a stopped run is never
-    chosen.
-    """
-    reader = spark.read.option("header", header)
-    if schema:
-        reader = reader.schema(f"{schema}, run string")
-    df = reader.csv(path)
-    newest = df.agg(F.max("run").alias("_newest"))
-    return df.join(F.broadcast(newest), F.col("run") == F.col("_newest")).drop("run", "_newest")
+def read_latest_report(spark: SparkSession, path: str, schema: str, header: bool = False) -> DataFrame:
+    """The newest complete version of a report written by the writers above."""
+    newest = spark.read.text(f"{path.rstrip('/')}/_runs").agg(F.max("value")).first()[0]
+    return spark.read.schema(schema).option("header", header).csv(f"{path.rstrip('/')}/run={newest}")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
