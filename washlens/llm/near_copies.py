@@ -24,8 +24,8 @@ from washlens.llm.storage import small_or_shuffled, stored
 SKETCH = 32
 #: Rarest values of a full sketch that get inverted lists. Two documents at the threshold share
 #: 25.6 of 32 values on average and fewer than 14 once in about 500,000 pairs; with 14 in common,
-#: their 19 rarest values can't all differ.
-LISTED = 19
+#: they share ``TOGETHER`` of their 22 rarest values at least.
+LISTED, TOGETHER = 22, 4
 #: Estimates may fall this far below the threshold (about four standard errors) before a pair is
 #: given up without a look at the full sets.
 SLACK = 0.28
@@ -138,7 +138,8 @@ def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: i
     parts = members.groupBy("value", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("value").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("all"))
     largest = stored(largest.where("all > top.n").select("value", F.col("top.component").alias("home"), (F.col("all") > CROWD).alias("crowded")), "homes")
-    placed = stored(members.join(largest, "value"), "placed")
+    lists = F.collect_list("value").over(Window.partitionBy("content"))
+    placed = stored(members.join(largest, "value").withColumn("lists", lists), "placed")
     held = crowd_shingles(placed.where("crowded").select("content", "component"), classes, docs, words)
     wide = held.where(F.col("holders") > FEW).groupBy("content").agg(F.count("*").alias("n_wide"))
     few = held.where(F.col("holders") <= FEW).select("shingle", "content", "component")
@@ -150,7 +151,6 @@ def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: i
         .withColumn("most", F.when(F.col("crowded"), F.col("n_wide")).otherwise(F.col("n_shingles")))
         .fillna(0, ["most"])
         .where(100 * F.col("most") >= percent * F.col("n_shingles"))
-        .withColumn("lists", F.collect_list("value").over(Window.partitionBy("content")))
         .select("value", "content", "component", "home", "n_shingles", "most", "lists"),
         "able",
     )
@@ -159,12 +159,13 @@ def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: i
     )
     most = F.least("most", "other_most")
     # A pair that meets in several lists is taken from the first of them.
-    first = F.array_min(F.array_intersect("lists", "other_lists"))
+    shared = F.array_intersect("lists", "other_lists")
+    needed = F.when(F.least("n_shingles", "other_n_shingles") > SKETCH, TOGETHER).otherwise(1)
     listed = (
         others.join(able, "value")
         .where("other_component != component AND (component = home OR other_content < content)")
         .where(100 * most >= percent * (F.col("n_shingles") + F.col("other_n_shingles") - most))
-        .where(F.col("value") == first)
+        .where((F.size(shared) >= needed) & (F.col("value") == F.array_min(shared)))
         .select(F.least("other_content", "content").alias("a"), F.greatest("other_content", "content").alias("b"))
     )
     return listed.unionByName(direct)
