@@ -117,13 +117,31 @@ def star_pairs(members: DataFrame) -> DataFrame:
     return pairs.where("content != center").select(F.least("content", "center").alias("a"), F.greatest("content", "center").alias("b"))
 
 
-def crowd_shingles(crowd: DataFrame, classes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """``content, component, shingle, holders`` for shingles that two or more sets of the crowd hold."""
-    crowd = stored(crowd.distinct().join(classes.select("content", "doc_id"), "content"), "crowd")
-    sets = shingle_sets(crowd, docs, words).join(crowd.select("content", "component"), "content")
-    held = stored(sets.select("content", "component", F.explode("shingles").alias("shingle")), "held")
-    counts = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    return stored(held.join(counts, "shingle"), "shared")
+def crowd_shingles(crowd: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """What the full sets of a crowd say about their pairs, as two tables.
+
+    ``content, component, shingle`` lists the shingles held by few sets (two to ``FEW``) that lead a
+    set: ordered from rare to common, a set and one similar to it share at least one of these, or
+    none that few sets hold, since otherwise too little would be left to share.
+    ``content, n_wide`` counts a set's widely held shingles.
+    """
+    crowd = stored(crowd.distinct().join(classes.select("content", "doc_id", "n_shingles"), "content"), "crowd")
+    sets = shingle_sets(crowd, docs, words).select("content", F.explode("shingles").alias("shingle"))
+    held = stored(sets, "held")
+    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("content").alias("content"))
+    counts = stored(counts.where(F.col("holders") <= FEW), "counts")
+    alone = counts.where("holders = 1").groupBy("content").agg(F.count("*").alias("n_alone"))
+    sizes = stored(crowd.join(alone, "content", "left").fillna(0, ["n_alone"]), "sizes")
+    mine = Window.partitionBy("content").orderBy("holders", "shingle")
+    few = held.join(counts.where("holders > 1").select("shingle", "holders"), "shingle")
+    few = stored(few.withColumn("place", F.row_number().over(mine)), "few")
+    n_few = few.groupBy("content").agg(F.count("*").alias("n_few"))
+    wide = sizes.join(n_few, "content", "left").fillna(0, ["n_few"])
+    leads = 100 * (F.col("n_alone") + F.col("place") - 1) <= (100 - percent) * F.col("n_shingles")
+    return (
+        few.join(sizes, "content").where(leads).select("content", "component", "shingle"),
+        wide.select("content", (F.col("n_shingles") - F.col("n_alone") - F.col("n_few")).alias("n_wide")),
+    )
 
 
 def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -140,9 +158,7 @@ def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: i
     largest = stored(largest.where("all > top.n").select("value", F.col("top.component").alias("home"), (F.col("all") > CROWD).alias("crowded")), "homes")
     lists = F.collect_list("value").over(Window.partitionBy("content"))
     placed = stored(members.join(largest, "value").withColumn("lists", lists), "placed")
-    held = crowd_shingles(placed.where("crowded").select("content", "component"), classes, docs, words)
-    wide = held.where(F.col("holders") > FEW).groupBy("content").agg(F.count("*").alias("n_wide"))
-    few = held.where(F.col("holders") <= FEW).select("shingle", "content", "component")
+    few, wide = crowd_shingles(placed.where("crowded").select("content", "component"), classes, docs, words, percent)
     partner = few.select("shingle", F.col("content").alias("b"), F.col("component").alias("part"))
     direct = few.withColumnRenamed("content", "a").join(partner, "shingle").where("a < b AND part != component").select("a", "b")
     able = stored(
