@@ -30,6 +30,18 @@ def _line(**changes):
     return json.dumps(d)
 
 
+class Written(float):
+    """A number that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+    def __str__(self):
+        return self.text
+
+
 LINES = [
     _line(),
     "  " + _line(event_id="00000000000000ab") + "\t",
@@ -43,6 +55,8 @@ LINES = [
     _line(transaction_value=-7),
     _line(transaction_value=1.5),
     _line(transaction_value="100"),
+    _line(transaction_value=100.0),
+    _line(event_id='a "quoted" 1.50 \\ -7'),
     _line(block_number=2**63),
     _line(block_number=2**63 - 1),
     _line(timestamp="2021-05-01 10:00:00"),
@@ -64,6 +78,8 @@ LINES = [
 ]
 LINES.insert(4, '{"event_id": "0000000000000bee", "token_id": ' + "9" * 78 + ', "block_number": 1}')
 
+LINES += [_line(token_id=0).replace('"token_id": 0', f'"token_id": {n}') for n in ("1.50", "1e78", "-0.0", "01", "[1.50, 2]")]
+
 
 def expected(line):
     """(status, typed values) by reading the line with Python's arbitrary-precision json."""
@@ -71,7 +87,7 @@ def expected(line):
     if t == "":
         return "empty", None
     try:
-        obj = json.loads(t)
+        obj = json.loads(t, parse_float=Written)
     except ValueError:
         return "malformed", None
     if not isinstance(obj, dict):
@@ -92,7 +108,7 @@ def expected(line):
         else:
             if isinstance(v, (dict, list, bool)):
                 return "type", None
-            out[f] = v if isinstance(v, str) else json.dumps(v)
+            out[f] = v if isinstance(v, str) else str(v)
     return "good", out
 
 

@@ -31,6 +31,8 @@ POSITIONAL = {
     "pair_history": (lambda led, b: P.pair_history(led, b), P.PAIR_HISTORY_SQL),
     "repeat_pair_history": (lambda led, b: P.repeat_pair_history(led, b), P.REPEAT_PAIR_HISTORY_SQL),
     "flagged_pair_history": (lambda led, b: P.flagged_pair_history(led, 3, b), P.FLAGGED_PAIR_HISTORY_SQL),
+    "pair_history_rows": (lambda led, b: P.pair_history_rows(led, b), P.PAIR_HISTORY_ROWS_SQL),
+    "flagged_transfers": (lambda led, b: P.flagged_transfers(led, 3, b), P.FLAGGED_TRANSFERS_SQL),
     "short_resales": (lambda led, b: P.short_resales(led, 3, b), P.SHORT_RESALES_SQL),
     "short_resales_by_month": (lambda led, b: P.short_resales_by_month(led, 3, b), P.SHORT_RESALES_BY_MONTH_SQL),
 }

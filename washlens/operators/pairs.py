@@ -14,6 +14,9 @@ each slice boundary. No per-pair list is built on this path.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
@@ -21,6 +24,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 from washlens.functions.keys import ASSET, PAIR
 from washlens.operators.timeline import (
     DEFAULT_ROWS_PER_BUCKET,
+    NORMALIZED_COLUMNS,
     SLICE,
     repeat_timeline,
     Timeline,
@@ -207,7 +211,71 @@ def short_resales_by_month(
 
 
 # ---------------------------------------------------------------------------------------------
-# Pair histories: the positions and prices of each repeat pair, as lists.
+# Pair histories as rows: they stay usable however long one pair's history is.
+
+
+def pair_transfers(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Every transfer with its place in its token's and in its pair's history.
+
+    Adds to the normalized columns ``row_number`` (position in the token's history),
+    ``sale_number`` (rank among the pair's own transfers), ``gap`` (to the pair's previous transfer;
+    NULL for the first) and the pair's ``sender_count`` and ``min_gap``. Within a slice all of these
+    come from the timeline's own partitioning. For a hot token, one row per slice and seller says
+    what came before the slice, so no task sorts a hot token or pair whole.
+    """
+    tl = build_timeline(ledger, rows_per_bucket)
+    mine = Window.partitionBy(*SLICE, "from_address")
+    ordered = mine.orderBy("_lpos")
+    rows = tl.rows.withColumns(
+        {"_gap": F.col("_lpos") - F.lag("_lpos").over(ordered), "_k": F.row_number().over(ordered), "_cnt": F.count(F.lit(1)).over(mine)}
+    ).withColumn("_g", F.min("_gap").over(mine))
+    light = rows if not tl.has_hot else rows.where(~F.col("_hot"))
+    columns = ["row_number", "sale_number", "gap", "min_gap"]
+
+    def finished(df: DataFrame, position, sale, gap, count, least) -> DataFrame:
+        numbers = [c.cast(IntegerType()).alias(n) for c, n in zip((position, sale, gap, least), columns)]
+        return df.select(*NORMALIZED_COLUMNS, *numbers, count.cast(LongType()).alias("sender_count"))
+
+    whole = finished(light, F.col("_lpos"), F.col("_k"), F.col("_gap"), F.col("_cnt"), F.col("_g"))
+    if not tl.has_hot:
+        return whole
+    pieces = tl.join_buckets(_slice_pairs(tl).where(F.col("_hot")))
+    pair = Window.partitionBy(*PAIR)
+    earlier = pair.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_across", F.col("_lo") + F.col("_off") - F.lag(F.col("_hi") + F.col("_off")).over(pair.orderBy("_b")))
+    pieces = pieces.select(
+        *[F.col(c).alias(f"_p_{c}") for c in [*PAIR, "_b"]],
+        "_off",
+        "_across",
+        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_cnt").over(pair).alias("_total"),
+        F.min(F.least("_g", "_across")).over(pair).alias("_least"),
+    )
+    hot = rows.where(F.col("_hot"))
+    same = [hot[c].eqNullSafe(pieces[f"_p_{c}"]) for c in [*PAIR, "_b"]]
+    joined = hot.join(pieces, reduce(and_, same))
+    gap = F.coalesce("_gap", "_across")
+    return whole.unionByName(
+        finished(joined, F.col("_lpos") + F.col("_off"), F.col("_k") + F.col("_before"), gap, F.col("_total"), F.col("_least"))
+    )
+
+
+def pair_history_rows(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Each repeat pair's history, one row per transfer, with position and price."""
+    repeat = pair_transfers(ledger, rows_per_bucket).where(F.col("sender_count") > 1)
+    return repeat.select(*PAIR, "sale_number", "row_number", "transaction_value")
+
+
+def flagged_transfers(
+    ledger: DataFrame, max_gap: int = DEFAULT_MAX_GAP, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Every transfer of each flagged pair, those with larger gaps included, for reviewing the flag."""
+    found = pair_transfers(ledger, rows_per_bucket).where(F.col("min_gap") <= F.lit(max_gap))
+    return found.select(*NORMALIZED_COLUMNS, "row_number", "gap", "min_gap")
+
+
+# ---------------------------------------------------------------------------------------------
+# Pair histories as lists: the positions and prices of each repeat pair, as lists.
 #
 # A list holds one pair's whole history, so its size is that of the pair; it is assembled from
 # per-slice pieces (each sorted inside its slice) so no task sorts a hot pair whole.
@@ -390,6 +458,23 @@ FROM kept
 GROUP BY nft_address, token_id, from_address
 """
 
+PAIR_HISTORY_ROWS_SQL = PAIR_TABLE_SQL + """
+SELECT nft_address, token_id, from_address,
+       (row_number() OVER (PARTITION BY nft_address, token_id, from_address ORDER BY rn))::INTEGER AS sale_number,
+       rn::INTEGER AS row_number, transaction_value
+FROM gapped
+QUALIFY count(*) OVER (PARTITION BY nft_address, token_id, from_address) > 1
+"""
+
+FLAGGED_TRANSFERS_SQL = PAIR_TABLE_SQL + """
+SELECT * FROM (
+    SELECT event_id, block_number, nft_address, token_id, from_address, to_address, transaction_value, "timestamp",
+           rn::INTEGER AS row_number, gap::INTEGER AS gap,
+           (min(gap) OVER (PARTITION BY nft_address, token_id, from_address))::INTEGER AS min_gap
+    FROM gapped)
+WHERE min_gap <= 3
+"""
+
 SHORT_RESALES_SQL = """
 WITH positioned AS (
     SELECT *, row_number() OVER (

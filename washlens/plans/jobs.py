@@ -16,7 +16,7 @@ from washlens.operators import values as V
 from washlens.operators.cleaning import dedup_transfers, merge_late_transfers
 from washlens.operators.pairs import DEFAULT_MAX_GAP, PAIR_TABLE_SQL, pair_summary
 from washlens.plans.refresh import ReportStore
-from washlens.sources.feed import ingest_lines, quarantine_lines
+from washlens.sources.feed import bad_lines, classify_lines, good_lines
 from washlens.sources.ledger import (
     LEDGER_COLUMNS,
     LEDGER_SCHEMA,
@@ -110,14 +110,22 @@ def ledger_quality_job(spark: SparkSession, ledger_path: str, out_path: str) ->
     return _materialised(R.ledger_quality_report(read_ledger(spark, ledger_path)), out_path)
 
 
+def ingest_feed_job(lines: DataFrame, out_root: str) -> DataFrame:
+    """Write the feed's bad lines and its typed ledger, each as a new version; returns the ledger.
+
+    Every line is parsed once: the classified lines are stored, and both tables are read from them.
+    """
+    root = out_root.rstrip("/")
+    classified = _materialised(classify_lines(lines), f"{root}/_work/lines")
+    write_table(bad_lines(classified), _version(f"{root}/quarantine"))
+    return _materialised(good_lines(classified), f"{root}/ledger")
+
+
 def feed_to_reports_job(spark: SparkSession, lines: DataFrame, out_root: str, max_gap: int = DEFAULT_MAX_GAP) -> DataFrame:
     """From raw feed lines: quarantine bad lines, write the typed ledger, run both analyses and
     return the coverage summary."""
     root = out_root.rstrip("/")
-    write_table(quarantine_lines(lines), _version(f"{root}/quarantine"))
-    ledger_path = _version(f"{root}/ledger")
-    write_table(ingest_lines(lines), ledger_path)
-    ledger = spark.read.parquet(ledger_path)
+    ledger = ingest_feed_job(lines, root)
     pairs = stored_pair_table(ledger, f"{root}/_work")
     summary = short_cycle_reports(pairs, f"{root}/short_cycle", max_gap)
     repeat_sale_reports(pairs, f"{root}/repeat_sale")

@@ -19,7 +19,7 @@ from washlens.operators import values as V
 from washlens.plans import jobs as J
 from washlens.plans.session import fresh_dir
 from washlens.sources import feed as FD
-from washlens.sources.ledger import read_table, write_table
+from washlens.sources.ledger import read_table
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +97,16 @@ def repeat_pair_history(spark: SparkSession, folder: str) -> DataFrame:
     return P.repeat_pair_history(_ledger(spark, folder))
 
 
+def pair_history_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of each repeat pair as one row per transfer."""
+    return P.pair_history_rows(_ledger(spark, folder))
+
+
+def flagged_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transfer of each flagged pair, with its position and gap."""
+    return P.flagged_transfers(_ledger(spark, folder))
+
+
 def short_resales(spark: SparkSession, folder: str) -> DataFrame:
     """Every resale within three transfers of the seller's previous send of the token."""
     return P.short_resales(_ledger(spark, folder))
@@ -325,11 +335,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_transfer_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed read of the feed: quarantine and typed ledger are written; the typed rows returned."""
-    root = fresh_dir(spark, "feed")
-    lines = _lines(spark, folder)
-    write_table(FD.quarantine_lines(lines), f"{root}/quarantine")
-    write_table(FD.ingest_lines(lines), f"{root}/ledger")
-    return spark.read.parquet(f"{root}/ledger")
+    return J.ingest_feed_job(_lines(spark, folder), fresh_dir(spark, "feed"))
 
 
 def quarantine_transfer_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,21 +7,21 @@ line). A line, with surrounding blanks removed, is
 - *malformed* if it is not one complete JSON object (trailing content included);
 - *type*-rejected if a present, non-null ledger field does not fit its declared type:
   ``block_number`` and ``timestamp`` must be JSON integers within 64 bits,
-  ``transaction_value`` a JSON integer of at most 32 digits, and the six id fields strings or
-  bare numbers (not objects, arrays or booleans);
+  ``transaction_value`` a JSON integer of at most 32 digits (``100.0`` is none), and the six id
+  fields strings or bare numbers (not objects, arrays or booleans);
 - *good* otherwise. Missing fields become NULL and extra fields are ignored.
 
-Each line is parsed twice, both times by Spark's built-in JSON functions: ``from_json`` with the
-ledger schema gives the values (a bare number in a string field keeps its exact digits), and
-``try_parse_json`` gives each field's JSON type, which ``from_json`` alone cannot tell apart
-(a boolean and the string "true" read the same as text). No Python runs per line.
+JSON readers rewrite numbers (``1.50`` becomes ``1.5``), so bare numbers are put in quotation
+marks first; ``from_json`` then returns every value's text as it was written. ``try_parse_json`` on
+the original line gives each field's JSON type. Both are Spark's built-in functions; no Python runs
+per line. Jobs that need both good and bad lines store the classified lines once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from washlens.sources.ledger import FEED_SCHEMA, new_run_id
 
@@ -31,6 +31,9 @@ PRICE_FIELD = "transaction_value"
 PRICE_DIGITS = 32
 
 _INT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+_TEXT_SCHEMA = StructType([StructField(f, StringType()) for f in FEED_SCHEMA.fieldNames()])
+# From the end of the last match: whatever is no number, strings included, and then one number.
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def _json_type(field: str) -> Column:
@@ -44,8 +47,8 @@ def _fits(field: str) -> Column:
     if field in INTEGER_FIELDS:
         ok = t.isin(*_INT_TYPES)
     elif field == PRICE_FIELD:
-        precision = F.regexp_extract(t, r"^DECIMAL\((\d+),0\)$", 1)
-        ok = t.isin(*_INT_TYPES) | ((precision != F.lit("")) & (precision.cast("int") <= F.lit(PRICE_DIGITS)))
+        number = t.isin(*_INT_TYPES) | t.startswith("DECIMAL")
+        ok = number & F.col(f"_p.{field}").rlike(f"^-?[0-9]{{1,{PRICE_DIGITS}}}$")
     else:
         ok = ~(t.startswith("OBJECT") | t.startswith("ARRAY") | (t == F.lit("BOOLEAN")))
     return absent | ok
@@ -56,7 +59,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     df = lines.select("file_name", F.col("line_no").cast(LongType()).alias("line_no"), "line", trimmed.alias("_t"))
     df = df.withColumn("_v", F.try_parse_json(F.col("_t")))
-    df = df.withColumn("_p", F.from_json(F.col("_t"), FEED_SCHEMA))
+    df = df.withColumn("_p", F.from_json(F.regexp_replace("_t", _BARE_NUMBER, '$1"$2"'), _TEXT_SCHEMA))
     # The JSON parser stops after the first value, so "{..} {..}" would parse as its first
     # object; wrapped in brackets it is an invalid array, and "{..},{..}" an array of two.
     one_value = F.json_array_length(F.concat(F.lit("["), F.col("_t"), F.lit("]"))) == F.lit(1)
@@ -75,24 +78,32 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     # Status and fields leave through a one-row generator: a filter on the status (as in
     # ``ingest_lines``) then stays above it instead of being pushed down and inlined, which would
     # re-parse the line once per reference in the status expression.
-    parsed = F.struct(status.alias("status"), *[F.col(f"_p.{f}").alias(f) for f in FEED_SCHEMA.fieldNames()])
+    parsed = F.struct(status.alias("status"), *[F.col(f"_p.{f.name}").try_cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields])
     return df.select("file_name", "line_no", "line", F.inline(F.array(parsed)))
 
 
-def ingest_lines(lines: DataFrame) -> DataFrame:
+def good_lines(classified: DataFrame) -> DataFrame:
     """Good lines as typed ledger rows: ``file_name, line_no`` and the nine ledger fields."""
-    return classify_lines(lines).where(F.col("status") == "good").select(
-        "file_name", "line_no", *FEED_SCHEMA.fieldNames()
-    )
+    return classified.where(F.col("status") == "good").select("file_name", "line_no", *FEED_SCHEMA.fieldNames())
 
 
-def quarantine_lines(lines: DataFrame) -> DataFrame:
+def bad_lines(classified: DataFrame) -> DataFrame:
     """Rejected (non-empty) lines with their original text and a reason: malformed or type."""
-    return classify_lines(lines).where(F.col("status").isin("malformed", "type")).select(
+    return classified.where(F.col("status").isin("malformed", "type")).select(
         "file_name", "line_no", "line", F.col("status").cast(StringType()).alias("reason")
     )
 
 
+def ingest_lines(lines: DataFrame) -> DataFrame:
+    """The typed ledger rows of a raw feed."""
+    return good_lines(classify_lines(lines))
+
+
+def quarantine_lines(lines: DataFrame) -> DataFrame:
+    """The lines of a raw feed that the typed read rejects."""
+    return bad_lines(classify_lines(lines))
+
+
 def feed_file_summary(lines: DataFrame) -> DataFrame:
     """Per feed file: lines, good, bad and empty lines, and the largest line number."""
     c = classify_lines(lines)
