@@ -35,6 +35,9 @@ CENTERS = 3
 CROWD = 64
 #: A shingle that so many sets hold at most pairs them up directly.
 FEW = 32
+#: Members this close to a crowded list's center (by Jaccard distance) are compared through their
+#: differences from it.
+REACH = 0.3
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -117,7 +120,7 @@ def star_pairs(members: DataFrame) -> DataFrame:
     return pairs.where("content != center").select(F.least("content", "center").alias("a"), F.greatest("content", "center").alias("b"))
 
 
-def crowd_shingles(crowd: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+def crowd_shingles(crowd: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """What the full sets of a crowd say about their pairs, as two tables.
 
     ``content, component, shingle`` lists the shingles held by few sets (two to ``FEW``) that lead a
@@ -125,9 +128,7 @@ def crowd_shingles(crowd: DataFrame, classes: DataFrame, docs: DataFrame, words:
     none that few sets hold, since otherwise too little would be left to share.
     ``content, n_wide`` counts a set's widely held shingles.
     """
-    crowd = stored(crowd.distinct().join(classes.select("content", "doc_id", "n_shingles"), "content"), "crowd")
-    sets = shingle_sets(crowd, docs, words).select("content", F.explode("shingles").alias("shingle"))
-    held = stored(sets, "held")
+    held = stored(sets.select("content", F.explode("shingles").alias("shingle")), "held")
     counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("content").alias("content"))
     counts = stored(counts.where(F.col("holders") <= FEW), "counts")
     alone = counts.where("holders = 1").groupBy("content").agg(F.count("*").alias("n_alone"))
@@ -144,6 +145,69 @@ def crowd_shingles(crowd: DataFrame, classes: DataFrame, docs: DataFrame, words:
     )
 
 
+def spokes(crowded: DataFrame, sets: DataFrame) -> DataFrame:
+    """How the members of crowded lists differ from their list's most typical member, the center.
+
+    ``value, content, center, component, n_shingles, n_center, delta, distance``; ``delta`` holds
+    the shingles that one of the two has and the other lacks.
+    """
+    typical = F.max_by("content", F.struct("typical", F.xxhash64("content")))
+    centers = stored(crowded.groupBy("value").agg(typical.alias("center")), "centers")
+    members = stored(crowded.select("value", "content", "component").join(centers, "value"), "spokes")
+    center_sets = sets.join(centers.select(F.col("center").alias("content")).distinct(), "content")
+    delta = F.array_union(F.array_except("shingles", "center_shingles"), F.array_except("center_shingles", "shingles"))
+    measured = (
+        members.select("content", "center").distinct()
+        .join(sets, "content")
+        .join(center_sets.select(F.col("content").alias("center"), F.col("shingles").alias("center_shingles")), "center")
+        .select("content", "center", F.size("shingles").alias("n_shingles"), F.size("center_shingles").alias("n_center"), delta.alias("delta"))
+        .withColumn("distance", 2 * F.size("delta") / (F.col("n_shingles") + F.col("n_center") + F.size("delta")))
+    )
+    return members.join(stored(measured, "deltas"), ["content", "center"])
+
+
+def pairs_around_centers(around: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that could be similar enough, judged by their differences from a center.
+
+    Two sets differ by what is in one ``delta`` but not in the other. So a pair may differ little
+    only if its deltas have much in common: at least ``needed`` shingles. Ordered from rare to
+    common, the deltas then share one of their first ``size - needed + 1`` shingles. Sets similar to
+    the center are paired with it alone. Of any other pair, one is not similar to the center, which
+    bounds ``needed`` from below for each side alone. Copies with edits of their own therefore don't
+    meet, however many copies the center has.
+    """
+    # Similar sets a and b differ by at most this share of |a| + |b|.
+    share = (100 - percent) / (100 + percent)
+    at_least = lambda number: F.greatest(F.lit(1), F.ceil(number - 1e-9))
+    each = around.select("content", "center", "component", "n_shingles", "n_center", "delta", F.size("delta").alias("size"))
+    each = each.dropDuplicates(["content", "center"])
+    parts = stored(each.withColumn("shingle", F.explode("delta")).drop("delta"), "parts")
+    holders = parts.groupBy("center", "shingle").agg(F.count("*").alias("holders"))
+    order = Window.partitionBy("center", "content").orderBy("holders", "shingle")
+    excess = F.col("size") - share * (F.col("n_shingles") + F.col("n_center"))
+    with_far = (F.col("size") + share * (F.col("n_center") - F.col("n_shingles"))) / 2
+    placed = stored(
+        parts.join(holders, ["center", "shingle"])
+        .withColumn("place", F.row_number().over(order))
+        .where("holders > 1")
+        .withColumn("far", excess > 1e-9)
+        .withColumn("first", F.col("place") <= F.col("size") - at_least(with_far) + 1)
+        .where(F.col("first") | (F.col("far") & (F.col("place") <= F.col("size") - at_least(excess / (1 + share)) + 1))),
+        "leading",
+    )
+    to_center = each.where((excess <= 1e-9) & (F.col("content") != F.col("center")))
+    far = placed.where("far").select("center", "shingle", *(F.col(c).alias(f"far_{c}") for c in ("content", "component", "n_shingles", "size", "place")))
+    needed = at_least((F.col("size") + F.col("far_size") - share * (F.col("n_shingles") + F.col("far_n_shingles"))) / 2)
+    pairs = (
+        far.join(placed.where("first"), ["center", "shingle"])
+        .where("component != far_component")
+        .where((F.col("place") <= F.col("size") - needed + 1) & (F.col("far_place") <= F.col("far_size") - needed + 1))
+        .select(F.col("far_content").alias("a"), F.col("content").alias("b"))
+    )
+    pairs = pairs.unionByName(to_center.select(F.col("content").alias("a"), F.col("center").alias("b")))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """All pairs of list members that are not connected yet and could be similar enough.
 
@@ -151,14 +215,18 @@ def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: i
     follows the list's length times the few members outside that component. Crowded lists look at
     full sets first. Two texts either share a shingle that few others hold, which pairs them up
     directly, or have at most their widely held shingles in common. If even all of those wouldn't
-    reach the threshold, the pair is left out, as happens to copies edited too much.
+    reach the threshold, the pair is left out. Members near their list's center are compared through
+    their differences from it, and only those far from it one by one.
     """
     parts = members.groupBy("value", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("value").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("all"))
     largest = stored(largest.where("all > top.n").select("value", F.col("top.component").alias("home"), (F.col("all") > CROWD).alias("crowded")), "homes")
     lists = F.collect_list("value").over(Window.partitionBy("content"))
     placed = stored(members.join(largest, "value").withColumn("lists", lists), "placed")
-    few, wide = crowd_shingles(placed.where("crowded").select("content", "component"), classes, docs, words, percent)
+    crowd = placed.where("crowded").select("content", "component").distinct()
+    crowd = stored(crowd.join(classes.select("content", "doc_id", "n_shingles"), "content"), "crowd")
+    sets = shingle_sets(crowd, docs, words)
+    few, wide = crowd_shingles(crowd, sets, percent)
     partner = few.select("shingle", F.col("content").alias("b"), F.col("component").alias("part"))
     direct = few.withColumnRenamed("content", "a").join(partner, "shingle").where("a < b AND part != component").select("a", "b")
     able = stored(
@@ -167,9 +235,14 @@ def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: i
         .withColumn("most", F.when(F.col("crowded"), F.col("n_wide")).otherwise(F.col("n_shingles")))
         .fillna(0, ["most"])
         .where(100 * F.col("most") >= percent * F.col("n_shingles"))
-        .select("value", "content", "component", "home", "n_shingles", "most", "lists"),
+        .select("value", "content", "component", "home", "n_shingles", "most", "lists", "crowded", "typical"),
         "able",
     )
+    measured = stored(spokes(able.where("crowded"), sets), "measured")
+    # A set similar to one within reach is at most this much farther away.
+    around = pairs_around_centers(measured.where(F.col("distance") <= REACH + 1 - percent / 100 + 1e-9), percent)
+    near = measured.where(F.col("distance") <= REACH).select("value", "content")
+    able = stored(able.join(near, ["value", "content"], "left_anti"), "distant")
     others = able.where("component != home").select(
         "value", *(F.col(c).alias(f"other_{c}") for c in ("content", "component", "n_shingles", "most", "lists"))
     )
@@ -184,7 +257,7 @@ def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: i
         .where((F.size(shared) >= needed) & (F.col("value") == F.array_min(shared)))
         .select(F.least("other_content", "content").alias("a"), F.greatest("other_content", "content").alias("b"))
     )
-    return listed.unionByName(direct)
+    return listed.unionByName(direct).unionByName(around)
 
 
 def shingle_sets(rows: DataFrame, docs: DataFrame, words: int) -> DataFrame:
