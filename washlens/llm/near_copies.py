@@ -145,11 +145,12 @@ def crowd_shingles(crowd: DataFrame, sets: DataFrame, percent: int) -> tuple[Dat
     )
 
 
-def spokes(crowded: DataFrame, sets: DataFrame) -> DataFrame:
-    """How the members of crowded lists differ from their list's most typical member, the center.
+def spokes(crowded: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of crowded lists beside their list's most typical member, the center, as two tables.
 
-    ``value, content, center, component, n_shingles, n_center, delta, distance``; ``delta`` holds
-    the shingles that one of the two has and the other lacks.
+    ``value, content, component, center`` has a row for each place in a list. ``content, center,
+    component, n_shingles, n_center, delta, distance`` says once for both how they differ; ``delta``
+    holds the shingles that one has and the other lacks.
     """
     typical = F.max_by("content", F.struct("typical", F.xxhash64("content")))
     centers = stored(crowded.groupBy("value").agg(typical.alias("center")), "centers")
@@ -157,13 +158,13 @@ def spokes(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     center_sets = sets.join(centers.select(F.col("center").alias("content")).distinct(), "content")
     delta = F.array_union(F.array_except("shingles", "center_shingles"), F.array_except("center_shingles", "shingles"))
     measured = (
-        members.select("content", "center").distinct()
+        members.select("content", "component", "center").distinct()
         .join(sets, "content")
         .join(center_sets.select(F.col("content").alias("center"), F.col("shingles").alias("center_shingles")), "center")
-        .select("content", "center", F.size("shingles").alias("n_shingles"), F.size("center_shingles").alias("n_center"), delta.alias("delta"))
+        .select("content", "center", "component", F.size("shingles").alias("n_shingles"), F.size("center_shingles").alias("n_center"), delta.alias("delta"))
         .withColumn("distance", 2 * F.size("delta") / (F.col("n_shingles") + F.col("n_center") + F.size("delta")))
     )
-    return members.join(stored(measured, "deltas"), ["content", "center"])
+    return members, stored(measured, "deltas")
 
 
 def pairs_around_centers(around: DataFrame, percent: int) -> DataFrame:
@@ -179,8 +180,7 @@ def pairs_around_centers(around: DataFrame, percent: int) -> DataFrame:
     # Similar sets a and b differ by at most this share of |a| + |b|.
     share = (100 - percent) / (100 + percent)
     at_least = lambda number: F.greatest(F.lit(1), F.ceil(number - 1e-9))
-    each = around.select("content", "center", "component", "n_shingles", "n_center", "delta", F.size("delta").alias("size"))
-    each = each.dropDuplicates(["content", "center"])
+    each = around.withColumn("size", F.size("delta")).drop("distance")
     parts = stored(each.withColumn("shingle", F.explode("delta")).drop("delta"), "parts")
     holders = parts.groupBy("center", "shingle").agg(F.count("*").alias("holders"))
     order = Window.partitionBy("center", "content").orderBy("holders", "shingle")
@@ -238,10 +238,10 @@ def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: i
         .select("value", "content", "component", "home", "n_shingles", "most", "lists", "crowded", "typical"),
         "able",
     )
-    measured = stored(spokes(able.where("crowded"), sets), "measured")
+    places, deltas = spokes(able.where("crowded"), sets)
     # A set similar to one within reach is at most this much farther away.
-    around = pairs_around_centers(measured.where(F.col("distance") <= REACH + 1 - percent / 100 + 1e-9), percent)
-    near = measured.where(F.col("distance") <= REACH).select("value", "content")
+    around = pairs_around_centers(deltas.where(F.col("distance") <= REACH + 1 - percent / 100 + 1e-9), percent)
+    near = places.join(deltas.where(F.col("distance") <= REACH).select("content", "center"), ["content", "center"]).select("value", "content")
     able = stored(able.join(near, ["value", "content"], "left_anti"), "distant")
     others = able.where("component != home").select(
         "value", *(F.col(c).alias(f"other_{c}") for c in ("content", "component", "n_shingles", "most", "lists"))
