@@ -102,7 +102,7 @@ def rare_values(classes: DataFrame, similarity: float) -> DataFrame:
         .withColumn("place", F.col("alone") + F.row_number().over(mine.orderBy("holders", "value")))
         .withColumn("typical", -F.col("alone"))
         .where(F.col("place") <= listed)
-        .select("value", "content", "typical")
+        .select("value", "content", "typical", "n_shingles")
     )
 
 
@@ -112,12 +112,19 @@ def estimated(a: str, b: str) -> F.Column:
     return F.size(F.array_intersect(F.array_intersect(union, a), b)) / F.size(union)
 
 
-def star_pairs(members: DataFrame) -> DataFrame:
-    """Each list's members paired with its ``CENTERS`` most typical ones."""
-    chosen = [F.max_by("content", F.struct("typical", F.xxhash64("content", F.lit(k)))) for k in range(CENTERS)]
+def close_sizes(a: str, b: str, percent: int) -> F.Column:
+    """Whether sets of these sizes can be similar enough at all."""
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def star_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Each list's members paired with its ``CENTERS`` most typical ones, if their sizes allow it."""
+    member = F.struct("content", "n_shingles")
+    chosen = [F.max_by(member, F.struct("typical", F.xxhash64("content", F.lit(k)))) for k in range(CENTERS)]
     centers = stored(members.groupBy("value").agg(F.array_distinct(F.array(*chosen)).alias("centers")), "centers")
-    pairs = members.join(centers, "value").select("content", F.explode("centers").alias("center"))
-    return pairs.where("content != center").select(F.least("content", "center").alias("a"), F.greatest("content", "center").alias("b"))
+    pairs = members.join(centers, "value").select("content", "n_shingles", F.explode("centers").alias("center"))
+    pairs = pairs.where(F.col("content") != F.col("center.content")).where(close_sizes("n_shingles", "center.n_shingles", percent))
+    return pairs.select(F.least("content", "center.content").alias("a"), F.greatest("content", "center.content").alias("b"))
 
 
 def crowd_shingles(crowd: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -140,7 +147,7 @@ def crowd_shingles(crowd: DataFrame, sets: DataFrame, percent: int) -> tuple[Dat
     wide = sizes.join(n_few, "content", "left").fillna(0, ["n_few"])
     leads = 100 * (F.col("n_alone") + F.col("place") - 1) <= (100 - percent) * F.col("n_shingles")
     return (
-        few.join(sizes, "content").where(leads).select("content", "component", "shingle"),
+        few.join(sizes, "content").where(leads).select("content", "component", "n_shingles", "shingle"),
         wide.select("content", (F.col("n_shingles") - F.col("n_alone") - F.col("n_few")).alias("n_wide")),
     )
 
@@ -227,11 +234,11 @@ def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: i
     crowd = stored(crowd.join(classes.select("content", "doc_id", "n_shingles"), "content"), "crowd")
     sets = shingle_sets(crowd, docs, words)
     few, wide = crowd_shingles(crowd, sets, percent)
-    partner = few.select("shingle", F.col("content").alias("b"), F.col("component").alias("part"))
-    direct = few.withColumnRenamed("content", "a").join(partner, "shingle").where("a < b AND part != component").select("a", "b")
+    partner = few.select("shingle", F.col("content").alias("b"), F.col("component").alias("part"), F.col("n_shingles").alias("n_partner"))
+    direct = few.withColumnRenamed("content", "a").join(partner, "shingle").where("a < b AND part != component")
+    direct = direct.where(close_sizes("n_shingles", "n_partner", percent)).select("a", "b")
     able = stored(
-        placed.join(classes.select("content", "n_shingles"), "content")
-        .join(wide, "content", "left")
+        placed.join(wide, "content", "left")
         .withColumn("most", F.when(F.col("crowded"), F.col("n_wide")).otherwise(F.col("n_shingles")))
         .fillna(0, ["most"])
         .where(100 * F.col("most") >= percent * F.col("n_shingles"))
@@ -284,7 +291,7 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words:
         pairs.distinct()
         .join(side(classes, "a", "sketch", "n_shingles", "doc_id"), "a")
         .join(side(classes, "b", "sketch", "n_shingles", "doc_id"), "b")
-        .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+        .where(close_sizes("n_shingles_a", "n_shingles_b", percent))
         .where(estimated("sketch_a", "sketch_b") >= percent / 100 - SLACK)
         .select("a", "b", "doc_id_a", "doc_id_b"),
         "likely",
@@ -317,7 +324,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     )
     lists = stored(rare_values(classes, percent / 100), "lists")
     near = lambda pairs: stored(similar_pairs(pairs, classes, docs, words, percent), "links")
-    links = near(star_pairs(lists))
+    links = near(star_pairs(lists, percent))
     parts = connected_components(links).withColumnRenamed("node", "content")
     members = lists.join(parts, "content", "left").withColumn("component", F.coalesce("component", "content"))
     rest = near(open_pairs(stored(members, "members"), classes, docs, words, percent))
