@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from washlens.llm.components import connected_components
-from washlens.llm.storage import small_or_shuffled, stored
+from washlens.llm.storage import SMALL_ROWS, small_or_shuffled, stored
 
 #: Hash values that a sketch retains.
 SKETCH = 32
@@ -162,7 +162,10 @@ def spokes(crowded: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     typical = F.max_by("content", F.struct("typical", F.xxhash64("content")))
     centers = stored(crowded.groupBy("value").agg(typical.alias("center")), "centers")
     members = stored(crowded.select("value", "content", "component").join(centers, "value"), "spokes")
-    center_sets = sets.join(centers.select(F.col("center").alias("content")).distinct(), "content")
+    center_sets = stored(sets.join(centers.select(F.col("center").alias("content")).distinct(), "content"), "center-sets")
+    # Sent to every executor if small, so that the members of a frequent center stay spread out.
+    if (center_sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= SMALL_ROWS:
+        center_sets = F.broadcast(center_sets)
     delta = F.array_union(F.array_except("shingles", "center_shingles"), F.array_except("center_shingles", "shingles"))
     measured = (
         members.select("content", "component", "center").distinct()
