@@ -1,9 +1,9 @@
 """License notices in text, recognised by how well a known notice helps to compress them.
 
-A line that speaks of rights is a candidate; neighbouring candidates form one block. Each block is
-compressed with every known notice as a raw zstandard dictionary, and the notices are ranked by the
-bytes they save. The best ones are then compared word by word: a notice is confirmed if all but a
-few of its words occur in order, and every word that tells licenses and versions apart is there.
+The text around words that speak of rights forms blocks. Each block is compressed with every known
+notice as a raw zstandard dictionary, and the notices are ranked by the bytes they save. The best
+ones are then compared word by word: a notice is confirmed if all but a few of its words occur in
+order, and every word that tells licenses and versions apart is there.
 """
 
 from __future__ import annotations
@@ -37,15 +37,16 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("all-rights-reserved", "All rights reserved."),
 ]
-CUE = re.compile(r"licen[sc]|copyright|all rights reserved|permission |redistribution|free software|mozilla public", re.I)
+CUE = re.compile(r"licen[sc]|copyright|all[\W_]+rights[\W_]+reserved|permission[\W_]|redistribution|free[\W_]+software|mozilla[\W_]+public", re.I)
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 #: Notices compared by wording per block, the least part of a notice's own size that it saves there,
 #: and the part of its words that may be missing or replaced.
 RANKED, SAVING, CHANGED = 4, 0.3, 0.15
 #: Words that tell licenses apart, beside all that hold a digit; none may be missing.
 TELLING = {"apache", "mit", "gnu", "mozilla", "nc", "sa", "nd", "by", "lesser", "affero", "later", "reserved"}
-#: Long lines are compressed in pieces that overlap by more than the longest notice.
-PIECE, OVERLAP = 4_000, 400
+#: Characters on either side of a cue that belong to its block: more than the longest notice has,
+#: also when it is wrapped and indented. Long blocks are searched in pieces that overlap by as much.
+REACH, PIECE = 400, 4_000
 
 
 @cache
@@ -56,21 +57,16 @@ def compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompress
 
 
 def blocks(text: str) -> Iterator[tuple[int, int]]:
-    """Spans of neighbouring lines that speak of rights, cut into overlapping pieces if they are long."""
+    """Spans around words that speak of rights, cut into overlapping pieces if they are long."""
     spans: list[list[int]] = []
-    at = 0
     for cue in CUE.finditer(text):
-        if cue.start() < at:
-            continue
-        start = text.rfind("\n", 0, cue.start()) + 1
-        at = text.find("\n", cue.end())
-        at = len(text) if at < 0 else at
-        if spans and start <= spans[-1][1] + 1:
-            spans[-1][1] = at
+        start, end = max(0, cue.start() - REACH), min(len(text), cue.end() + REACH)
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = end
         else:
-            spans.append([start, at])
+            spans.append([start, end])
     for start, end in spans:
-        for piece in range(start, max(start + 1, end - OVERLAP), PIECE - OVERLAP):
+        for piece in range(start, max(start + 1, end - REACH), PIECE - REACH):
             yield piece, min(end, piece + PIECE)
 
 
