@@ -1,16 +1,17 @@
 """License notices in text, recognised by how well a known notice helps to compress them.
 
-The text around words that speak of rights forms blocks. Each block is compressed with every known
-notice as a raw zstandard dictionary, and the notices are ranked by the bytes they save. The best
-ones are then compared word by word: a notice is confirmed if all but a few of its words occur in
-order, and every word that tells licenses and versions apart is there.
+The text around words that speak of rights forms blocks. A known notice may stand wherever all but a
+few of its words occur in order, with every word that tells licenses and versions apart. Each such
+place is compressed with the notice as a raw zstandard dictionary; where several notices fit, the one
+that saves the most bytes counts. What is found is cut out and the rest is searched again, until no
+notice is left.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import cache
 
 import pandas as pd
@@ -39,14 +40,14 @@ NOTICES = [
 ]
 CUE = re.compile(r"licen[sc]|copyright|all[\W_]+rights[\W_]+reserved|permission[\W_]|redistribution|free[\W_]+software|mozilla[\W_]+public", re.I)
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
-#: Notices compared by wording per block, the least part of a notice's own size that it saves there,
-#: and the part of its words that may be missing or replaced.
-RANKED, SAVING, CHANGED = 4, 0.3, 0.15
+#: The part of a notice's words that may be missing or added.
+CHANGED = 0.15
 #: Words that tell licenses apart, beside all that hold a digit; none may be missing.
 TELLING = {"apache", "mit", "gnu", "mozilla", "nc", "sa", "nd", "by", "lesser", "affero", "later", "reserved"}
 #: Characters on either side of a cue that belong to its block: more than the longest notice has,
 #: also when it is wrapped and indented. Long blocks are searched in pieces that overlap by as much.
 REACH, PIECE = 400, 4_000
+Hit = tuple[str, int, int, int, str, str]
 
 
 @cache
@@ -70,57 +71,116 @@ def blocks(text: str) -> Iterator[tuple[int, int]]:
             yield piece, min(end, piece + PIECE)
 
 
-def wording(block: str, notice: str) -> tuple[int, int, list[str], list[str]] | None:
-    """Where a notice stands in a block, and which words are missing and added; None if it isn't there."""
-    found = [(m[0], *m.span()) for m in WORD.finditer(block.lower())]
-    want = WORD.findall(notice.lower())
-    matches = SequenceMatcher(None, [w for w, _, _ in found], want, autojunk=False).get_matching_blocks()[:-1]
-    if not matches:
-        return None
-    # The notice stands around its longest match; stray words far from there aren't part of it.
-    longest = max(matches, key=lambda m: m.size)
-    near = [m for m in matches if abs((m.a - m.b) - (longest.a - longest.b)) <= max(1, CHANGED * len(want))]
-    first, last = near[0].a, near[-1].a + near[-1].size
-    there = {k for m in near for k in range(m.b, m.b + m.size)}
-    held = {k for m in near for k in range(m.a, m.a + m.size)}
-    missing = [w for k, w in enumerate(want) if k not in there]
-    added = [found[k][0] for k in range(first, last) if k not in held]
-    telling = any(w in TELLING or any(c.isdigit() for c in w) for w in missing + added)
-    if telling or len(missing) + len(added) > CHANGED * len(want):
-        return None
-    return found[first][1], found[last - 1][2], missing, added
-
-
-def notices(text: str | None) -> list[tuple[str, int, int, int, str, str]]:
-    """(license, start, end, saved bytes, missing words, added words), leftmost first, without overlaps."""
-    found = []
+@cache
+def tells(word: str) -> bool:
+    return word in TELLING or any(c.isdigit() for c in word)
+
+
+@cache
+def wanted(k: int) -> tuple[list[str], set[str], int]:
+    """A notice's words, those of them that may not be missing, and how many may differ."""
+    want = WORD.findall(NOTICES[k][1].lower())
+    return want, {w for w in want if tells(w)}, int(CHANGED * len(want))
+
+
+def places(words: list[str], k: int) -> list[tuple[int, int, tuple[str, ...], tuple[str, ...]]]:
+    """Every place of a notice among ``words``: first word, end, missing words and added words.
+
+    All alignments that differ in few enough words are followed at once, one word of the text after
+    the other. Of places that overlap, the one with the fewest differences counts.
+    """
+    want, _, most = wanted(k)
+    found: list[tuple[int, int, tuple[str, ...], tuple[str, ...]]] = []
+    # The best alignment that has dealt with the notice's first n words: (first word, missing, added).
+    best: dict[int, tuple[int, tuple[str, ...], tuple[str, ...]]] = {}
+    for at, word in enumerate(words):
+        steps = []
+        for n, (first, missing, added) in [(0, (at, (), ())), *best.items()]:
+            spare = most - len(missing) - len(added)
+            if n and spare and not tells(word):
+                steps.append((n, first, missing, (*added, word)))
+            for m in range(n, min(n + spare + 1, len(want))):
+                if want[m] == word:
+                    lacking, rest = (*missing, *want[n:m]), want[m + 1 :]
+                    steps.append((m + 1, first, lacking, added))
+                    if len(lacking) + len(added) + len(rest) <= most and not any(map(tells, rest)):
+                        hit = first, at + 1, (*lacking, *rest), added
+                        if not found or found[-1][1] <= first:
+                            found.append(hit)
+                        elif len(hit[2]) + len(hit[3]) < len(found[-1][2]) + len(found[-1][3]):
+                            found[-1] = hit
+                if tells(want[m]):
+                    break
+        best = {}
+        for n, first, missing, added in steps:
+            if n not in best or len(missing) + len(added) < len(best[n][1]) + len(best[n][2]):
+                best[n] = first, missing, added
+    return found
+
+
+def saved(text: str, k: int) -> int:
+    """Bytes that a notice saves when ``text`` is compressed."""
     plain, helped = compressors()
+    raw = text.encode("utf-8", "replace")
+    return len(plain.compress(raw)) - len(helped[k].compress(raw))
+
+
+def apart(hits: list[Hit]) -> list[Hit]:
+    """The hits that save the most bytes, without overlaps, leftmost first."""
+    kept: list[Hit] = []
+    for hit in sorted(hits, key=lambda h: (-h[3], len(h[4]) + len(h[5]), h[1])):
+        at = bisect(kept, hit[1], key=lambda h: h[1])
+        if (not at or kept[at - 1][2] <= hit[1]) and (at == len(kept) or hit[2] <= kept[at][1]):
+            kept.insert(at, hit)
+    return kept
+
+
+def notices(text: str | None) -> list[Hit]:
+    """(license, start, end, saved bytes, missing words, added words), leftmost first, without overlaps."""
+    found: list[Hit] = []
     for start, end in blocks(text or ""):
-        block = text[start:end]
-        raw = block.encode("utf-8", "replace")
-        size = len(plain.compress(raw))
-        saved = sorted(((size - len(c.compress(raw)), -k) for k, c in enumerate(helped)), reverse=True)
-        # Notices that share much of their wording save alike, so all that come close to a place count.
-        least = saved[min(RANKED, len(saved)) - 1][0]
-        for gain, k in saved:
-            license_id, notice = NOTICES[-k]
-            if gain >= least and gain >= SAVING * min(len(notice), size):
-                if place := wording(block, notice):
-                    a, b, missing, added = place
-                    found.append((license_id, start + a, start + b, gain, " ".join(missing), " ".join(added)))
-    kept: list[tuple[str, int, int, int, str, str]] = []
-    for hit in sorted(found, key=lambda h: (len(h[4]) + len(h[5]), h[1] - h[2], h[1])):
-        if all(hit[2] <= k[1] or hit[1] >= k[2] for k in kept):
-            kept.append(hit)
-    return sorted(kept, key=lambda h: h[1])
+        rest = [(start, end)]
+        while rest:
+            hits: list[Hit] = []
+            for a, b in rest:
+                words = [(m[0], a + m.start(), a + m.end()) for m in WORD.finditer(lowered(text[a:b]))]
+                plain = [w for w, _, _ in words]
+                there = set(plain)
+                for k, (license_id, _) in enumerate(NOTICES):
+                    want, telling, most = wanted(k)
+                    if telling <= there and sum(w not in there for w in want) <= most:
+                        for first, last, missing, added in places(plain, k):
+                            at, to = words[first][1], words[last - 1][2]
+                            hits.append((license_id, at, to, saved(text[at:to], k), " ".join(missing), " ".join(added)))
+            hits = apart(hits)
+            found += hits
+            rest = list(without(rest, [(a, b) for _, a, b, *_ in hits])) if hits else []
+    return apart(found)
+
+
+def lowered(text: str) -> str:
+    """Lower case that keeps every character's position."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
+def without(spans: list[tuple[int, int]], cuts: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What is left of ``spans`` after ``cuts``, which lie inside them; both in order."""
+    at = 0
+    for start, end in spans:
+        while at < len(cuts) and cuts[at][1] <= end:
+            yield start, cuts[at][0]
+            start = cuts[at][1]
+            at += 1
+        yield start, end
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, notices``.
 
     ``notices`` holds (license, start, end, saved, missing, added): the place in code points, the
-    bytes that the known wording saves, and the words in which the text differs from it. Null and
-    empty texts have none.
+    bytes that the known wording saves there, and the words in which the text differs from it. Null
+    and empty texts have none.
     """
 
     def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
