@@ -11,6 +11,7 @@ the corpus, so that at most ``MISSED`` of the tokens dismissed as ordinary are e
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,16 @@ BANDS = (24, 32, 48, 80)
 MISSED = 0.05
 #: p-values are counted in steps of a tenth of their natural logarithm, down to e^-40.
 STEPS = 400
-LOWER_HEX, UPPER_HEX = "0123456789abcdef", "0123456789ABCDEF"
-BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+BASE58 = "".join(c for c in UPPER + LOWER + DIGITS if c not in "0OIl")
+BASE62 = UPPER + LOWER + DIGITS
+BASE64 = BASE62 + "+/"
+#: Alphabets of hexadecimal, base32, base36 and larger encodings; the first that has all of a token's
+#: characters is taken. A random token that a smaller alphabet happens to hold is random in that one too.
+ALPHABETS = (
+    DIGITS + LOWER[:6], DIGITS + UPPER[:6], LOWER + "234567", UPPER + "234567",
+    LOWER + DIGITS, UPPER + DIGITS, BASE58, BASE62,
+)
 
 
 def found(text: Column, pattern: str, kind: str, value: int = 0, shortest: int = 0) -> Column:
@@ -60,36 +68,38 @@ def tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed a single time however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def randomness(token: Column) -> Column:
     """p-value of ``token`` under the assumption that it is random in its inferred encoding."""
-    alphabet = (
-        F.when(token.rlike("^[0-9a-f]+$"), LOWER_HEX)
-        .when(token.rlike("^[0-9A-F]+$"), UPPER_HEX)
-        .when(token.rlike("^[A-Z2-7]+$"), BASE32)
-        .otherwise(BASE64)
-    )
-    size, n = F.length(alphabet).cast("double"), F.length(token).cast("double")
+    inferred = F.coalesce(*(F.when(token.rlike(f"^[{a}]+$"), F.lit(a)) for a in ALPHABETS), F.lit(BASE64))
+    n = F.length(token).cast("double")
     plain = F.translate(token, "-_", "+/")
-    codes = F.transform(F.sequence(F.lit(1), F.length(token)), lambda i: F.instr(alphabet, plain.substr(i, F.lit(1))) - 1.0)
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
 
-    def tested(x: Column) -> Column:
+    def tested(x: Column, size: Column, mean: Column) -> Column:
         counts = F.transform(F.array_distinct(x), lambda v: F.pow(F.size(F.filter(x, lambda w: w == v)), F.lit(2.0)))
         uniform = (size / n * total(counts) - n - (size - 1)) / F.sqrt(2 * (size - 1) * (1 - 1 / n))
         following = F.slice(x, 2, F.size(x) - 1)
         before = F.slice(x, 1, F.size(x) - 1)
         high = total(F.transform(x, lambda v: (v >= size / 2).cast("double")))
         turns = total(F.zip_with(before, following, lambda v, w: ((v >= size / 2) != (w >= size / 2)).cast("double")))
-        mixed = 2 * high * (n - high)
-        spread = F.sqrt(F.greatest(mixed * (mixed - n) / (n * n * (n - 1)), F.lit(1e-9)))
-        runs = F.abs(turns - mixed / n) / spread
-        mean = total(x) / n
+        mixed = once(high, lambda h: 2 * h * (n - h))
+        runs = once(mixed, lambda m: F.abs(turns - m / n) / F.sqrt(F.greatest(m * (m - n) / (n * n * (n - 1)), F.lit(1e-9))))
         varied = F.greatest(total(F.transform(x, lambda v: (v - mean) * (v - mean))), F.lit(1e-9))
         serial = F.abs(total(F.zip_with(before, following, lambda v, w: (v - mean) * (w - mean))) / varied + 1 / n) * F.sqrt(n)
-        h = -(F.log(tail(uniform)) + F.log(2 * tail(runs)) + F.log(2 * tail(serial)))
-        return F.exp(-h) * (1 + h + h * h / 2)
+        logs = F.log(once(uniform, tail)) + F.log(2 * once(runs, tail)) + F.log(2 * once(serial, tail))
+        return once(-logs, lambda h: F.exp(-h) * (1 + h + h * h / 2))
+
+    def encoded(alphabet: Column) -> Column:
+        codes = F.transform(F.sequence(F.lit(1), F.length(token)), lambda i: F.instr(alphabet, plain.substr(i, F.lit(1))) - 1.0)
+        size = F.length(alphabet).cast("double")
+        return once(codes, lambda x: once(total(x) / n, lambda mean: tested(x, size, mean)))
 
-    return F.element_at(F.transform(F.array(codes), tested), 1)
+    return once(inferred, encoded)
 
 
 def random_tokens(text: Column) -> Column:
