@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 FIT_ROWS = 20_000
 #: Terms have to be this many times as frequent in toxic documents as in others ...
 LIFT = 20.0
-#: ... and make up this part of toxic documents, and be in three at least.
-SUPPORT = 0.02
+#: ... and be in three toxic documents at least. They also have to be in this part of toxic documents,
+#: or in so many that chance explains them with this probability at most.
+SUPPORT, CHANCE = 0.02, 1e-6
 STEM, LONGEST = 4, 24
 #: Words this long may be misspelled by one edit. Shorter ones and stems have too many neighbours.
 FUZZY_LENGTH = 5
@@ -132,21 +134,33 @@ def in_quotes(text: str, start: int, end: int) -> bool:
 
 
 def learned_terms(words: DataFrame, toxic_docs: int, clean_docs: int) -> list[tuple[str, bool]]:
-    """Words and stems that mark toxic text, from ``word, toxic, clean`` document counts."""
+    """Words and stems that mark toxic text, from document counts.
+
+    ``words`` holds ``word, toxic, clean, ways``; the last counts the distinct surroundings in which toxic
+    documents use a word, so that copies of one document are no evidence for its rarer words.
+    """
     starts = words.select(
         F.explode(F.transform(F.sequence(F.lit(0), F.greatest(F.least(F.length("word"), F.lit(LONGEST)) - STEM, F.lit(0))),
-                              lambda n: F.col("word").substr(F.lit(1), n + STEM))).alias("start"), "word", "toxic", "clean")
+                              lambda n: F.col("word").substr(F.lit(1), n + STEM))).alias("start"), "word", "toxic", "clean", "ways")
     whole = F.col("word") == F.col("start")
-    counts = starts.groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum(F.when(whole, F.col("toxic")).otherwise(0)).alias("whole"))
+    counts = starts.groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum("ways").alias("ways"), F.sum(F.when(whole, F.col("toxic")).otherwise(0)).alias("whole"))
     least = max(3, math.ceil(SUPPORT * toxic_docs))
     rate = (F.col("toxic") + 0.5) / (toxic_docs + 1) * (clean_docs + 1) / (F.col("clean") + 0.5)
-    # Each start holds SUPPORT of the toxic documents, of which there are FIT_ROWS at most.
-    marks = {r["start"]: (r["toxic"], r["whole"]) for r in counts.where((F.col("toxic") >= least) & (rate >= LIFT)).collect()}
+    # Chernoff's bound on how likely as many of a start's documents are toxic if it says nothing about them.
+    held, share = F.col("ways") + F.col("clean"), toxic_docs / max(1, toxic_docs + clean_docs)
+    part = lambda n, expected: F.when(n > 0, n * F.log(n / (held * expected))).otherwise(0.0)
+    sure = part(F.col("ways"), share) + part(F.col("clean"), 1 - share) >= -math.log(CHANCE)
+    often = (F.col("toxic") >= least) | ((F.col("ways") >= 3) & sure)
+    # The starts come from FIT_ROWS documents at most, however large the corpus is.
+    marks = {r["start"]: (r["toxic"], r["whole"]) for r in counts.where(often & (rate >= LIFT)).collect()}
+    following = defaultdict(list)
+    for start in marks:
+        following[start[:-1]].append(start)
     terms = set()
     for start in marks:
         if start[:-1] in marks:
             continue
-        while longer := [s for s in marks if len(s) == len(start) + 1 and s.startswith(start) and marks[s][0] >= 0.95 * marks[start][0]]:
+        while longer := [s for s in following.get(start, ()) if marks[s][0] >= 0.95 * marks[start][0]]:
             start = longer[0]
         terms.add((start, marks[start][1] < 0.95 * marks[start][0]))
     return sorted(terms)
@@ -179,10 +193,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(w, t) for text, t in zip(batch["text"], batch["toxic"]) for w in {*WORDS.findall((text or "").lower()), ""}]
-            yield pd.DataFrame({"word": [w for w, _ in found], "toxic": [int(t == 1) for _, t in found], "clean": [int(t != 1) for _, t in found]})
-
-    words = sample.mapInPandas(counted, "word string, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+            rows = []
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                words = WORDS.findall((text or "").lower())
+                first = {w: k for k, w in reversed([*enumerate(words)])}
+                near = lambda k: " ".join(words[max(0, k - 3) : k + 4]) if toxic == 1 else None
+                rows += [(w, int(toxic == 1), int(toxic != 1), near(k)) for w, k in first.items()]
+                rows.append(("", int(toxic == 1), int(toxic != 1), None))
+            yield pd.DataFrame(rows, columns=["word", "toxic", "clean", "near"])
+
+    words = sample.mapInPandas(counted, "word string, toxic long, clean long, near string").groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count_distinct("near").alias("ways"))
     words = words.persist()
     try:
         all_docs = words.where("word = ''").first()
