@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washlens.llm import licenses, mixing, near_copies, near_vectors, personal, piece_codec, prefix_forest, secrets, token_totals, toxicity
+from washlens.llm import licenses, mixing, near_copies, near_vectors, personal, phrases, piece_codec, prefix_forest, secrets, token_totals, toxicity
 from washlens.plans.session import fresh_dir
 
 
@@ -73,3 +73,8 @@ def token_totals_by_source(spark: SparkSession, folder: str) -> DataFrame:
     store = token_totals.TokenTotals(spark, fresh_dir(spark, "token-totals"))
     store.apply("documents", table(spark, folder, "documents"), tokenizer="byte_bpe_50k")
     return store.totals()
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most often, compared with apart."""
+    return phrases.collocations(table(spark, folder, "documents"), least=30, top=2000)
