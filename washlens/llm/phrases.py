@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -35,8 +35,10 @@ TO_BREAK = bytes.maketrans(ENDS, BREAK * len(ENDS))
 #: Base of the polynomials and its inverse, modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-#: Bytes of text that are counted together in a task before Spark takes over.
-BLOCK_BYTES = 6_000_000
+#: Bytes of text that a task splits into words at once.
+BLOCK_BYTES = 2_000_000
+#: Pairs of words that a task adds up at once.
+GATHERED = 4_000_000
 #: Bits of the map of frequent pairs: so many for each pair, within these bounds (128 MB at most).
 BITS_PER_PAIR, LEAST_BITS, MOST_BITS = 16, 1 << 20, 1 << 30
 #: Shared fingerprints that one pass over the texts can tell apart.
@@ -55,7 +57,9 @@ class Block:
         lists = [words_of(t) for t in texts]
         self.words = [w for words in lists for w in words]
         self.row = np.repeat(np.arange(len(lists)), [len(words) for words in lists])
-        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, self.words)), np.uint64).reshape(-1, 2)
+        distinct = {word: k for k, word in enumerate(dict.fromkeys(self.words))}
+        word = np.fromiter(map(distinct.__getitem__, self.words), np.int32, len(self.words))
+        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, distinct)), np.uint64).reshape(-1, 2)[word]
         self.lang = np.fromiter((xxhash.xxh3_64_intdigest(x.encode()) for x in langs), np.uint64)[self.row]
         powers = np.full(len(self.words), BASE, np.uint64)
         powers[0] = 1
@@ -65,7 +69,7 @@ class Block:
         inverse = np.full(len(self.words), INVERSE, np.uint64)
         inverse[0] = 1
         self.scale = np.multiply.accumulate(inverse)
-        self.breaks = np.concatenate([[0], np.cumsum(np.fromiter(map(BREAK.__eq__, self.words), np.int64))])
+        self.breaks = np.concatenate([[0], np.cumsum(word == distinct[BREAK])])
         self.bits = np.uint64((1 << bits) - 1)
 
     def starts(self, size: int) -> np.ndarray:
@@ -118,9 +122,14 @@ def frequent_pairs(texts: DataFrame, least: int, bits: int) -> DataFrame:
     """``print``: fingerprints of the word pairs that occur ``least`` times or more."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, block in blocks(batches, bits):
-            prints, n = np.unique(block.prints(block.starts(2), 2)[0], return_counts=True)
-            yield pd.DataFrame({"print": prints, "n": n})
+        every = (block.prints(block.starts(2), 2)[0] for _, block in blocks(batches, bits))
+        gathered: list[np.ndarray] = []
+        for some in chain(every, [None]):
+            if some is None or sum(map(len, gathered)) > GATHERED:
+                prints, n = np.unique(np.concatenate([*gathered, np.zeros(0, np.int64)]), return_counts=True)
+                yield pd.DataFrame({"print": prints, "n": n})
+                gathered = []
+            gathered.append(some)
 
     counts = texts.select("text", "lang").mapInPandas(counted, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
     return counts.where(F.col("n") >= least).select("print")
