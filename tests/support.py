@@ -143,7 +143,7 @@ def _norm(v):
     if isinstance(v, bool):
         return (1, v)
     if isinstance(v, (int, decimal.Decimal)):
-        return (1, str(decimal.Decimal(v).quantize(decimal.Decimal(1))) if v == int(v) else str(v))
+        return (1, str(int(v)) if v == int(v) else str(v))
     if isinstance(v, (list, tuple)):
         return (1, tuple(_norm(x) for x in v))
     if isinstance(v, datetime.datetime):

@@ -3,12 +3,15 @@ and reruns that replace the current report without deleting the earlier one."""
 
 import os
 
-from support import normalized, odd_ledger, spark_ledger
+from pyspark.sql import functions as F
+from support import assert_same, duck, normalized, odd_ledger, spark_ledger
 from washlens.operators import pairs as P
 from washlens.operators import reports as R
 from washlens.operators import values as V
+from washlens.operators.profits import PROFIT_PER_SELLER_SQL
+from washlens.operators.wash_volume import WASH_VOLUME_SQL
 from washlens.plans import jobs as J
-from washlens.sources.ledger import read_latest_report, write_report_headerless
+from washlens.sources.ledger import read_latest_report, read_latest_table, write_report_headerless
 
 ROWS = odd_ledger(seed=9)
 
@@ -53,6 +56,23 @@ def test_repeat_sale_job(spark, workdir):
     _same_report(spark, f"{out}/total_wash_counts_per_user", V.repeat_assets_per_seller(ledger), header=True)
 
 
+def test_wash_volume_job(spark, workdir):
+    path, con = _ledger_path(spark, workdir), duck({"transfers": ROWS})
+    for _ in range(2):
+        assert_same(J.wash_volume_job(spark, path, f"{workdir}/out"), con, WASH_VOLUME_SQL)
+    washed = read_latest_table(spark, f"{workdir}/out/wash_transfers")
+    totals = read_latest_table(spark, f"{workdir}/out/wash_volume").agg(F.sum("wash_transfer_count"), F.sum("wash_value")).first()
+    assert tuple(totals) == tuple(washed.agg(F.count("*"), F.sum("transaction_value")).first())
+
+
+def test_resale_profit_job(spark, workdir):
+    path, con = _ledger_path(spark, workdir), duck({"transfers": ROWS})
+    for _ in range(2):
+        assert_same(J.resale_profit_job(spark, path, f"{workdir}/out"), con, PROFIT_PER_SELLER_SQL)
+    sales = read_latest_table(spark, f"{workdir}/out/matched_sales").where("profit IS NOT NULL")
+    assert sales.count() == read_latest_table(spark, f"{workdir}/out/profit_per_seller").agg(F.sum("sale_count")).first()[0]
+
+
 def test_rerun_that_finds_nothing_leaves_an_empty_report(spark, workdir):
     path, schema = f"{workdir}/report", "k string, v int"
     write_report_headerless(spark.createDataFrame([("a", 1)], schema), path)

@@ -114,13 +114,35 @@ def test_hot_token_is_cut_into_slices(ledger):
     assert hot > 1
 
 
-def test_slice_budget_is_shared_between_hot_tokens(ledger, con):
-    tl = T.build_timeline(ledger, rows_per_bucket=2, max_hot_assets=4, max_total_buckets=6)
-    slices = tl.buckets.select("_k_nft", "_k_tok", "_k_b").distinct().count()
-    assert slices <= 6 + 4  # the budget, plus a slice of NULL times per token
+def test_every_large_token_is_cut(spark):
+    # 300 tokens with 40 transfers each, half of them in the same second, a few without a time.
+    at = datetime.datetime(2022, 1, 1, tzinfo=datetime.timezone.utc)
+    rows = [
+        (f"{i:08x}", "0x0", 7, addr(i % 300), "1", addr(i % 7), addr(i % 5), decimal.Decimal(i), None if i % 20 == 0 else T0 + max(0, i - 6000), at)
+        for i in range(12_000)
+    ]
+    tl = T.build_timeline(spark_ledger(spark, rows), rows_per_bucket=10)
+    sizes = tl.rows.groupBy("nft_address", "_b").count().select("nft_address", "count").collect()
+    assert len({r[0] for r in sizes}) == 300 and max(r[1] for r in sizes) <= 12
+    assert_same(P.pair_summary_from_timeline(tl), duck({"transfers": rows}), P.PAIR_SUMMARY_SQL)
+
+
+def test_slices_grow_instead_of_their_number(ledger, con):
+    tl = T.build_timeline(ledger, rows_per_bucket=2, max_slices=6)
+    assert tl.buckets.count() <= 2 * 6
     assert_same(P.pair_summary_from_timeline(tl), con, P.PAIR_SUMMARY_SQL)
 
 
+def test_a_hot_token_takes_one_scan(spark, workdir):
+    spark_ledger(spark, odd_ledger(seed=4)).write.parquet(f"{workdir}/ledger")
+    ledger = spark.read.parquet(f"{workdir}/ledger")
+    for df, scans in ((T.sequence_transfers(ledger, 5), 1), (T.chain_breaks(ledger, 5), 1), (P.pair_summary(ledger, 5), 0)):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        # The pair table is read from stored pieces by then.
+        assert plan.count(f"{workdir}/ledger") == scans, plan
+
+
 def _bursty_rows() -> list[tuple]:
     """One token with a year of sparse trading and then 400 transfers within one minute."""
     arrived = datetime.datetime(2022, 1, 1, tzinfo=datetime.timezone.utc)

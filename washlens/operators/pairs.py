@@ -26,10 +26,11 @@ from washlens.operators.timeline import (
     DEFAULT_ROWS_PER_BUCKET,
     NORMALIZED_COLUMNS,
     SLICE,
-    repeat_timeline,
     Timeline,
     build_timeline,
+    sequence_repeat_sales,
 )
+from washlens.plans.session import stored
 from washlens.sources.ledger import PRICE_TYPE
 
 DEFAULT_MAX_GAP = 3
@@ -71,24 +72,39 @@ def _finish(df: DataFrame) -> DataFrame:
     )
 
 
+def _placed_pieces(tl: Timeline) -> tuple[DataFrame, DataFrame]:
+    """The per-slice rows of ``_slice_pairs``: those of whole tokens, and those of hot tokens with their place.
+
+    The ledger is read once for both. Rows of hot tokens get ``_off``, the transfers in earlier
+    slices (the sum of those slices' rows), and ``_across``, the gap to the seller's last send in an
+    earlier slice.
+    """
+    pieces = stored(_slice_pairs(tl), "slice-pairs")
+    hot = pieces.where("_hot")
+    counts = hot.groupBy(*ASSET, "_b").agg(F.sum("_cnt").alias("_n"))
+    earlier = Window.partitionBy(*ASSET).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*[F.col(c).alias(f"_o_{c}") for c in [*ASSET, "_b"]], F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    # One row per slice: bounded by the number of slices.
+    same = [hot[c].eqNullSafe(offsets[f"_o_{c}"]) for c in [*ASSET, "_b"]]
+    placed = hot.join(F.broadcast(offsets), reduce(and_, same)).select(*hot.columns, "_off")
+    before = F.lag(F.col("_hi") + F.col("_off")).over(Window.partitionBy(*PAIR).orderBy("_b"))
+    return pieces.where("NOT _hot"), placed.withColumn("_across", F.col("_lo") + F.col("_off") - before)
+
+
 def pair_summary_from_timeline(tl: Timeline) -> DataFrame:
-    sp = _slice_pairs(tl)
-    light = sp.where(~F.col("_hot")).select(
+    light, hot = _placed_pieces(tl) if tl.has_hot else (_slice_pairs(tl), None)
+    light = light.select(
         *PAIR,
         F.col("_cnt").alias("sender_count"),
         F.col("_g").alias("min_gap"),
         F.col("_pf").alias("first_transaction_value"),
         F.col("_pl").alias("last_transaction_value"),
     )
-    if not tl.has_hot:
+    if hot is None:
         return _finish(light)
-    hot = tl.join_buckets(sp.where(F.col("_hot")))
-    hot = hot.withColumn("_glo", F.col("_lo") + F.col("_off")).withColumn("_ghi", F.col("_hi") + F.col("_off"))
-    wb = Window.partitionBy(*PAIR).orderBy("_b")
-    hot = hot.withColumn("_x", F.col("_glo") - F.lag("_ghi").over(wb))
     hot = hot.groupBy(*PAIR).agg(
         F.sum("_cnt").alias("sender_count"),
-        F.least(F.min("_g"), F.min("_x")).alias("min_gap"),
+        F.least(F.min("_g"), F.min("_across")).alias("min_gap"),
         F.min_by("_pf", "_b").alias("first_transaction_value"),
         F.max_by("_pl", "_b").alias("last_transaction_value"),
     )
@@ -156,38 +172,10 @@ def short_resales(
     """Every transfer sent within ``max_gap`` transfers of the same seller's previous send of the
     same token: pair, ``row_number`` (its position), ``gap`` and ``timestamp``.
 
-    A pair is flagged exactly when it has at least one such resale. Inside a slice the gap comes
-    from ``lag``; across the slices of a hot token it comes from the per-slice first and last
-    positions, so no task sorts a hot token whole.
+    A pair is flagged exactly when it has at least one such resale.
     """
-    tl = build_timeline(ledger, rows_per_bucket)
-    wp = Window.partitionBy(*SLICE, "from_address").orderBy("_lpos")
-    rows = tl.rows.withColumn("_gap", F.col("_lpos") - F.lag("_lpos").over(wp))
-    inner = tl.join_buckets(rows.where(F.col("_gap") <= F.lit(max_gap))).select(
-        *PAIR,
-        (F.col("_lpos") + F.coalesce(F.col("_off"), F.lit(0))).cast(IntegerType()).alias("row_number"),
-        F.col("_gap").cast(IntegerType()).alias("gap"),
-        "timestamp",
-    )
-    if not tl.has_hot:
-        return inner
-    firsts = rows.where(F.col("_hot")).groupBy(*ASSET, "_b", "from_address").agg(
-        F.min("_lpos").alias("_lo"),
-        F.max("_lpos").alias("_hi"),
-        F.min_by("timestamp", "_lpos").alias("_ft"),
-    )
-    firsts = tl.join_buckets(firsts)
-    wb = Window.partitionBy(*PAIR).orderBy("_b")
-    firsts = firsts.withColumn("_glo", F.col("_lo") + F.col("_off")).withColumn(
-        "_x", F.col("_glo") - F.lag(F.col("_hi") + F.col("_off")).over(wb)
-    )
-    across = firsts.where(F.col("_x") <= F.lit(max_gap)).select(
-        *PAIR,
-        F.col("_glo").cast(IntegerType()).alias("row_number"),
-        F.col("_x").cast(IntegerType()).alias("gap"),
-        F.col("_ft").alias("timestamp"),
-    )
-    return inner.unionByName(across)
+    close = pair_transfers(ledger, rows_per_bucket).where(F.col("gap") <= F.lit(max_gap))
+    return close.select(*PAIR, "row_number", "gap", "timestamp")
 
 
 def month_of(seconds: str = "timestamp") -> F.Column:
@@ -239,10 +227,9 @@ def pair_transfers(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BU
     whole = finished(light, F.col("_lpos"), F.col("_k"), F.col("_gap"), F.col("_cnt"), F.col("_g"))
     if not tl.has_hot:
         return whole
-    pieces = tl.join_buckets(_slice_pairs(tl).where(F.col("_hot")))
+    pieces = _placed_pieces(tl)[1]
     pair = Window.partitionBy(*PAIR)
     earlier = pair.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.withColumn("_across", F.col("_lo") + F.col("_off") - F.lag(F.col("_hi") + F.col("_off")).over(pair.orderBy("_b")))
     pieces = pieces.select(
         *[F.col(c).alias(f"_p_{c}") for c in [*PAIR, "_b"]],
         "_off",
@@ -277,50 +264,24 @@ def flagged_transfers(
 # ---------------------------------------------------------------------------------------------
 # Pair histories as lists: the positions and prices of each repeat pair, as lists.
 #
-# A list holds one pair's whole history, so its size is that of the pair; it is assembled from
-# per-slice pieces (each sorted inside its slice) so no task sorts a hot pair whole.
+# A list holds one pair's whole history, so its size is that of the pair. Rows are picked first, so no
+# list is built for a pair that isn't reported.
 
 
-def _histories(tl: Timeline) -> DataFrame:
-    """(pair, row_number_list, sender_count, transaction_value_list, first, last, min_gap)."""
-    wp = Window.partitionBy(*SLICE, "from_address").orderBy("_lpos")
-    gaps = tl.rows.withColumn("_gap", F.col("_lpos") - F.lag("_lpos").over(wp))
-    pieces = gaps.groupBy(*ASSET, "_b", "from_address", "_hot").agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        F.min("_lpos").alias("_lo"),
-        F.max("_lpos").alias("_hi"),
-        F.min("_gap").alias("_g"),
-        F.array_sort(F.collect_list(F.struct(F.col("_lpos").cast(LongType()).alias("p"), F.col("transaction_value").alias("v")))).alias("_items"),
-    )
-    pieces = tl.join_buckets(pieces).withColumn("_off", F.coalesce(F.col("_off"), F.lit(0)))
-    pieces = pieces.withColumn(
-        "_items", F.transform("_items", lambda x: F.struct((x["p"] + F.col("_off")).alias("p"), x["v"].alias("v")))
-    )
-    light = pieces.where(~F.col("_hot")).select(*PAIR, F.col("_cnt").alias("sender_count"), F.col("_g").alias("min_gap"), "_items")
-    if not tl.has_hot:
-        return _history_columns(light)
-    hot = pieces.where(F.col("_hot"))
-    wb = Window.partitionBy(*PAIR).orderBy("_b")
-    hot = hot.withColumn("_x", (F.col("_lo") + F.col("_off")) - F.lag(F.col("_hi") + F.col("_off")).over(wb))
-    hot = hot.groupBy(*PAIR).agg(
-        F.sum("_cnt").alias("sender_count"),
-        F.least(F.min("_g"), F.min("_x")).alias("min_gap"),
-        F.flatten(
-            F.transform(F.array_sort(F.collect_list(F.struct("_b", "_items"))), lambda s: s["_items"])
-        ).alias("_items"),
+def _listed(rows: DataFrame) -> DataFrame:
+    """One row per pair of ``rows``, with its positions and prices as lists in order."""
+    item = F.struct("row_number", "transaction_value")
+    items = rows.groupBy(*PAIR).agg(
+        F.count(F.lit(1)).alias("sender_count"), F.min("min_gap").alias("min_gap"), F.array_sort(F.collect_list(item)).alias("_items")
     )
-    return _history_columns(light.unionByName(hot))
-
-
-def _history_columns(both: DataFrame) -> DataFrame:
-    return both.select(
+    return items.select(
         *PAIR,
-        F.transform("_items", lambda x: x["p"].cast(IntegerType())).cast(ArrayType(IntegerType())).alias("row_number_list"),
-        F.col("sender_count").cast(LongType()).alias("sender_count"),
-        F.filter(F.transform("_items", lambda x: x["v"]), lambda v: v.isNotNull()).alias("transaction_value_list"),
-        F.element_at("_items", 1)["v"].alias("first_transaction_value"),
-        F.element_at("_items", -1)["v"].alias("last_transaction_value"),
-        F.col("min_gap").cast(IntegerType()).alias("min_gap"),
+        F.col("_items.row_number").cast(ArrayType(IntegerType())).alias("row_number_list"),
+        "sender_count",
+        F.filter("_items.transaction_value", lambda v: v.isNotNull()).alias("transaction_value_list"),
+        F.element_at("_items", 1)["transaction_value"].alias("first_transaction_value"),
+        F.element_at("_items", -1)["transaction_value"].alias("last_transaction_value"),
+        "min_gap",
     )
 
 
@@ -341,8 +302,7 @@ def pair_history(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCK
 
     ``transaction_value_list`` leaves NULL prices out; first and last price keep them.
     """
-    h = _histories(build_timeline(ledger, rows_per_bucket))
-    return h.where(F.col("sender_count") > 1).select(*HISTORY_COLUMNS)
+    return _listed(pair_transfers(ledger, rows_per_bucket).where("sender_count > 1")).select(*HISTORY_COLUMNS)
 
 
 def repeat_pair_history(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -351,15 +311,15 @@ def repeat_pair_history(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_P
     This is the repeat-sale analysis's view: one-time sellers are removed before numbering, so
     its positions are denser than the full history and are never used for the gap test.
     """
-    return _histories(repeat_timeline(ledger, rows_per_bucket)).select(*HISTORY_COLUMNS)
+    rows = sequence_repeat_sales(ledger, rows_per_bucket).withColumn("min_gap", F.lit(None).cast(IntegerType()))
+    return _listed(rows).select(*HISTORY_COLUMNS)
 
 
 def flagged_pair_history(
     ledger: DataFrame, max_gap: int = DEFAULT_MAX_GAP, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Full history of each flagged pair, for reviewing why a seller was flagged."""
-    h = _histories(build_timeline(ledger, rows_per_bucket))
-    return h.where((F.col("sender_count") > 1) & (F.col("min_gap") <= F.lit(max_gap))).select(
+    return _listed(pair_transfers(ledger, rows_per_bucket).where(F.col("min_gap") <= F.lit(max_gap))).select(
         *PAIR,
         "row_number_list",
         "min_gap",

@@ -6,17 +6,17 @@ A position is the 1-based rank of a transfer among all transfers of its asset, o
 Skew. One token can hold a large share of all transfers, and a plain
 ``row_number().over(Window.partitionBy(asset))`` sorts such a token in a single task. The timeline
 is therefore built in *buckets*: a token with more than ``rows_per_bucket`` transfers (a hot
-token) is cut into time slices ``_b`` of about that many rows, each slice is numbered on its
-own, and a slice's position offset is the number of the token's transfers in earlier slices.
-Slices are monotone in the order, so ``position = offset(_b) + local position``. The slice
-boundaries are timestamps at even ranks of a sample of the token's transfers, so a token that
-trades in bursts still gets slices of similar size; a transfer's slice is the number of
-boundaries at or before its timestamp, found by a binary search over the token's boundary array.
-Only the hot tokens (at most ``max_hot_assets``, each cut into at most ``max_buckets`` slices,
-and at most ``MAX_TOTAL_BUCKETS`` slices in all) carry boundaries and offsets, so both broadcast
-tables have a proven size bound. All other tokens form a single slice ``_b = 0`` with offset 0.
-The whole timeline costs one shuffle of the ledger, keyed by ``(asset, _b)``, and every per-pair
-step downstream reuses that partitioning.
+token) is cut into slices ``_b`` of about that many rows, each slice is numbered on its own, and a
+slice's position offset is the number of the token's transfers in earlier slices. Slices are
+monotone in the order, so ``position = offset(_b) + local position``.
+
+The cuts between slices are places in the full order, taken at even ranks of a sample of the token's
+transfers. So slices have similar sizes also if a token trades in bursts, if thousands of transfers
+share one second, or if many have no time. A transfer finds its slice by a binary search over its
+token's cuts. Every token above the limit is cut. The limit itself grows with the ledger, so that
+there are never more than ``2 * MAX_SLICES`` slices and their tables stay small enough to broadcast.
+All other tokens form a single slice ``_b = 0`` with offset 0. The whole timeline costs one shuffle
+of the ledger, keyed by ``(asset, _b)``, and every per-pair step downstream reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
-from washlens.functions.keys import ASSET, PAIR, SELLER, order_columns, order_struct
+from washlens.functions.keys import ASSET, ORDER, PAIR, SELLER, order_columns, order_struct
 from washlens.sources.ledger import PRICE_TYPE
 
 NORMALIZED_COLUMNS = [
@@ -42,6 +42,9 @@ NORMALIZED_COLUMNS = [
     "timestamp",
 ]
 
+# The columns that define a transfer's place in its token's history.
+CUT = ORDER[:3]
+
 # Partition key of the timeline: the token and its slice. ``_hot`` depends on the token only, so
 # adding it changes no partition; it lets a filter on ``_hot`` (the light and hot paths of the pair
 # table) move below the windows and the shuffle, so each row is shuffled once, on one path.
@@ -49,12 +52,8 @@ SLICE = [*ASSET, "_b", "_hot"]
 
 # A token with more transfers than this is split into time slices of about this many rows.
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-# Bounds of the broadcast tables: hot tokens beyond the largest ones are numbered whole (still
-# exact, only slower); no token is cut into more slices than MAX_BUCKETS, and all hot tokens
-# together into no more than MAX_TOTAL_BUCKETS (the rows of the broadcast offset table).
-MAX_HOT_ASSETS = 256
-MAX_BUCKETS = 1 << 16
-MAX_TOTAL_BUCKETS = 1 << 18
+# Beyond this many slices' worth of rows, slices become longer instead of more numerous.
+MAX_SLICES = 100_000
 # Hot tokens are found from a sample holding about this many rows per slice of a token.
 SAMPLE_ROWS_PER_BUCKET = 200
 SAMPLE_SEED = 17
@@ -121,8 +120,8 @@ class HotAssets:
     """The tokens cut into slices, with their slice boundaries.
 
     ``table``: one row per hot token, ``_h_nft, _h_tok, _nb`` (planned number of slices) and
-    ``_cuts`` (ascending boundary timestamps, at most ``_nb - 1``). ``steps``: binary-search steps
-    that cover the longest boundary array.
+    ``_cuts`` (ascending places in the order, at most ``_nb - 1``). ``steps``: binary-search steps
+    that cover the longest list of cuts.
     """
 
     table: DataFrame
@@ -133,110 +132,66 @@ class HotAssets:
 
 
 def _slice_column(df: DataFrame, steps: int) -> DataFrame:
-    """Add ``_b``: the number of the row's token boundaries at or before its timestamp.
+    """Add ``_b``: the number of the row's token cuts at or before its place in the order.
 
     Binary lifting over the sorted ``_cuts`` array, one step per bit, so each row costs ``steps``
-    array reads; an index past the end of the array reads NULL and counts as a larger boundary.
-    Rows with a NULL timestamp go first (slice -1); rows of tokens that are not hot get slice 0.
+    array reads; an index past the end of the array reads NULL and counts as a later cut.
+    Rows of tokens that are not hot get slice 0.
     """
     out = df.withColumn("_b", F.lit(0))
     for k in reversed(range(steps)):
         step = 1 << k
         probe = F.get(F.col("_cuts"), F.col("_b") + F.lit(step - 1))
-        taken = F.coalesce(probe <= F.col("timestamp"), F.lit(False))
+        taken = F.coalesce(probe <= F.struct(*CUT), F.lit(False))
         out = out.withColumn("_b", F.col("_b") + F.when(taken, F.lit(step)).otherwise(F.lit(0)))
-    b = (
-        F.when(F.col("_cuts").isNull(), F.lit(0))
-        .when(F.col("timestamp").isNull(), F.lit(-1))
-        .otherwise(F.col("_b"))
-        .cast(IntegerType())
-    )
-    return out.withColumn("_b", b)
+    return out.withColumn("_b", F.col("_b").cast(IntegerType()))
 
 
-def find_hot_assets(
-    ledger: DataFrame,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_hot_assets: int = MAX_HOT_ASSETS,
-    max_buckets: int = MAX_BUCKETS,
-    max_total_buckets: int = MAX_TOTAL_BUCKETS,
-) -> HotAssets:
-    """The tokens to cut into slices and their boundaries, small enough to broadcast.
+def find_hot_assets(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, max_slices: int = MAX_SLICES) -> HotAssets:
+    """The tokens to cut into slices and their cuts, small enough to broadcast.
 
     Which tokens are cut and where only affects speed, never results (slices are numbered exactly
     for any monotone choice), so both are found from a sample of about ``SAMPLE_ROWS_PER_BUCKET``
     rows per ``rows_per_bucket`` transfers, which needs no shuffle of per-token counts over the
-    whole ledger. The boundaries of a token with ``m`` sampled timestamps and ``nb`` slices are
-    the sampled timestamps at ranks ``ceil(k * m / nb)``, ``k = 1 .. nb - 1``. The bounded result
-    (at most ``max_total_buckets`` boundaries in all) is fetched once, so every later use of the
-    timeline reuses the same choice instead of recomputing it.
+    whole ledger. The bounded result (at most ``2 * max_slices`` cuts in all) is fetched once, so
+    every later use of the timeline reuses the same choice instead of recomputing it.
     """
-    led = normalize_transfers(ledger)
     fraction = min(1.0, SAMPLE_ROWS_PER_BUCKET / float(rows_per_bucket))
-    src = led.select(*ASSET, "timestamp")
+    sample = normalize_transfers(ledger).select(*ASSET, *CUT)
     if fraction < 1.0:
-        src = src.sample(fraction=fraction, seed=SAMPLE_SEED)
-    src = src.persist(StorageLevel.MEMORY_AND_DISK)
+        sample = sample.sample(fraction=fraction, seed=SAMPLE_SEED)
+    sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        estimate = F.col("_n") / F.lit(fraction)
-        hot = (
-            src.groupBy(*ASSET)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .where(estimate > F.lit(rows_per_bucket))
-            .orderBy(F.desc("_n"), F.col("nft_address").asc_nulls_last(), F.col("token_id").asc_nulls_last())
-            .limit(max_hot_assets)
-            .select(
-                F.col("nft_address").alias("_h_nft"),
-                F.col("token_id").alias("_h_tok"),
-                F.least(F.ceil(estimate / F.lit(rows_per_bucket)), F.lit(max_buckets)).cast(LongType()).alias("_nb"),
-            )
-        )
-        chosen = [r.asDict() for r in hot.collect()]
-        total = sum(r["_nb"] for r in chosen)
-        if total > max_total_buckets:
-            # Share the slice budget in proportion to each token's size.
-            for r in chosen:
-                r["_nb"] = max(1, r["_nb"] * max_total_buckets // total)
-        spark = led.sparkSession
-        schema = StructType(
-            [
-                StructField("_h_nft", StringType()),
-                StructField("_h_tok", StringType()),
-                StructField("_nb", LongType()),
-                StructField("_cuts", ArrayType(LongType())),
-            ]
+        # Sampled rows per slice. A ledger of n such rows has at most max_slices tokens above n / max_slices.
+        per_slice = max(rows_per_bucket * fraction, sample.count() / max_slices)
+        hot = sample.groupBy(*ASSET).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(per_slice))
+        plan = hot.select(
+            F.col("nft_address").alias("_h_nft"), F.col("token_id").alias("_h_tok"), F.ceil(F.col("_n") / F.lit(per_slice)).alias("_nb")
         )
-        if not chosen:
-            return HotAssets(table=spark.createDataFrame([], schema), steps=-1)
-        plan = spark.createDataFrame([(r["_h_nft"], r["_h_tok"], r["_nb"]) for r in chosen], schema[:3])
-        cuts = _sample_cuts(src, plan)
-        by_token = {(r["_h_nft"], r["_h_tok"]): r["_cuts"] for r in cuts.collect()}
+        cuts = _sample_cuts(sample, plan)
+        rows = cuts.collect()
     finally:
-        src.unpersist()
-    rows = [
-        (r["_h_nft"], r["_h_tok"], r["_nb"], by_token.get((r["_h_nft"], r["_h_tok"])) or [])
-        for r in chosen
-    ]
-    steps = max(len(c) for *_, c in rows).bit_length()
-    return HotAssets(table=spark.createDataFrame(rows, schema), steps=steps)
+        sample.unpersist()
+    steps = max(len(r["_cuts"]) for r in rows).bit_length() if rows else -1
+    return HotAssets(table=ledger.sparkSession.createDataFrame(rows, cuts.schema), steps=steps)
 
 
 def _sample_cuts(sample: DataFrame, plan: DataFrame) -> DataFrame:
-    """Boundary timestamps of each planned hot token from its sampled transfers.
+    """``_h_nft, _h_tok, _nb, _cuts`` of each planned hot token, from its sampled transfers.
 
-    The sample of one token holds about ``SAMPLE_ROWS_PER_BUCKET`` rows per planned slice, so its
-    sort is bounded by the slice budget, not by the data.
+    With ``m`` sampled transfers and ``nb`` slices, the cuts are those at ranks ``ceil(k * m / nb)``,
+    ``k = 1 .. nb - 1``. The sample of one token holds about ``SAMPLE_ROWS_PER_BUCKET`` rows per
+    slice, so its sort is bounded by the number of slices, not by the data.
     """
     p = F.broadcast(plan)
     cond = sample["nft_address"].eqNullSafe(p["_h_nft"]) & sample["token_id"].eqNullSafe(p["_h_tok"])
-    rows = sample.where(F.col("timestamp").isNotNull()).join(p, cond, "inner")
     token = Window.partitionBy("_h_nft", "_h_tok")
-    ranked = rows.select(
+    ranked = sample.join(p, cond, "inner").select(
         "_h_nft",
         "_h_tok",
         "_nb",
-        "timestamp",
-        F.row_number().over(token.orderBy("timestamp")).alias("_r"),
+        F.struct(*CUT).alias("_at"),
+        F.row_number().over(token.orderBy(*[F.col(c).asc_nulls_first() for c in CUT])).alias("_r"),
         F.count(F.lit(1)).over(token).alias("_m"),
     )
     # The row at rank r opens slice k when floor(r * nb / m) first reaches k.
@@ -244,26 +199,27 @@ def _sample_cuts(sample: DataFrame, plan: DataFrame) -> DataFrame:
         return F.floor(r * F.col("_nb") / F.col("_m"))
 
     opens = (slice_at(F.col("_r")) > slice_at(F.col("_r") - F.lit(1))) & (F.col("_r") < F.col("_m"))
-    return (
-        ranked.where(opens & (slice_at(F.col("_r")) >= F.lit(1)))
-        .groupBy("_h_nft", "_h_tok")
-        .agg(F.sort_array(F.collect_list("timestamp")).alias("_cuts"))
-    )
+    cut = F.when(opens & (slice_at(F.col("_r")) >= F.lit(1)), F.col("_at"))
+    return ranked.groupBy("_h_nft", "_h_tok", "_nb").agg(F.array_sort(F.collect_list(cut)).alias("_cuts"))
 
 
 def build_timeline(
     ledger: DataFrame,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_hot_assets: int = MAX_HOT_ASSETS,
-    max_buckets: int = MAX_BUCKETS,
-    max_total_buckets: int = MAX_TOTAL_BUCKETS,
+    max_slices: int = MAX_SLICES,
+    sample_from: DataFrame | None = None,
+    buyers: bool = False,
 ) -> Timeline:
-    """Lay out a normalized ledger by asset slice and number each slice in time order."""
+    """Lay out a normalized ledger by asset slice and number each slice in time order.
+
+    ``sample_from`` is a table to find hot tokens in, for ledgers that are costly to compute twice.
+    With ``buyers``, each slice knows who bought the token last before it.
+    """
     led = normalize_transfers(ledger)
-    hot = find_hot_assets(led, rows_per_bucket, max_hot_assets, max_buckets, max_total_buckets)
+    hot = find_hot_assets(led if sample_from is None else sample_from, rows_per_bucket, max_slices)
+    w = Window.partitionBy(*SLICE).orderBy(*order_columns())
     if hot.is_empty():
         sliced = led.select(*NORMALIZED_COLUMNS, F.lit(False).alias("_hot"), F.lit(0).alias("_b"))
-        w = Window.partitionBy(*SLICE).orderBy(*order_columns())
         return Timeline(rows=sliced.withColumn("_lpos", F.row_number().over(w)), buckets=None)
 
     hb = F.broadcast(hot.table.select("_h_nft", "_h_tok", "_cuts"))
@@ -275,29 +231,30 @@ def build_timeline(
         F.col("_cuts").isNotNull().alias("_hot"),
         "_b",
     )
+    # Numbering the rows and counting the slices both start from this shuffle.
+    sliced = sliced.repartition(*SLICE)
+    return Timeline(rows=sliced.withColumn("_lpos", F.row_number().over(w)), buckets=_slice_offsets(sliced, buyers))
 
-    w = Window.partitionBy(*SLICE).orderBy(*order_columns())
-    rows = sliced.withColumn("_lpos", F.row_number().over(w))
-    return Timeline(rows=rows, buckets=_slice_offsets(sliced))
-
-
-def _slice_offsets(sliced: DataFrame) -> DataFrame:
-    """One row per slice of a hot token: transfers in earlier slices, last buyer before it."""
-    per_slice = (
-        sliced.where(F.col("_hot"))
-        .groupBy(*ASSET, "_b")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.max_by("to_address", order_struct()).alias("_last_to"),
-        )
+
+def _slice_offsets(sliced: DataFrame, buyers: bool = False) -> DataFrame:
+    """One row per slice of a hot token: transfers in earlier slices and, with ``buyers``, the last buyer before it.
+
+    The checksum keeps every column that numbering the rows needs, and hot tokens are picked after
+    counting. So both start from the same rows, which Spark then reads and shuffles only once.
+    """
+    per_slice = sliced.groupBy(*SLICE).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.xxhash64(*NORMALIZED_COLUMNS)).alias("_sum"),
+        F.max("_hot").alias("_cut"),
+        *([F.max(order_struct()).alias("_last")] if buyers else []),
     )
     ws = Window.partitionBy(*ASSET).orderBy("_b")
-    return per_slice.select(
+    return per_slice.where("_cut AND _sum IS NOT NULL").select(
         F.col("nft_address").alias("_k_nft"),
         F.col("token_id").alias("_k_tok"),
         F.col("_b").alias("_k_b"),
         F.coalesce(F.sum("_n").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast(LongType()).alias("_off"),
-        F.lag("_last_to").over(ws).alias("_prev_to"),
+        (F.lag("_last.to_address").over(ws) if buyers else F.lit(None).cast(StringType())).alias("_prev_to"),
         F.lag("_n").over(ws).isNotNull().alias("_has_prev"),
     )
 
@@ -311,7 +268,7 @@ def restrict_timeline(tl: Timeline, rows: DataFrame) -> Timeline:
     w = Window.partitionBy(*SLICE).orderBy(*order_columns())
     kept = rows.select(*NORMALIZED_COLUMNS, "_hot", "_b")
     renumbered = kept.withColumn("_lpos", F.row_number().over(w))
-    return Timeline(rows=renumbered, buckets=_slice_offsets(kept) if tl.has_hot else None)
+    return Timeline(rows=renumbered, buckets=_slice_offsets(kept.where("_hot")) if tl.has_hot else None)
 
 
 def _positioned(tl: Timeline) -> DataFrame:
@@ -320,10 +277,18 @@ def _positioned(tl: Timeline) -> DataFrame:
     return joined.withColumn("_pos", F.col("_lpos") + F.coalesce(F.col("_off"), F.lit(0)))
 
 
+def positioned_transfers(
+    ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Every transfer with its 64-bit ``position`` in its token's full history."""
+    tl = build_timeline(ledger, rows_per_bucket, sample_from=sample_from)
+    return _positioned(tl).select(*NORMALIZED_COLUMNS, F.col("_pos").cast(LongType()).alias("position"))
+
+
 def sequence_transfers(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Every transfer with ``row_number``, its position in its token's full history."""
-    tl = build_timeline(ledger, rows_per_bucket)
-    return _positioned(tl).select(*NORMALIZED_COLUMNS, F.col("_pos").cast(IntegerType()).alias("row_number"))
+    rows = positioned_transfers(ledger, rows_per_bucket)
+    return rows.select(*NORMALIZED_COLUMNS, F.col("position").cast(IntegerType()).alias("row_number"))
 
 
 def pair_counts(ledger: DataFrame) -> DataFrame:
@@ -416,7 +381,7 @@ def chain_breaks(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCK
     Ownership chains are never checked by the detector; this report shows where they break.
     A NULL on either side counts as a break. The first transfer of a token is never a break.
     """
-    tl = build_timeline(ledger, rows_per_bucket)
+    tl = build_timeline(ledger, rows_per_bucket, buyers=True)
     w = Window.partitionBy(*SLICE).orderBy(*order_columns())
     rows = tl.rows.withColumn("_lag_to", F.lag("to_address").over(w))
     pos = tl.join_buckets(rows)
@@ -442,6 +407,7 @@ __all__ = [
     "Timeline",
     "HotAssets",
     "build_timeline",
+    "positioned_transfers",
     "find_hot_assets",
     "normalize_transfers",
     "sequence_transfers",

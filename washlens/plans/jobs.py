@@ -14,13 +14,18 @@ from washlens.functions.keys import SELLER
 from washlens.operators import reports as R
 from washlens.operators import values as V
 from washlens.operators.cleaning import dedup_transfers, merge_late_transfers
+from washlens.operators.history import mark_cycles, token_history
 from washlens.operators.pairs import DEFAULT_MAX_GAP, PAIR_TABLE_SQL, pair_summary
+from washlens.operators.profits import match_purchases, profit_per_seller
+from washlens.operators.wash_volume import wash_volume
 from washlens.plans.refresh import ReportStore
+from washlens.plans.session import stored
 from washlens.sources.feed import bad_lines, classify_lines, good_lines
 from washlens.sources.ledger import (
     LEDGER_COLUMNS,
     LEDGER_SCHEMA,
     new_run_id,
+    replace_table,
     write_report_header,
     write_report_headerless,
     write_table,
@@ -147,6 +152,27 @@ def refresh_after_delivery(
     return store
 
 
+def wash_volume_job(spark: SparkSession, ledger_path: str, out_root: str, max_gap: int = DEFAULT_MAX_GAP) -> DataFrame:
+    """Whole wash-volume analysis: write the transfers inside short resale cycles (``wash_transfers``)
+    and each token contract's share of them (``wash_volume``), replacing earlier output; returns the latter."""
+    root = out_root.rstrip("/")
+    history = token_history(read_ledger(spark, ledger_path))
+    marked = stored(mark_cycles(history, max_gap, null_is_seller=True), "wash-volume")
+    replace_table(marked.where("in_cycle").drop("in_cycle"), f"{root}/wash_transfers")
+    return replace_table(wash_volume(marked), f"{root}/wash_volume")
+
+
+def resale_profit_job(spark: SparkSession, ledger_path: str, out_root: str, max_gap: int = DEFAULT_MAX_GAP) -> DataFrame:
+    """Whole profit analysis: write each sale with its purchase and profit (``matched_sales``) and what
+    each seller earned (``profit_per_seller``), replacing earlier output; returns the latter."""
+    root = out_root.rstrip("/")
+    history = token_history(read_ledger(spark, ledger_path)).where("token_id IS NOT NULL")
+    marked = stored(mark_cycles(history, max_gap), "resale-profit").drop("in_cycle")
+    matched = stored(match_purchases(marked), "matched-sales")
+    replace_table(matched.where("purchase IS NOT NULL"), f"{root}/matched_sales")
+    return replace_table(profit_per_seller(matched), f"{root}/profit_per_seller")
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, over a view ``transfers``) for the rows the jobs return.
 

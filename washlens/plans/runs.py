@@ -16,6 +16,7 @@ from washlens.operators import pairs as P
 from washlens.operators import reports as R
 from washlens.operators import timeline as T
 from washlens.operators import values as V
+from washlens.operators import wallet_groups as WG
 from washlens.plans import jobs as J
 from washlens.plans.session import fresh_dir
 from washlens.sources import feed as FD
@@ -313,6 +314,14 @@ def refresh_value_reports_after_late_batch(spark: SparkSession, folder: str) ->
     return _refreshed_store(spark, folder).net_change_per_asset()
 
 
+# --- wallets -------------------------------------------------------------------------------
+
+
+def wallet_cluster_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Round trips of a token among a group of wallets that trade it between themselves."""
+    return WG.wallet_cluster_cycles(_ledger(spark, folder))
+
+
 # --- jobs ------------------------------------------------------------------------------------
 
 
@@ -326,6 +335,16 @@ def repeat_sale_job(spark: SparkSession, folder: str) -> DataFrame:
     return J.repeat_sale_job(spark, f"{folder.rstrip('/')}/transfers.parquet", fresh_dir(spark, "repeat-sale"))
 
 
+def wash_volume_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole wash-volume analysis, tables under a new output folder; returns each contract's wash volume."""
+    return J.wash_volume_job(spark, f"{folder.rstrip('/')}/transfers.parquet", fresh_dir(spark, "wash-volume"))
+
+
+def resale_profit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole profit analysis, tables under a new output folder; returns each seller's profit."""
+    return J.resale_profit_job(spark, f"{folder.rstrip('/')}/transfers.parquet", fresh_dir(spark, "resale-profit"))
+
+
 # --- raw feed --------------------------------------------------------------------------------
 
 

@@ -68,12 +68,21 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def _list_run(spark: SparkSession, path: str, run: str) -> None:
+    # The run counts once its name is on the list. Readers of the whole path skip names with "_".
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").text(f"{path.rstrip('/')}/_runs")
+
+
+def _latest_run(spark: SparkSession, path: str) -> str:
+    newest = spark.read.text(f"{path.rstrip('/')}/_runs").agg(F.max("value")).first()[0]
+    return f"{path.rstrip('/')}/run={newest}"
+
+
 def _write_report(df: DataFrame, path: str, header: bool) -> str:
     run = new_run_id()
     folder = f"{path.rstrip('/')}/run={run}"
     df.write.mode("errorifexists").option("header", header).csv(folder)
-    # The run counts once its name is on the list. Readers of the whole path skip names with "_".
-    df.sparkSession.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").text(f"{path.rstrip('/')}/_runs")
+    _list_run(df.sparkSession, path, run)
     return folder
 
 
@@ -94,8 +103,24 @@ def write_report_header(df: DataFrame, root: str, name: str) -> str:
 
 def read_latest_report(spark: SparkSession, path: str, schema: str, header: bool = False) -> DataFrame:
     """The newest complete version of a report written by the writers above."""
-    newest = spark.read.text(f"{path.rstrip('/')}/_runs").agg(F.max("value")).first()[0]
-    return spark.read.schema(schema).option("header", header).csv(f"{path.rstrip('/')}/run={newest}")
+    return spark.read.schema(schema).option("header", header).csv(_latest_run(spark, path))
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet version under ``path``, make it the current one and return it as stored.
+
+    Like reports, earlier versions stay and a run that stops part way leaves the previous one current.
+    """
+    run = new_run_id()
+    folder = f"{path.rstrip('/')}/run={run}"
+    df.write.mode("errorifexists").parquet(folder)
+    _list_run(df.sparkSession, path, run)
+    return df.sparkSession.read.parquet(folder)
+
+
+def read_latest_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by ``replace_table``."""
+    return spark.read.parquet(_latest_run(spark, path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
