@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from washlens.functions.keys import ASSET
 from washlens.operators.cleaning import dedup_transfers
 from washlens.operators.history import HISTORY_SQL
+from washlens.plans.session import stored
 
 #: A regular sends at least one in this many of a token's transfers, so there are no more regulars.
 MOST_REGULARS = 20
@@ -65,7 +66,7 @@ def wallet_cluster_cycles(ledger: DataFrame) -> DataFrame:
     """
     columns = [*ASSET, "timestamp", "block_number", "event_id", "transaction_value"]
     transfers = dedup_transfers(ledger).select(*columns, F.lower("from_address").alias("seller"), F.lower("to_address").alias("buyer"))
-    transfers = transfers.dropna(subset=["token_id", "seller", "buyer"])
+    transfers = stored(transfers.dropna(subset=["token_id", "seller", "buyer"]), "wallet-transfers")
     # One row per token on the right, so a token with many transfers can be split over tasks.
     grouped = transfers.join(trading_groups(transfers), ASSET)
     group_of = lambda wallet: F.element_at("groups", F.col(wallet))

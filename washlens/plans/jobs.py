@@ -14,6 +14,7 @@ from washlens.functions.keys import SELLER
 from washlens.operators import reports as R
 from washlens.operators import values as V
 from washlens.operators.cleaning import dedup_transfers, merge_late_transfers
+from washlens.operators.daily import daily_summaries, rolling_coverage
 from washlens.operators.history import mark_cycles, token_history
 from washlens.operators.pairs import DEFAULT_MAX_GAP, PAIR_TABLE_SQL, pair_summary
 from washlens.operators.profits import match_purchases, profit_per_seller
@@ -173,6 +174,14 @@ def resale_profit_job(spark: SparkSession, ledger_path: str, out_root: str, max_
     return replace_table(profit_per_seller(matched), f"{root}/profit_per_seller")
 
 
+def rolling_coverage_job(spark: SparkSession, ledger_path: str, out_root: str, period_days: int = 30) -> DataFrame:
+    """Write daily summaries (``daily_summaries``), replacing earlier ones, and return the counts of active
+    sellers and tokens over the ``period_days`` days up to each day. Any other range of days can be
+    counted from the stored summaries later, without the ledger."""
+    summaries = replace_table(daily_summaries(read_ledger(spark, ledger_path)), f"{out_root.rstrip('/')}/daily_summaries")
+    return rolling_coverage(summaries, period_days)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, over a view ``transfers``) for the rows the jobs return.
 

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from washlens.operators import bursts as BU
+from washlens.operators import chance as CH
 from washlens.operators import cleaning as C
+from washlens.operators import history as H
 from washlens.operators import pairs as P
 from washlens.operators import reports as R
 from washlens.operators import timeline as T
@@ -322,6 +325,20 @@ def wallet_cluster_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return WG.wallet_cluster_cycles(_ledger(spark, folder))
 
 
+# --- patterns over time and chance ---------------------------------------------------------
+
+
+def trading_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a token changes hands in quick succession, with the resales inside each."""
+    return BU.trading_bursts(_ledger(spark, folder))
+
+
+def chance_flag_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers with more flags than random order of each token's transfers explains."""
+    history = H.token_history(_ledger(spark, folder)).where("token_id IS NOT NULL")
+    return CH.chance_flag_test(H.mark_cycles(history))
+
+
 # --- jobs ------------------------------------------------------------------------------------
 
 
@@ -345,6 +362,11 @@ def resale_profit_job(spark: SparkSession, folder: str) -> DataFrame:
     return J.resale_profit_job(spark, f"{folder.rstrip('/')}/transfers.parquet", fresh_dir(spark, "resale-profit"))
 
 
+def rolling_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers and tokens active, and in short cycles, over the 30 days up to each day."""
+    return J.rolling_coverage_job(spark, f"{folder.rstrip('/')}/transfers.parquet", fresh_dir(spark, "rolling-coverage"))
+
+
 # --- raw feed --------------------------------------------------------------------------------
 
 
