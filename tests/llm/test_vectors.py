@@ -1,7 +1,7 @@
 """Vector operators against brute force on small random vectors."""
 
 import numpy as np
-from washlens.llm.near_vectors import near_vectors
+from washlens.llm.near_vectors import Graph, audited_links, near_vectors
 from washlens.llm.prefix_forest import nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, shard string"
@@ -51,3 +51,27 @@ def test_nearest(spark):
     few = vectors.where("vec_id < 3")
     assert nearest_vectors(few, few, k=5).count() == 6
     assert nearest_vectors(few, few.limit(0), k=5).count() == 0
+
+
+def test_equal_vectors_are_ranked_by_id(spark):
+    rnd = np.random.default_rng(4)
+    for size in (7, 16, 33):
+        rows = [[float(np.float32(x)) for x in rnd.standard_normal(size)] for _ in range(400)]
+        equal = sorted(rnd.choice(np.arange(1, 400), 9, replace=False).tolist())
+        for k in equal:
+            rows[k] = rows[equal[0]]
+        rows[0] = [x + 0.01 for x in rows[equal[0]]]
+        vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")
+        found = nearest_vectors(vectors, vectors.where("vec_id = 0"), k=5).orderBy("rank").collect()
+        assert [r.vec_id for r in found] == equal[:5] and len({r.score for r in found}) == 1
+
+
+def test_audit_ends_with_cosines_on_the_threshold():
+    rnd = np.random.default_rng(5)
+    units = rnd.standard_normal((300, 24))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    graph = Graph(units)
+    for pair in range(20):
+        # The cosine of one pair, as the audit rounds it.
+        least = float((units[pair : pair + 1] @ units.T)[0, pair + 1])
+        assert len(audited_links(graph, units, least)) == 300

@@ -26,9 +26,12 @@ SKETCH = 32
 #: 25.6 of 32 values on average and fewer than 14 once in about 500,000 pairs; with 14 in common,
 #: they share ``TOGETHER`` of their 22 rarest values at least.
 LISTED, TOGETHER = 22, 4
-#: Estimates may fall this far below the threshold (about four standard errors) before a pair is
-#: given up without a look at the full sets.
-SLACK = 0.28
+#: Estimates may fall this far below the threshold before a pair is given up without a look at the
+#: full sets. That loses about one in five million pairs whose similarity is exactly 0.8, fewer above.
+SLACK = 0.4
+#: Lists in which a large set must meet a typical member before the two are compared at once. Other
+#: pairs wait until it is known which sets are connected anyway.
+MEETINGS = 2
 #: Members that each list is linked through before the pairs left over are compared.
 CENTERS = 3
 #: Lists longer than this look at their members' full sets before pairing them.
@@ -106,6 +109,11 @@ def rare_values(classes: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def short(values: str) -> F.Column:
+    """Hash values cut to 32 bits, in the same order. They need half the space in tables of pairs."""
+    return F.transform(values, lambda v: F.shiftright(v, 32).cast("int"))
+
+
 def estimated(a: str, b: str) -> F.Column:
     """Jaccard estimate from the smallest values of two sketches' union."""
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
@@ -118,13 +126,15 @@ def close_sizes(a: str, b: str, percent: int) -> F.Column:
 
 
 def star_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Each list's members paired with its ``CENTERS`` most typical ones, if their sizes allow it."""
+    """Each list's members paired with its ``CENTERS`` most typical ones, if their sizes allow it and they meet often enough."""
     member = F.struct("content", "n_shingles")
     chosen = [F.max_by(member, F.struct("typical", F.xxhash64("content", F.lit(k)))) for k in range(CENTERS)]
     centers = stored(members.groupBy("value").agg(F.array_distinct(F.array(*chosen)).alias("centers")), "centers")
     pairs = members.join(centers, "value").select("content", "n_shingles", F.explode("centers").alias("center"))
     pairs = pairs.where(F.col("content") != F.col("center.content")).where(close_sizes("n_shingles", "center.n_shingles", percent))
-    return pairs.select(F.least("content", "center.content").alias("a"), F.greatest("content", "center.content").alias("b"))
+    meetings = F.when(F.least("n_shingles", "center.n_shingles") > SKETCH, MEETINGS).otherwise(1)
+    pairs = pairs.select(F.least("content", "center.content").alias("a"), F.greatest("content", "center.content").alias("b"), meetings.alias("needed"))
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("needed").alias("needed")).where("n >= needed").select("a", "b")
 
 
 def crowd_shingles(crowd: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -231,11 +241,11 @@ def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: i
     parts = members.groupBy("value", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("value").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("all"))
     largest = stored(largest.where("all > top.n").select("value", F.col("top.component").alias("home"), (F.col("all") > CROWD).alias("crowded")), "homes")
-    lists = F.collect_list("value").over(Window.partitionBy("content"))
+    lists = short(F.collect_list("value").over(Window.partitionBy("content")))
     placed = stored(members.join(largest, "value").withColumn("lists", lists), "placed")
     crowd = placed.where("crowded").select("content", "component").distinct()
     crowd = stored(crowd.join(classes.select("content", "doc_id", "n_shingles"), "content"), "crowd")
-    sets = shingle_sets(crowd, docs, words)
+    sets = shingle_sets(crowd, classes, docs, words)
     few, wide = crowd_shingles(crowd, sets, percent)
     partner = few.select("shingle", F.col("content").alias("b"), F.col("component").alias("part"), F.col("n_shingles").alias("n_partner"))
     direct = few.withColumnRenamed("content", "a").join(partner, "shingle").where("a < b AND part != component")
@@ -264,24 +274,24 @@ def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: i
         others.join(able, "value")
         .where("other_component != component AND (component = home OR other_content < content)")
         .where(100 * most >= percent * (F.col("n_shingles") + F.col("other_n_shingles") - most))
-        .where((F.size(shared) >= needed) & (F.col("value") == F.array_min(shared)))
+        .where((F.size(shared) >= needed) & (F.shiftright("value", 32) == F.array_min(shared)))
         .select(F.least("other_content", "content").alias("a"), F.greatest("other_content", "content").alias("b"))
     )
     return listed.unionByName(direct).unionByName(around)
 
 
-def shingle_sets(rows: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """``content, shingles``: the full sets of the documents that ``rows`` names by ``doc_id``."""
-    ids = stored(rows.select("doc_id").distinct(), "ids")
+def shingle_sets(rows: DataFrame, classes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """``content, shingles``: the full sets of the classes that ``rows`` names, from one document of each."""
+    ids = stored(classes.select("content", "digest", "doc_id").join(rows.select("content").distinct(), "content"), "ids")
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingles(t, words) for t in batch["text"]]
-            yield pd.DataFrame({"content": [content_of(s) for s in sets], "shingles": sets})
+            sets = pd.DataFrame({"content": batch["content"], "shingles": [shingles(t, words) for t in batch["text"]]})
+            # A repeated id may bring texts of other classes too.
+            yield sets[[content_of(s) == d for s, d in zip(sets["shingles"], batch["digest"])]]
 
-    texts = docs.select("doc_id", "text").join(small_or_shuffled(ids), "doc_id").select("text")
-    # Repeated ids may bring a text twice; one set per content is enough.
-    return stored(texts.mapInPandas(full, "content binary, shingles array<long>"), "sets").dropDuplicates(["content"])
+    texts = docs.select("doc_id", "text").join(small_or_shuffled(ids), "doc_id").select("content", "digest", "text")
+    return stored(texts.mapInPandas(full, "content long, shingles array<long>"), "sets").dropDuplicates(["content"])
 
 
 def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -290,16 +300,17 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words:
     def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
         return table.select(F.col("content").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
+    brief = classes.select("content", "n_shingles", short("sketch").alias("sketch"))
     likely = stored(
         pairs.distinct()
-        .join(side(classes, "a", "sketch", "n_shingles", "doc_id"), "a")
-        .join(side(classes, "b", "sketch", "n_shingles", "doc_id"), "b")
+        .join(side(brief, "a", "sketch", "n_shingles"), "a")
+        .join(side(brief, "b", "sketch", "n_shingles"), "b")
         .where(close_sizes("n_shingles_a", "n_shingles_b", percent))
         .where(estimated("sketch_a", "sketch_b") >= percent / 100 - SLACK)
-        .select("a", "b", "doc_id_a", "doc_id_b"),
+        .select("a", "b"),
         "likely",
     )
-    sets = shingle_sets(likely.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id")), docs, words)
+    sets = shingle_sets(likely.select(F.explode(F.array("a", "b")).alias("content")), classes, docs, words)
     both = likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return both.where(100 * common >= percent * (F.size("shingles_a") + F.size("shingles_b") - common)).select("a", "b")
@@ -316,13 +327,17 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     Exact copies are merged first. Each list of candidates is linked over a few stars, and only
     pairs that these leave unconnected are compared one by one, so a group of copies costs
-    comparisons in proportion to its size and no link between groups is lost.
+    comparisons in proportion to its size and no link between groups is lost but for the rare misses
+    of sketches (see ``LISTED`` and ``SLACK``).
     """
     base = stored(sketches(docs, words), "sketches")
     classes = stored(
         base.where("content IS NOT NULL")
         .groupBy("content")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+        # A number for each class, half as long as its digest.
+        .withColumnRenamed("content", "digest")
+        .withColumn("content", F.monotonically_increasing_id()),
         "classes",
     )
     lists = stored(rare_values(classes, percent / 100), "lists")
@@ -332,10 +347,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     members = lists.join(parts, "content", "left").withColumn("component", F.coalesce("component", "content"))
     rest = near(open_pairs(stored(members, "members"), classes, docs, words, percent))
     parts = connected_components(links.unionByName(rest)).withColumnRenamed("node", "content")
-    placed = classes.select("content", "doc_id").join(parts, "content", "left")
+    placed = classes.select("content", "digest", "doc_id").join(parts, "content", "left")
     placed = stored(placed.withColumn("component", F.coalesce("component", "content")), "placed")
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = placed.join(smallest, "component").select("content", "component_id")
+    named = placed.join(smallest, "component").select(F.col("digest").alias("content"), "component_id")
     return (
         base.select("doc_id", "n_shingles", "content")
         .join(named, "content", "left")

@@ -136,7 +136,9 @@ def audited_links(graph: Graph, queries: np.ndarray, least: float) -> list[np.nd
     true = queries[sample] @ graph.rows.T >= least
     while True:
         found = graph.within(queries[sample], least, width)
-        if sum(map(len, found)) >= RECALL * true.sum():
+        # A beam as wide as the shard has compared everything. Cosines on the threshold may still be
+        # rounded differently here and there.
+        if width >= len(graph.rows) or sum(map(len, found)) >= RECALL * true.sum():
             return graph.within(queries, least, width)
         width *= 2
 

@@ -54,7 +54,8 @@ class PrefixForest:
         for q, query in enumerate(queries):
             found = np.unique(np.concatenate([self.order[t, low[t, q] : high[t, q]] for t in range(TREES)]))
             found = found[found != own[q]]
-            cosines = self.rows[found] @ query
+            # Row by row, so that equal vectors get equal cosines.
+            cosines = (self.rows[found] * query).sum(1)
             # Rows are sorted by id, so a stable order gives ties to the smaller one.
             best = np.argsort(-cosines, kind="stable")[:k]
             out.append((found[best], cosines[best]))

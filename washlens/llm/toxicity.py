@@ -32,7 +32,7 @@ FUZZY_LENGTH = 5
 MISSPELLED, QUOTED = 0.8, 0.2
 #: Characters before and after a term in which quotation marks are looked for.
 WINDOW = 120
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 200_000
 WORDS = re.compile(r"[^\W_]+")
 OPENING, CLOSING = "“„«‹", "”“»›"
 
