@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words remembered per Python worker before the memory is emptied; bounds memory, not results.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 NEVER = 1 << 60
 
 
