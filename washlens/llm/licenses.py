@@ -1,10 +1,10 @@
 """License notices in text, recognised by how well a known notice helps to compress them.
 
-The text around words that speak of rights forms blocks. A known notice may stand wherever all but a
-few of its words occur in order, with every word that tells licenses and versions apart. Each such
-place is compressed with the notice as a raw zstandard dictionary; where several notices fit, the one
-that saves the most bytes counts. What is found is cut out and the rest is searched again, until no
-notice is left.
+The text around words that speak of rights forms blocks. Each block is compressed alone and with
+every known notice as a raw zstandard dictionary, and the notices are ranked by the bytes they save.
+The best one whose wording the block holds, but for a few words, is confirmed with its differences.
+What is found is cut out and the rest is ranked again, until the wording of no notice is left. A low
+rank rules nothing out: in a long block, a notice of three words saves less than chance does.
 """
 
 from __future__ import annotations
@@ -53,7 +53,8 @@ Hit = tuple[str, int, int, int, str, str]
 @cache
 def compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompressor]]:
     bare = {"level": 3, "write_content_size": False}
-    raw = lambda text: zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    words = lambda text: " ".join(WORD.findall(text.lower())).encode()
+    raw = lambda text: zstandard.ZstdCompressionDict(words(text), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(**bare), [zstandard.ZstdCompressor(dict_data=raw(t), **bare) for _, t in NOTICES]
 
 
@@ -118,11 +119,15 @@ def places(words: list[str], k: int) -> list[tuple[int, int, tuple[str, ...], tu
     return found
 
 
-def saved(text: str, k: int) -> int:
-    """Bytes that a notice saves when ``text`` is compressed."""
+def savings(words: list[str]) -> list[int]:
+    """Bytes that each notice saves when ``words`` are compressed.
+
+    Words stand in lower case with single spaces, so line breaks, margins and capitals cost nothing.
+    """
     plain, helped = compressors()
-    raw = text.encode("utf-8", "replace")
-    return len(plain.compress(raw)) - len(helped[k].compress(raw))
+    raw = " ".join(words).encode()
+    alone = len(plain.compress(raw))
+    return [alone - len(c.compress(raw)) for c in helped]
 
 
 def apart(hits: list[Hit]) -> list[Hit]:
@@ -135,26 +140,43 @@ def apart(hits: list[Hit]) -> list[Hit]:
     return kept
 
 
+def best_notice(parts: list[list[tuple[str, int, int]]], refused: set[int]) -> list[Hit]:
+    """Every place of the notice that saves the most bytes of those whose wording is there.
+
+    ``parts`` holds (word, start, end) for each stretch of text. Notices whose wording is missing are
+    added to ``refused``: cutting text out can't bring them back.
+    """
+    gains = savings([w for part in parts for w, _, _ in part])
+    for k in sorted(range(len(NOTICES)), key=lambda k: -gains[k]):
+        if k in refused:
+            continue
+        want, telling, most = wanted(k)
+        hits = []
+        for part in parts:
+            plain = [w for w, _, _ in part]
+            there = set(plain)
+            if telling <= there and sum(w not in there for w in want) <= most:
+                for first, last, missing, added in places(plain, k):
+                    saved = savings(plain[first:last])[k]
+                    hits.append((NOTICES[k][0], part[first][1], part[last - 1][2], saved, " ".join(missing), " ".join(added)))
+        if hits:
+            return apart(hits)
+        refused.add(k)
+    return []
+
+
 def notices(text: str | None) -> list[Hit]:
     """(license, start, end, saved bytes, missing words, added words), leftmost first, without overlaps."""
     found: list[Hit] = []
     for start, end in blocks(text or ""):
-        rest = [(start, end)]
-        while rest:
-            hits: list[Hit] = []
-            for a, b in rest:
-                words = [(m[0], a + m.start(), a + m.end()) for m in WORD.finditer(lowered(text[a:b]))]
-                plain = [w for w, _, _ in words]
-                there = set(plain)
-                for k, (license_id, _) in enumerate(NOTICES):
-                    want, telling, most = wanted(k)
-                    if telling <= there and sum(w not in there for w in want) <= most:
-                        for first, last, missing, added in places(plain, k):
-                            at, to = words[first][1], words[last - 1][2]
-                            hits.append((license_id, at, to, saved(text[at:to], k), " ".join(missing), " ".join(added)))
-            hits = apart(hits)
+        rest, refused = [(start, end)], set()
+        while True:
+            parts = [[(m[0], a + m.start(), a + m.end()) for m in WORD.finditer(lowered(text[a:b]))] for a, b in rest]
+            hits = best_notice(parts, refused)
+            if not hits:
+                break
             found += hits
-            rest = list(without(rest, [(a, b) for _, a, b, *_ in hits])) if hits else []
+            rest = list(without(rest, [(a, b) for _, a, b, *_ in hits]))
     return apart(found)
 
 
