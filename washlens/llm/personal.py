@@ -1,15 +1,17 @@
-"""Personal data in text, and the words around it that give its owner away.
-
-Addresses, cards and phone numbers are found by their form. The words near them are then judged by
-what the corpus tells: with how much certainty does a word, near personal data, point to one
-particular address or number? That share of information (pointwise mutual information over the
-entity's own information content) is 1 when the word occurs with that entity alone. Words beyond
-``DISCLOSURE`` are revealing: numbers and names are generalised, others removed.
+"""Personal data in text, and the words that give its owner away.
+
+Addresses, cards and phone numbers are found by their form. The other words of the same texts are then
+judged by what the whole corpus tells: how uncertain is it still, once a text is known to hold the
+word, whether it holds one particular address or number? Words that leave less than ``LEFT`` bits of
+uncertainty, and took at least ``GAINED`` bits away, are revealing wherever they stand in a text with
+that entity: numbers are generalised, others removed. A word that occurs nowhere else but in the one
+text that mentions an entity reveals it; a word that most texts use without the entity doesn't.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,21 +20,18 @@ from pyspark.sql import functions as F
 
 from washlens.llm.storage import stored
 
-#: Words before and after an entity that are its context.
-CONTEXT = 5
-#: Least share of an entity's information that a revealing word carries, and the least number of
-#: mentions that the two share.
-DISCLOSURE, SUPPORT = 0.8, 3
+#: Bits of uncertainty about an entity that a word must leave, and those that it may take away.
+LEFT, GAINED = 1.0, 1.0
+#: Distinct words that a task counts before it hands the counts on.
+COUNTED = 500_000
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9]){15,}+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W_]+")
-#: Characters before and after an entity in which its context is looked for.
-REACH = 200
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
-NEARBY = "struct<term:string,start:int,end:int,entity:string>"
+REVEALING = "array<struct<start:int,end:int,replacement:string>>"
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -72,25 +71,72 @@ def entities(text: str) -> list[tuple[str, int, int, str]]:
     return [(k, s, e, text[s:e]) for k, s, e in found]
 
 
-def nearby(text: str, found: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
-    """(term, start, end, entity) for the words around each entity; words inside entities don't count."""
-    terms = []
-    inside = lambda s, e: any(s < b and e > a for _, a, b, _ in found)
-    for kind, start, end, value in found:
-        entity = f"{kind}:{value.lower() if kind == 'email' else digits(value)}"
-        left, right = max(0, start - REACH), min(len(text), end + REACH)
-        before = [(left + m.start(), left + m.end()) for m in WORD.finditer(text[left:start])][-CONTEXT:]
-        after = [(end + m.start(), end + m.end()) for m in WORD.finditer(text[end:right])][:CONTEXT]
-        terms += [(text[s:e].lower(), s, e, entity) for s, e in before + after if not inside(s, e)]
-    return terms
+def entity_names(found: list[tuple[str, int, int, str]]) -> list[str]:
+    """Each entity once, however it is written."""
+    return sorted({f"{kind}:{value.lower() if kind == 'email' else digits(value)}" for kind, _, _, value in found})
+
+
+def terms(text: str | None) -> set[str]:
+    return {w.lower() for w in WORD.findall(text or "")}
+
+
+def document_counts(docs: DataFrame) -> DataFrame:
+    """``term, texts``: in how many texts each word occurs, over all of ``docs``."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter[str] = Counter()
+        table = lambda: pd.DataFrame({"term": pd.Series(list(seen), dtype=object), "texts": list(seen.values())})
+        for batch in batches:
+            for text in batch["text"]:
+                seen.update(terms(text))
+                if len(seen) >= COUNTED:
+                    yield table()
+                    seen.clear()
+        yield table()
+
+    return docs.select("text").mapInPandas(counted, "term string, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+
+
+def revealing_terms(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``row, terms``: the words of each text that reveal one of its entities.
+
+    ``texts`` holds ``row, text, names`` for the texts with entities, ``docs`` the whole corpus.
+    Words that occur in exactly the same texts reveal the same, and so are counted as one; likewise
+    entities. A long list of people that is copied a few times then counts a few pairs, not each name
+    with each address.
+    """
+
+    @F.pandas_udf("array<string>")
+    def distinct_terms(column: pd.Series) -> pd.Series:
+        return pd.Series([sorted(terms(t)) for t in column], dtype=object)
+
+    same = F.bit_xor(F.xxhash64("row"))
+    total = docs.count()
+    named = texts.select("row", F.explode("names").alias("entity"))
+    of_entity = named.groupBy("entity").agg(F.count("*").alias("entity_texts"), same.alias("entity_set"))
+    owners = stored(named.join(of_entity, "entity").select("row", "entity_texts", "entity_set").distinct(), "entities")
+    most = owners.agg(F.max("entity_texts")).first()[0] or 0
+    # Most texts with a revealing word hold the entity, so words far more common than any entity can't reveal one.
+    rare = document_counts(docs).where(F.col("texts") < F.lit(most) * 2**LEFT)
+    words = texts.select("row", F.explode(distinct_terms("text")).alias("term"))
+    of_term = words.groupBy("term").agg(same.alias("term_set")).join(rare, "term")
+    held = stored(words.join(of_term, "term"), "words")
+    kinds = ["texts", "term_set", "entity_texts", "entity_set"]
+    pairs = held.select("row", "texts", "term_set").distinct().join(owners, "row").where(F.col("texts") < F.col("entity_texts") * 2**LEFT)
+    pairs = stored(pairs, "pairs")
+    left = F.log2(F.col("texts") / F.col("both"))
+    gained = F.log2(F.lit(float(total)) / F.col("entity_texts")) - left
+    telling = pairs.groupBy(*kinds).agg(F.count("*").alias("both")).where((left < LEFT) & (gained >= GAINED))
+    told = pairs.join(telling.select(*kinds), kinds, "left_semi").select("row", "texts", "term_set").distinct()
+    return held.join(told, ["row", "texts", "term_set"]).groupBy("row").agg(F.collect_list("term").alias("terms"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, entities, revealing``.
 
     ``entities`` holds (kind, start, end, value), ``revealing`` (start, end, replacement), both in
-    code points with exclusive ends. Null and empty texts have neither. How strongly a word reveals
-    an entity is counted over all mentions in all documents, as pairs of word and entity.
+    code points with exclusive ends and outside each other. Null and empty texts have neither, and an
+    empty table gives no rows. Long texts are read whole. Repeated rows count as texts of their own.
     """
 
     def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,34 +144,28 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = entities(text or "")
-                rows.append((doc_id, found, nearby(text, found) if found else []))
-            yield pd.DataFrame(rows, columns=["doc_id", "entities", "nearby"])
+                rows.append((doc_id, text if found else None, found, entity_names(found)))
+            yield pd.DataFrame(rows, columns=["doc_id", "text", "entities", "names"])
 
-    raw = docs.select("doc_id", "text").mapInPandas(scanned, f"doc_id long, entities array<{SPAN}>, nearby array<{NEARBY}>")
+    @F.pandas_udf(REVEALING)
+    def placed(texts: pd.Series, found: pd.Series, revealing: pd.Series) -> pd.Series:
+        out = []
+        for text, spans, told in zip(texts, found, revealing):
+            places, told = [], set(told if told is not None else ())
+            taken = sorted((s["start"], s["end"]) for s in spans) if told else []
+            done = 0
+            for m in WORD.finditer(text) if told else ():
+                while done < len(taken) and taken[done][1] <= m.start():
+                    done += 1
+                if m[0].lower() in told and (done == len(taken) or taken[done][0] >= m.end()):
+                    places.append({"start": m.start(), "end": m.end(), "replacement": "[number]" if m[0].isdecimal() else ""})
+            out.append(places)
+        return pd.Series(out, dtype=object)
+
+    raw = docs.select("doc_id", "text").mapInPandas(scanned, f"doc_id long, text string, entities array<{SPAN}>, names array<string>")
     base = stored(raw.withColumn("row", F.monotonically_increasing_id()), "personal")
-    words = base.select("row", F.explode("nearby").alias("n")).select("row", "n.*")
-    pairs = words.groupBy("term", "entity").agg(F.count("*").alias("both"))
-    # A hot word or entity is summed before it is joined.
-    pairs = stored(pairs, "pairs")
-    by_term = pairs.groupBy("term").agg(F.sum("both").alias("of_term"))
-    by_entity = pairs.groupBy("entity").agg(F.sum("both").alias("of_entity"))
-    total = pairs.agg(F.sum("both")).first()[0] or 1
-    share = F.log(F.col("both") * total / (F.col("of_term") * F.col("of_entity"))) / F.log(total / F.col("of_entity"))
-    telling = (
-        pairs.where(F.col("both") >= SUPPORT)
-        .join(by_term, "term")
-        .join(by_entity, "entity")
-        .where((F.col("of_entity") < total) & (share >= DISCLOSURE))
-        .select("term", "entity")
-    )
-    general = F.when(F.col("term").rlike("^[0-9]+$"), "[number]").otherwise("")
-    revealing = (
-        words.join(telling, ["term", "entity"])
-        .groupBy("row")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "end", general.alias("replacement")))).alias("revealing"))
-    )
-    none = F.array().cast("array<struct<start:int,end:int,replacement:string>>")
-    return base.join(revealing, "row", "left").select("doc_id", "entities", F.coalesce("revealing", none).alias("revealing"))
+    told = revealing_terms(base.where("size(names) > 0"), docs)
+    return base.join(told, "row", "left").select("doc_id", "entities", placed("text", "entities", "terms").alias("revealing"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
