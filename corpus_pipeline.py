@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from washlens.llm import mixing, near_copies, piece_codec, secrets, toxicity
-from washlens.llm.storage import small_or_shuffled, stored
+from washlens.llm.storage import free_name, small_or_shuffled, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below 0.5 for toxicity, learned from the folder's labels."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~toxicity.held_out())
-    return toxicity.score_toxicity(docs, labels).where("toxicity < 0.5").select(docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity.score_toxicity(docs, labels, score).where(F.col(score) < 0.5).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +33,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated so that small sources gain weight, in shuffled order."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    return mixing.mix_sources(docs, column=free_name(docs, "copy")).select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

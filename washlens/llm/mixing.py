@@ -35,45 +35,58 @@ def mixing_rates(docs: DataFrame, weights: dict[str, float] | None = None, tempe
     return totals.select("source", F.coalesce(rate, F.lit(float(size))).alias("rate"))
 
 
-def cumulative(rate: Column) -> Column:
-    """Poisson probabilities of at most 0, 1, 2, ... at ``rate``, up to where they round to 1.
+def poisson(rate: Column) -> Column:
+    """``first, chances``: Poisson probabilities at ``rate`` of ``first``, ``first + 1``, ... copies.
 
-    Terms are kept as logarithms, so that a high rate doesn't start from zero.
+    Covers nine standard deviations to either side; what lies beyond is less than a double can tell
+    from nothing. Each term has its own closed form (Stirling's series, shifted by ten), so a rate of a
+    million costs some thousand terms.
     """
-    last = F.ceil(rate + 9 * F.sqrt(rate) + 20).cast("int")
-    first = F.struct((-rate).alias("log"), F.exp(-rate).alias("sum"), F.array(F.exp(-rate)).alias("sums"))
+    reach = 9 * F.sqrt(rate) + 20
+    first = F.greatest(F.floor(rate - reach), F.lit(0)).cast("int")
+    last = F.ceil(rate + reach).cast("int")
 
-    def add(s: Column, k: Column) -> Column:
-        log = s["log"] + F.log(rate / k)
-        total = s["sum"] + F.exp(log)
-        return F.struct(log.alias("log"), total.alias("sum"), F.array_append(s["sums"], total).alias("sums"))
+    def chance(k: Column) -> Column:
+        z = k + 11.0
+        up_to_ten_more = (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z * z * z) + 1 / (1260 * F.pow(z, F.lit(5.0)))
+        factorial = up_to_ten_more - sum(F.log(k + float(j)) for j in range(1, 11))
+        return F.exp(k * F.log(rate) - rate - factorial)
 
-    steps = F.aggregate(F.sequence(F.lit(1), last), first, add)["sums"]
-    return F.when(rate > 0, steps).otherwise(F.array(F.lit(1.0)))
+    none = F.struct(F.lit(0).alias("first"), F.array(F.lit(1.0)).alias("chances"))
+    return F.when(rate > 0, F.struct(first.alias("first"), F.transform(F.sequence(first, last), chance).alias("chances"))).otherwise(none)
+
+
+def quantile(spread: Column, chance: Column) -> Column:
+    """The least number of copies that ``chance`` doesn't exceed, given the result of ``poisson``."""
+    start = F.struct(F.lit(0.0).alias("sum"), spread["first"].alias("copies"))
+
+    def add(s: Column, p: Column) -> Column:
+        return F.struct((s["sum"] + p).alias("sum"), (s["copies"] + (s["sum"] + p < chance).cast("int")).alias("copies"))
+
+    return F.aggregate(spread["chances"], start, add, lambda s: s["copies"])
 
 
 def mix_sources(
-    docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.5, size: float = 1.0, seed: int = 17
+    docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.5, size: float = 1.0, seed: int = 17, column: str = "copy"
 ) -> DataFrame:
     """``docs`` repeated to the target weights and shuffled over the whole corpus.
 
-    Adds ``copy`` (from 0) and replaces a column of that name. Null and empty texts are repeated at
+    Adds ``column``, the number of each copy from 0, and replaces a column of that name. Null and empty texts are repeated at
     their source's rate like others. Rows that repeat an id get the same number of copies. Copies
     are dealt out and ordered by a hash of id and copy, so the copies of one text land far apart
     and a hot source is spread evenly.
     """
-    rates = stored(mixing_rates(docs, weights, temperature, size).withColumn("sums", cumulative(F.col("rate"))), "rates")
-    rates = rates.select(F.col("source").alias("_mixed_source"), F.col("sums").alias("_mixed_sums"))
+    rates = stored(mixing_rates(docs, weights, temperature, size).withColumn("spread", poisson(F.col("rate"))), "rates")
+    rates = rates.select(F.col("source").alias("_mixed_source"), F.col("spread").alias("_mixed_spread"))
     # 53 bits of the hash, as a number from 0 to 1.
     chance = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) * math.ldexp(1, -53)
-    copies = F.size(F.filter("_mixed_sums", lambda p: p < chance))
-    names = [c for c in docs.columns if c.lower() != "copy"]
+    names = [c for c in docs.columns if c.lower() != column.lower()]
     repeated = (
         docs.select(*names)
         .join(rates, F.col("source").eqNullSafe(F.col("_mixed_source")))
-        .withColumn("_copies", copies)
+        .withColumn("_copies", quantile(F.col("_mixed_spread"), chance))
         .where("_copies > 0")
-        .select(*names, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("copy"))
+        .select(*names, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias(column))
     )
-    place = F.xxhash64("doc_id", "copy", F.lit(seed + 1))
+    place = F.xxhash64("doc_id", column, F.lit(seed + 1))
     return repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")

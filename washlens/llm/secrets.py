@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from washlens.llm.storage import free_name
+
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
@@ -129,8 +131,8 @@ def dismissal_steps(docs: DataFrame) -> dict[int, int]:
     return cuts
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``secrets``: an array of (start, end, kind), ordered by position.
+def find_secrets(docs: DataFrame, column: str = "secrets") -> DataFrame:
+    """``docs`` with ``column``: an array of (start, end, kind), ordered by position.
 
     Kinds are assign, access, hex and random; spans of different kinds may overlap. Positions count
     code points and ends are exclusive. A null text has no secrets. An existing column of that name
@@ -144,11 +146,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     random = F.filter(random_tokens(text), lambda s: s["step"] < limit(s["band"]))
     place = lambda s: F.when(s["kind"] == "assign", 0).when(s["kind"] == "access", 1).when(s["kind"] == "hex", 2).otherwise(3)
     order = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(place(a) - place(b))
-    return docs.withColumn("secrets", F.array_sort(F.concat(F.transform(known, plain), F.transform(random, plain)), order))
+    return docs.withColumn(column, F.array_sort(F.concat(F.transform(known, plain), F.transform(random, plain)), order))
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; touching secrets share one mark."""
+    column = free_name(docs, "secrets")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def cut(state: Column, s: Column) -> Column:
@@ -156,9 +159,9 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
         more = F.when((gap > 0) | (state["at"] == 0), F.concat(F.col("text").substr(state["at"] + 1, F.greatest(gap, F.lit(0))), F.lit(mark))).otherwise("")
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["done"], more).alias("done"))
 
-    joined = F.aggregate("secrets", start, cut, lambda s: F.concat(s["done"], F.col("text").substr(s["at"] + 1, F.length("text"))))
-    changed = F.when(F.size("secrets") > 0, joined).otherwise(F.col("text"))
-    return find_secrets(docs).withColumn("text", changed).drop("secrets")
+    joined = F.aggregate(column, start, cut, lambda s: F.concat(s["done"], F.col("text").substr(s["at"] + 1, F.length("text"))))
+    changed = F.when(F.size(column) > 0, joined).otherwise(F.col("text"))
+    return find_secrets(docs, column).withColumn("text", changed).drop(column)
 
 
 def joined_spans(spans: Column) -> Column:

@@ -19,6 +19,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_new"
+    return name
+
+
 #: Rows of one or two keys that may be sent to every executor: about 100 MB.
 SMALL_ROWS = 4_000_000
 

@@ -181,12 +181,12 @@ def fitted(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with ``toxicity``, a score from 0 to 1 for each whole text.
+def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxicity") -> DataFrame:
+    """``docs`` with ``column``, a score from 0 to 1 for each whole text.
 
     Learns from up to ``FIT_ROWS`` rows of ``labels`` (``doc_id``, ``toxic``) that aren't null;
     the score depends on the text alone. Null and empty texts score as texts without any toxic
-    term. Without toxic labels every score is 0. A column named ``toxicity`` is replaced.
+    term. Without toxic labels every score is 0. An existing column of that name is replaced.
     """
     chosen = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(FIT_ROWS)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
@@ -218,7 +218,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pd.DataFrame([(*lexicon.hits(t), y == 1) for t, y in zip(batch["text"], batch["toxic"])], columns=["plain", "quoted", "words", "toxic"])
 
     if lexicon is None:
-        return docs.withColumn("toxicity", F.lit(0.0))
+        return docs.withColumn(column, F.lit(0.0))
     known = sample.mapInPandas(measured, "plain double, quoted double, words long, toxic boolean").toPandas()  # FIT_ROWS at most
     weights = fitted(features(*(known[c].to_numpy(float) for c in ("plain", "quoted", "words"))), known["toxic"].to_numpy(float))
 
@@ -228,7 +228,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             found = np.array([lexicon.hits(t) for t in texts], float).reshape(-1, 3)
             yield pd.Series(1 / (1 + np.exp(-np.clip(features(*found.T) @ weights, -30, 30))))
 
-    return docs.withColumn("toxicity", scored("text"))
+    return docs.withColumn(column, scored("text"))
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
