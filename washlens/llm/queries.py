@@ -34,7 +34,7 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document and the words nearby that reveal it, as counts and spans."""
+    """Personal data in every document and the words that reveal it, as counts and spans."""
     return personal.personal_digests(personal.find_personal_data(table(spark, folder, "documents")))
 
 
