@@ -2,8 +2,8 @@
 
 Three known forms are searched as they are: assignments such as ``password=...``, access keys and
 long hexadecimal strings. Any other long token is tested for randomness. Its encoding is inferred
-from its characters; a chi-squared test of even use of the alphabet, a runs test and a test of
-serial correlation then give one p-value under the assumption that the token is random. Words,
+from its characters. Tests of even use of the alphabet (chi-squared) and of its letters, of runs of letters
+and of serial correlation then give one p-value under the assumption that the token is random. Words,
 paths and names fail that assumption. How strict to be is set per length band over all tokens of
 the corpus, so that at most ``MISSED`` of the tokens dismissed as ordinary are expected to be random.
 """
@@ -29,8 +29,8 @@ MISSED = 0.05
 #: p-values are counted in steps of a tenth of their natural logarithm, down to e^-40.
 STEPS = 400
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
-BASE58 = "".join(c for c in UPPER + LOWER + DIGITS if c not in "0OIl")
-BASE62 = UPPER + LOWER + DIGITS
+BASE58 = "".join(c for c in LOWER + UPPER + DIGITS if c not in "0OIl")
+BASE62 = LOWER + UPPER + DIGITS
 BASE64 = BASE62 + "+/"
 #: Alphabets of hexadecimal, base32, base36 and larger encodings; the first that has all of a token's
 #: characters is taken. A random token that a smaller alphabet happens to hold is random in that one too.
@@ -82,24 +82,32 @@ def randomness(token: Column) -> Column:
     plain = F.translate(token, "-_", "+/")
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
 
-    def tested(x: Column, size: Column, mean: Column) -> Column:
+    def tested(x: Column, size: Column, mean: Column, letters: Column) -> Column:
         counts = F.transform(F.array_distinct(x), lambda v: F.pow(F.size(F.filter(x, lambda w: w == v)), F.lit(2.0)))
         uniform = (size / n * total(counts) - n - (size - 1)) / F.sqrt(2 * (size - 1) * (1 - 1 / n))
         following = F.slice(x, 2, F.size(x) - 1)
         before = F.slice(x, 1, F.size(x) - 1)
-        high = total(F.transform(x, lambda v: (v >= size / 2).cast("double")))
-        turns = total(F.zip_with(before, following, lambda v, w: ((v >= size / 2) != (w >= size / 2)).cast("double")))
+        letter = lambda v: (v >= letters["start"]) & (v < letters["end"])
+        high = total(F.transform(x, lambda v: letter(v).cast("double")))
+        turns = total(F.zip_with(before, following, lambda v, w: (letter(v) != letter(w)).cast("double")))
+        share = (letters["end"] - letters["start"]) / size
+        balance = F.abs(high - n * share) / F.sqrt(n * share * (1 - share))
         mixed = once(high, lambda h: 2 * h * (n - h))
-        runs = once(mixed, lambda m: F.abs(turns - m / n) / F.sqrt(F.greatest(m * (m - n) / (n * n * (n - 1)), F.lit(1e-9))))
+        runs = once(mixed, lambda m: (m / n - turns) / F.sqrt(F.greatest(m * (m - n) / (n * n * (n - 1)), F.lit(1e-9))))
         varied = F.greatest(total(F.transform(x, lambda v: (v - mean) * (v - mean))), F.lit(1e-9))
         serial = F.abs(total(F.zip_with(before, following, lambda v, w: (v - mean) * (w - mean))) / varied + 1 / n) * F.sqrt(n)
-        logs = F.log(once(uniform, tail)) + F.log(2 * once(runs, tail)) + F.log(2 * once(serial, tail))
-        return once(-logs, lambda h: F.exp(-h) * (1 + h + h * h / 2))
+        # Only long runs speak against a token: keys may alternate, words don't.
+        logs = F.log(once(uniform, tail)) + F.log(once(runs, tail)) + F.log(2 * once(serial, tail)) + F.log(2 * once(balance, tail))
+        return once(-logs, lambda h: F.exp(-h) * (1 + h + h * h / 2 + h * h * h / 6))
 
     def encoded(alphabet: Column) -> Column:
         codes = F.transform(F.sequence(F.lit(1), F.length(token)), lambda i: F.instr(alphabet, plain.substr(i, F.lit(1))) - 1.0)
         size = F.length(alphabet).cast("double")
-        return once(codes, lambda x: once(total(x) / n, lambda mean: tested(x, size, mean)))
+        # Letters of the case that text is mostly written in stand together in every alphabet.
+        own = F.when(alphabet.rlike("[a-z]"), F.regexp_extract(alphabet, "[a-z]+", 0)).otherwise(F.regexp_extract(alphabet, "[A-Z]+", 0))
+        start = F.instr(alphabet, own) - 1.0
+        letters = F.struct(start.alias("start"), (start + F.length(own)).alias("end"))
+        return once(codes, lambda x: once(total(x) / n, lambda mean: once(letters, lambda a: tested(x, size, mean, a))))
 
     return once(inferred, encoded)
 
