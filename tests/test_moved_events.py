@@ -4,7 +4,7 @@ import datetime
 import decimal
 
 import pytest
-from support import normalized, spark_ledger
+from support import late_batch, normalized, odd_ledger, spark_ledger
 from washlens.operators import cleaning as C
 from washlens.operators import pairs as P
 from washlens.operators import reports as R
@@ -55,3 +55,12 @@ def test_against_a_run_from_scratch(spark, workdir, name):
         (store.transfers_per_asset(), R.transfers_per_asset(merged)),
     ]:
         assert normalized(mine.collect()) == normalized(fresh.select(*mine.columns).collect())
+
+
+def test_flag_changes_read_the_ledger_once(spark, workdir):
+    rows = odd_ledger()
+    spark_ledger(spark, rows).write.parquet(f"{workdir}/ledger")
+    changes = C.late_flag_changes(spark.read.parquet(f"{workdir}/ledger"), spark_ledger(spark, late_batch(rows)))
+    # Both sides start from the stored rows of the tokens that can differ.
+    assert changes.inputFiles()
+    assert not [f for f in changes.inputFiles() if f"{workdir}/ledger" in f]

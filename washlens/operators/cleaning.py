@@ -15,8 +15,12 @@ from pyspark.sql.types import BooleanType, IntegerType
 
 from washlens.functions.keys import ASSET, PAIR
 from washlens.operators.pairs import DEFAULT_MAX_GAP, pair_summary
+from washlens.plans.session import stored
 from washlens.sources.ledger import LEDGER_COLUMNS
 
+#: Hashes of events that may be sent to every executor: about 100 MB.
+BROADCAST_KEYS = 4_000_000
+
 
 def dedup_transfers(ledger: DataFrame) -> DataFrame:
     """One row per ``event_id``: the record with the earliest ``ingested_at``.
@@ -32,6 +36,22 @@ def dedup_transfers(ledger: DataFrame) -> DataFrame:
     )
 
 
+def dedup_stored_transfers(ledger: DataFrame) -> DataFrame:
+    """The rows of ``dedup_transfers``, for a ledger that is cheap to read several times.
+
+    Most events are recorded once. Their rows stay where they are, and only those of repeated events
+    are shuffled. Events are counted by hash: two that share one are merely compared in full.
+    """
+    event = F.xxhash64("event_id").alias("_event")
+    repeated = ledger.groupBy(event).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_event")
+    repeated = stored(repeated, "repeated-events")
+    if repeated.count() <= BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
+    rows = ledger.select(*LEDGER_COLUMNS, event)
+    once = rows.join(repeated, "_event", "left_anti").select(*LEDGER_COLUMNS)
+    return once.unionByName(dedup_transfers(rows.join(repeated, "_event", "left_semi")))
+
+
 def merge_late_transfers(ledger: DataFrame, delivery: DataFrame) -> DataFrame:
     """Upsert a delivery into the ledger: each event once, as first received.
 
@@ -80,12 +100,12 @@ def late_flag_changes(ledger: DataFrame, delivery: DataFrame, max_gap: int = DEF
     Before: the ledger with one row per event. After: ledger and delivery merged the same way.
     Each event's first arrival is decided over the whole ledger, since an event may return under
     another token. Then only the tokens that the delivery names, or that its events were recorded
-    under before, are recomputed.
+    under before, are recomputed. Their rows are stored, since both sides read them several times.
     """
-    clean = dedup_transfers(ledger.select(*LEDGER_COLUMNS))
+    clean = dedup_stored_transfers(ledger)
     known = clean.join(delivery.select("event_id").distinct(), "event_id", "left_semi")
-    before_rows = restrict_to_assets(clean, delivery.select(*ASSET).unionByName(known.select(*ASSET)))
-    after_rows = merge_late_transfers(before_rows, delivery)
+    before_rows = stored(restrict_to_assets(clean, delivery.select(*ASSET).unionByName(known.select(*ASSET))), "before")
+    after_rows = stored(dedup_stored_transfers(before_rows.unionByName(delivery.select(*LEDGER_COLUMNS))), "after")
     before = pair_summary(before_rows).select(*PAIR, F.col("min_gap").alias("min_gap_before"))
     after = pair_summary(after_rows).select(
         *[F.col(c).alias(f"_n_{c}") for c in PAIR], F.col("min_gap").alias("min_gap_after")
@@ -109,6 +129,7 @@ def late_flag_changes(ledger: DataFrame, delivery: DataFrame, max_gap: int = DEF
 
 __all__ = [
     "dedup_transfers",
+    "dedup_stored_transfers",
     "merge_late_transfers",
     "restrict_to_assets",
     "duplicate_only_flags",
