@@ -6,9 +6,11 @@ Slices are short here, so that cycles, purchases and hot tokens cross their edge
 import datetime
 import decimal
 import random
+from collections import Counter
 
 import pytest
-from support import T0, addr, assert_same, duck, odd_ledger, spark_ledger
+from support import T0, addr, assert_same, duck, normalized, odd_ledger, spark_ledger
+from washlens.operators import cleaning as C
 from washlens.operators import history as H
 from washlens.operators import profits, wallet_groups, wash_volume
 
@@ -95,3 +97,20 @@ def test_groups_are_strongly_connected(spark):
                 want[chr(97 + a)] = chr(97 + min(a, *group))
         found = [r.groups for r in wallet_groups.trading_groups(rows).collect()]
         assert found == ([want] if want else [])
+
+
+@pytest.mark.parametrize("keys", [0, 1000])
+def test_only_repeated_events_are_compared_in_full(spark, monkeypatch, keys):
+    rows = odd_ledger()
+    ledger = spark_ledger(spark, rows)
+    expected = normalized(C.dedup_transfers(ledger).collect())
+    compared = []
+    whole = C.dedup_transfers
+    monkeypatch.setattr(C, "dedup_transfers", lambda df: compared.append(df) or whole(df))
+    monkeypatch.setattr(C, "BROADCAST_KEYS", keys)
+    assert normalized(C.dedup_stored_transfers(ledger).collect()) == expected
+    H.token_history(ledger)
+    times = Counter(r[0] for r in rows)
+    assert len(compared) == 2
+    for df in compared:
+        assert sorted(r.event_id for r in df.collect()) == sorted(r[0] for r in rows if times[r[0]] > 1)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from washlens.functions.keys import ASSET
-from washlens.operators.cleaning import dedup_transfers
+from washlens.operators.cleaning import dedup_stored_transfers
 from washlens.operators.timeline import DEFAULT_ROWS_PER_BUCKET, positioned_transfers
 
 #: Transfers of one token that a task looks at together.
@@ -29,7 +29,7 @@ def token_history(ledger: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUC
     Tokens are matched exactly and a NULL token id is a token of its own. ``seller`` and ``buyer``
     are the wallets in lower case. Delivering records again changes nothing.
     """
-    rows = positioned_transfers(dedup_transfers(ledger), rows_per_bucket, sample_from=ledger)
+    rows = positioned_transfers(dedup_stored_transfers(ledger), rows_per_bucket, sample_from=ledger)
     return rows.select(
         *ASSET,
         "position",
