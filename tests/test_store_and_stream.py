@@ -138,3 +138,13 @@ def test_stream_with_compaction_equals_batch(spark, workdir):
     assert store.version() == 3
     assert store._compaction(3)[0] == 2
     check_reports(store, spark_ledger(spark, ROWS))
+
+
+def test_delivery_picks_the_earlier_rows_of_its_tokens_once(spark, workdir):
+    store = ReportStore(spark, f"{workdir}/store", first_arrival=False)
+    store.apply(spark_ledger(spark, ROWS), "all")
+    store.apply(spark_ledger(spark, ROWS[:1]), "one")
+    (attempt,) = os.listdir(f"{workdir}/store/work/seq=2")
+    earlier = spark.read.parquet(f"{workdir}/store/work/seq=2/{attempt}/earlier")
+    expected = [r for r in ROWS if (r[3], r[4]) == (ROWS[0][3], ROWS[0][4])]
+    assert earlier.count() == len(expected)

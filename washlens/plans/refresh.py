@@ -8,7 +8,8 @@ Positions are per token, so a delivery can only change the pairs of the tokens i
   pairs, net drift and hash; ``.../sellers``: one row per seller with its transfers, flagged
   pairs, repeat pairs and repeat tokens; ``.../gains``: one row per gaining repeat pair with its
   ratio;
-- ``work/seq=N/attempt=A``: the pair tables of the touched tokens before and after delivery N;
+- ``work/seq=N/attempt=A``: the earlier rows of the tokens that delivery N touches, and their pair
+  tables before and after it;
 - ``commits/seq=N/attempt=A``: a marker naming the delivery, written last; it makes attempt A
   the version N;
 - ``compacted/upto=N/attempt=A``: optionally, every row received up to delivery N as one table
@@ -42,7 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from washlens.functions.keys import ASSET, PAIR, SELLER, asset_key
-from washlens.operators.cleaning import MERGE_LATE_TRANSFERS_SQL, dedup_transfers, restrict_to_assets
+from washlens.operators.cleaning import MERGE_LATE_TRANSFERS_SQL, dedup_stored_transfers, restrict_to_assets
 from washlens.operators.pairs import DEFAULT_MAX_GAP, PAIR_TABLE_SQL, pair_summary, pair_table_sql
 from washlens.operators.reports import ASSET_FLAG_SHARE_SQL
 from washlens.operators.values import NET_CHANGE_PER_ASSET_SQL
@@ -180,7 +181,8 @@ class ReportStore:
         added, dropped = self._changes(delivery.select(*LEDGER_COLUMNS), commits, prev, here)
         added = self._stored(added, this_delivery)
         touched = added.select(*ASSET) if dropped is None else added.select(*ASSET).unionByName(dropped.select(*ASSET))
-        earlier = self._received(commits, prev, touched) if prev else None
+        # Read for the pairs before and after the delivery, each of which looks for hot tokens first.
+        earlier = self._stored(self._received(commits, prev, touched), f"{self.root}/work/{here}/earlier") if prev else None
         new_rows = added
         if earlier is not None:
             kept = earlier if dropped is None else earlier.join(dropped.select(*_ARRIVAL), _ARRIVAL, "left_anti")
@@ -213,9 +215,10 @@ class ReportStore:
         """
         if not self.first_arrival:
             return delivery, None
-        delivered = self._stored(dedup_transfers(delivery), f"{self.root}/work/{here}/delivered")
+        delivered = dedup_stored_transfers(delivery)
         if not prev:
             return delivered, None
+        delivered = self._stored(delivered, f"{self.root}/work/{here}/delivered")
         known = self._received(commits, prev).join(delivered.select("event_id"), "event_id", "left_semi")
         known = self._stored(known.select(*LEDGER_COLUMNS), f"{self.root}/work/{here}/known")
         stored_at = known.select("event_id", F.col("ingested_at").alias("_stored_at"))
