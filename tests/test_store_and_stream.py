@@ -148,3 +148,23 @@ def test_delivery_picks_the_earlier_rows_of_its_tokens_once(spark, workdir):
     earlier = spark.read.parquet(f"{workdir}/store/work/seq=2/{attempt}/earlier")
     expected = [r for r in ROWS if (r[3], r[4]) == (ROWS[0][3], ROWS[0][4])]
     assert earlier.count() == len(expected)
+
+
+def test_delivery_of_many_tokens_moves_the_ledger_once(spark, workdir):
+    parts = _thirds(ROWS)
+    store = ReportStore(spark, f"{workdir}/store", first_arrival=False)
+    for i, part in enumerate(parts):
+        store.apply(spark_ledger(spark, part), f"d{i}")
+        (attempt,) = os.listdir(f"{workdir}/store/work/seq={i + 1}")
+        assert os.listdir(f"{workdir}/store/work/seq={i + 1}/{attempt}") == ["new_pairs"]
+    check_reports(store, spark_ledger(spark, ROWS))
+
+
+def test_delivery_of_few_tokens_adjusts_the_state(spark, workdir):
+    ledger, late = spark_ledger(spark, ROWS), spark_ledger(spark, LATE[:2])
+    store = ReportStore(spark, f"{workdir}/store", first_arrival=True)
+    store.apply(ledger, "initial")
+    store.apply(late, "late")
+    (attempt,) = os.listdir(f"{workdir}/store/work/seq=2")
+    assert "old_pairs" in os.listdir(f"{workdir}/store/work/seq=2/{attempt}")
+    check_reports(store, C.merge_late_transfers(ledger, late))

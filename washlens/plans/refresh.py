@@ -8,8 +8,8 @@ Positions are per token, so a delivery can only change the pairs of the tokens i
   pairs, net drift and hash; ``.../sellers``: one row per seller with its transfers, flagged
   pairs, repeat pairs and repeat tokens; ``.../gains``: one row per gaining repeat pair with its
   ratio;
-- ``work/seq=N/attempt=A``: the earlier rows of the tokens that delivery N touches, and their pair
-  tables before and after it;
+- ``work/seq=N/attempt=A``: the pair table after delivery N and, if it names few tokens, their
+  earlier rows and their pair table before it;
 - ``commits/seq=N/attempt=A``: a marker naming the delivery, written last; it makes attempt A
   the version N;
 - ``compacted/upto=N/attempt=A``: optionally, every row received up to delivery N as one table
@@ -17,7 +17,9 @@ Positions are per token, so a delivery can only change the pairs of the tokens i
 
 Applying delivery N recomputes the pair table of the tokens it names only, from the ledger up to
 N (and, for the per-seller counters, up to N-1, to take the old pairs' share back out). Token
-rows of the state are replaced; seller rows are adjusted by the difference. Each version is
+rows of the state are replaced; seller rows are adjusted by the difference. A delivery that names a
+large part of the known tokens (``MANY_TOKENS``) touches most of the ledger; the state is then
+computed from the whole ledger, which moves each row once instead of several times. Each version is
 written to a new attempt folder and becomes visible only when its marker is written, so a job that
 stops part way leaves the last committed version intact (its folders are never read), and running
 it again with the same delivery writes the same version in a new attempt. A delivery whose name is
@@ -59,6 +61,10 @@ DEFAULT_LEDGER_PARTS = 1024
 def _token_part(parts: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in ASSET]), F.lit(parts)).cast("int")
 
+# From this share of the known tokens on, a delivery has the state computed from the whole ledger.
+# Busy tokens are named more often, so a quarter of the tokens holds about half of the transfers.
+MANY_TOKENS = 0.25
+
 # What tells one record of an event from another.
 _ARRIVAL = ["event_id", "ingested_at"]
 
@@ -181,30 +187,42 @@ class ReportStore:
         added, dropped = self._changes(delivery.select(*LEDGER_COLUMNS), commits, prev, here)
         added = self._stored(added, this_delivery)
         touched = added.select(*ASSET) if dropped is None else added.select(*ASSET).unionByName(dropped.select(*ASSET))
-        # Read for the pairs before and after the delivery, each of which looks for hot tokens first.
-        earlier = self._stored(self._received(commits, prev, touched), f"{self.root}/work/{here}/earlier") if prev else None
+        # The version whose state is adjusted; 0 to compute all of it from the ledger.
+        base = 0 if self._names_many(touched, prev, commits) else prev
+        if base:
+            # Read for the pairs before and after the delivery, each of which looks for hot tokens first.
+            earlier = self._stored(self._received(commits, prev, touched), f"{self.root}/work/{here}/earlier")
+        else:
+            earlier = self._received(commits, prev) if prev else None
         new_rows = added
         if earlier is not None:
             kept = earlier if dropped is None else earlier.join(dropped.select(*_ARRIVAL), _ARRIVAL, "left_anti")
             new_rows = kept.select(*LEDGER_COLUMNS).unionByName(added)
         # Each pair table feeds several state tables; store it once per version so the timeline
-        # of the touched tokens is built once, and the state writes read a short lineage.
+        # is built once, and the state writes read a short lineage.
         new_pairs = self._stored(pair_summary(new_rows), f"{self.root}/work/{here}/new_pairs")
-        if prev == 0:
+        if not base:
             old_pairs = new_pairs.limit(0)
         else:
             old_pairs = self._stored(pair_summary(earlier), f"{self.root}/work/{here}/old_pairs")
 
         state = f"{self.root}/state/{here}"
-        self._write_assets(self._state("assets", prev, commits), new_pairs, touched, f"{state}/assets")
-        self._write_sellers(self._state("sellers", prev, commits), old_pairs, new_pairs, f"{state}/sellers")
-        self._write_gains(self._state("gains", prev, commits), new_pairs, touched, f"{state}/gains")
+        self._write_assets(self._state("assets", base, commits), new_pairs, touched, f"{state}/assets")
+        self._write_sellers(self._state("sellers", base, commits), old_pairs, new_pairs, f"{state}/sellers")
+        self._write_gains(self._state("gains", base, commits), new_pairs, touched, f"{state}/gains")
         marker = json.dumps({"name": name})
         self.spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode("errorifexists").text(
             f"{self.root}/commits/{here}"
         )
         return seq
 
+    def _names_many(self, touched: DataFrame, prev: int, commits: dict[int, tuple[str, str]]) -> bool:
+        """Whether the touched tokens are a large part of those known after delivery ``prev``."""
+        known = self._state("assets", prev, commits)
+        if known is None:
+            return True
+        return touched.select(F.xxhash64(*ASSET)).distinct().count() >= MANY_TOKENS * known.count()
+
     def _changes(
         self, delivery: DataFrame, commits: dict[int, tuple[str, str]], prev: int, here: str
     ) -> tuple[DataFrame, DataFrame | None]:
@@ -220,11 +238,11 @@ class ReportStore:
             return delivered, None
         delivered = self._stored(delivered, f"{self.root}/work/{here}/delivered")
         known = self._received(commits, prev).join(delivered.select("event_id"), "event_id", "left_semi")
-        known = self._stored(known.select(*LEDGER_COLUMNS), f"{self.root}/work/{here}/known")
+        known = self._stored(known.select(*_ARRIVAL, *ASSET), f"{self.root}/work/{here}/known")
         stored_at = known.select("event_id", F.col("ingested_at").alias("_stored_at"))
         both = delivered.join(stored_at, "event_id", "left")
         added = both.where("_stored_at IS NULL OR ingested_at < _stored_at").select(*LEDGER_COLUMNS)
-        dropped = known.join(added.select("event_id"), "event_id", "left_semi").select(*LEDGER_COLUMNS)
+        dropped = known.join(added.select("event_id"), "event_id", "left_semi").select(*_ARRIVAL, *ASSET)
         return added, self._stored(dropped, f"{self.root}/replaced/{here}")
 
     def compact(self) -> int:
@@ -255,7 +273,8 @@ class ReportStore:
         return upto
 
     def _stored(self, df: DataFrame, path: str) -> DataFrame:
-        df.write.mode("errorifexists").parquet(path)
+        # Addresses and hashes are hexadecimal text, which zstd halves and the default codec keeps.
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
     def _replace_assets(self, old: DataFrame | None, fresh: DataFrame, touched: DataFrame) -> DataFrame:
@@ -276,7 +295,7 @@ class ReportStore:
             F.count_if(F.col("sender_count") > 1).cast(LongType()).alias("repeat_pairs"),
             F.sum(F.when(F.col("sender_count") > 1, F.col("value_change"))).cast("decimal(38,0)").alias("total_wash_value"),
         ).withColumn("nft_sha2", asset_key())
-        self._replace_assets(old, fresh, touched).write.mode("errorifexists").parquet(path)
+        self._stored(self._replace_assets(old, fresh, touched), path)
 
     def _seller_counts(self, pairs: DataFrame, sign: int) -> DataFrame:
         flagged = F.coalesce(F.col("min_gap") <= F.lit(self.max_gap), F.lit(False))
@@ -297,7 +316,7 @@ class ReportStore:
             .agg(*[F.sum(c).cast(LongType()).alias(c) for c in _SELLER_COUNTERS])
             .where(F.col("transaction_counts") != 0)
         )
-        out.write.mode("errorifexists").parquet(path)
+        self._stored(out, path)
 
     def _write_gains(self, old: DataFrame | None, pairs: DataFrame, touched: DataFrame, path: str) -> None:
         fresh = pairs.where(
@@ -308,7 +327,7 @@ class ReportStore:
                 "percentage_increase"
             ),
         )
-        self._replace_assets(old, fresh, touched).write.mode("errorifexists").parquet(path)
+        self._stored(self._replace_assets(old, fresh, touched), path)
 
     # --- reports -----------------------------------------------------------------------------
 
