@@ -41,6 +41,8 @@ FEW = 32
 #: Members this close to a crowded list's center (by Jaccard distance) are compared through their
 #: differences from it.
 REACH = 0.3
+#: Bits of a full set's outline. Sets of up to some 1,000 shingles differ visibly in so many.
+OUTLINE = 512
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -65,6 +67,16 @@ def content_of(shingle_set: np.ndarray) -> bytes | None:
     return xxhash.xxh3_128_digest(shingle_set.tobytes()) if len(shingle_set) else None
 
 
+def outline(shingle_set: np.ndarray) -> np.ndarray:
+    """For each of ``OUTLINE`` bits, whether an odd number of the set's shingles fall on it.
+
+    Shingles that two sets share cancel out when their outlines are compared, so the sets differ by
+    at least as many shingles as their outlines differ by bits.
+    """
+    odd = np.bincount(shingle_set & (OUTLINE - 1), minlength=OUTLINE) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sketches(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id, content, n_shingles, sketch``; equal ``content`` means equal shingle sets."""
 
@@ -125,6 +137,12 @@ def close_sizes(a: str, b: str, percent: int) -> F.Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def close_outlines(a: str, b: str, total: F.Column, percent: int) -> F.Column:
+    """Whether sets with these outlines and ``total`` shingles can be similar enough; true if an outline is missing."""
+    bits = sum(F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(OUTLINE // 64))
+    return F.coalesce((100 + percent) * bits <= (100 - percent) * total, F.lit(True))
+
+
 def star_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Each list's members paired with its ``CENTERS`` most typical ones, if their sizes allow it and they meet often enough."""
     member = F.struct("content", "n_shingles")
@@ -166,7 +184,7 @@ def spokes(crowded: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The members of crowded lists beside their list's most typical member, the center, as two tables.
 
     ``value, content, component, center`` has a row for each place in a list. ``content, center,
-    component, n_shingles, n_center, delta, distance`` says once for both how they differ; ``delta``
+    component, n_shingles, n_center, outline, delta, distance`` says once for both how they differ; ``delta``
     holds the shingles that one has and the other lacks.
     """
     typical = F.max_by("content", F.struct("typical", F.xxhash64("content")))
@@ -181,7 +199,7 @@ def spokes(crowded: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         members.select("content", "component", "center").distinct()
         .join(sets, "content")
         .join(center_sets.select(F.col("content").alias("center"), F.col("shingles").alias("center_shingles")), "center")
-        .select("content", "center", "component", F.size("shingles").alias("n_shingles"), F.size("center_shingles").alias("n_center"), delta.alias("delta"))
+        .select("content", "center", "component", F.size("shingles").alias("n_shingles"), F.size("center_shingles").alias("n_center"), "outline", delta.alias("delta"))
         .withColumn("distance", 2 * F.size("delta") / (F.col("n_shingles") + F.col("n_center") + F.size("delta")))
     )
     return members, stored(measured, "deltas")
@@ -195,7 +213,7 @@ def pairs_around_centers(around: DataFrame, percent: int) -> DataFrame:
     common, the deltas then share one of their first ``size - needed + 1`` shingles. Sets similar to
     the center are paired with it alone. Of any other pair, one is not similar to the center, which
     bounds ``needed`` from below for each side alone. Copies with edits of their own therefore don't
-    meet, however many copies the center has.
+    meet, however many copies the center has. Pairs that do meet must also have close outlines.
     """
     # Similar sets a and b differ by at most this share of |a| + |b|.
     share = (100 - percent) / (100 + percent)
@@ -216,12 +234,13 @@ def pairs_around_centers(around: DataFrame, percent: int) -> DataFrame:
         "leading",
     )
     to_center = each.where((excess <= 1e-9) & (F.col("content") != F.col("center")))
-    far = placed.where("far").select("center", "shingle", *(F.col(c).alias(f"far_{c}") for c in ("content", "component", "n_shingles", "size", "place")))
+    far = placed.where("far").select("center", "shingle", *(F.col(c).alias(f"far_{c}") for c in ("content", "component", "n_shingles", "size", "place", "outline")))
     needed = at_least((F.col("size") + F.col("far_size") - share * (F.col("n_shingles") + F.col("far_n_shingles"))) / 2)
     pairs = (
         far.join(placed.where("first"), ["center", "shingle"])
         .where("component != far_component")
         .where((F.col("place") <= F.col("size") - needed + 1) & (F.col("far_place") <= F.col("far_size") - needed + 1))
+        .where(close_outlines("outline", "far_outline", F.col("n_shingles") + F.col("far_n_shingles"), percent))
         .select(F.col("far_content").alias("a"), F.col("content").alias("b"))
     )
     pairs = pairs.unionByName(to_center.select(F.col("content").alias("a"), F.col("center").alias("b")))
@@ -251,11 +270,11 @@ def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: i
     direct = few.withColumnRenamed("content", "a").join(partner, "shingle").where("a < b AND part != component")
     direct = direct.where(close_sizes("n_shingles", "n_partner", percent)).select("a", "b")
     able = stored(
-        placed.join(wide, "content", "left")
+        placed.join(wide.join(sets.select("content", "outline"), "content"), "content", "left")
         .withColumn("most", F.when(F.col("crowded"), F.col("n_wide")).otherwise(F.col("n_shingles")))
         .fillna(0, ["most"])
         .where(100 * F.col("most") >= percent * F.col("n_shingles"))
-        .select("value", "content", "component", "home", "n_shingles", "most", "lists", "crowded", "typical"),
+        .select("value", "content", "component", "home", "n_shingles", "most", "lists", "crowded", "typical", "outline"),
         "able",
     )
     places, deltas = spokes(able.where("crowded"), sets)
@@ -264,7 +283,7 @@ def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: i
     near = places.join(deltas.where(F.col("distance") <= REACH).select("content", "center"), ["content", "center"]).select("value", "content")
     able = stored(able.join(near, ["value", "content"], "left_anti"), "distant")
     others = able.where("component != home").select(
-        "value", *(F.col(c).alias(f"other_{c}") for c in ("content", "component", "n_shingles", "most", "lists"))
+        "value", *(F.col(c).alias(f"other_{c}") for c in ("content", "component", "n_shingles", "most", "lists", "outline"))
     )
     most = F.least("most", "other_most")
     # A pair that meets in several lists is taken from the first of them.
@@ -274,6 +293,7 @@ def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: i
         others.join(able, "value")
         .where("other_component != component AND (component = home OR other_content < content)")
         .where(100 * most >= percent * (F.col("n_shingles") + F.col("other_n_shingles") - most))
+        .where(close_outlines("outline", "other_outline", F.col("n_shingles") + F.col("other_n_shingles"), percent))
         .where((F.size(shared) >= needed) & (F.shiftright("value", 32) == F.array_min(shared)))
         .select(F.least("other_content", "content").alias("a"), F.greatest("other_content", "content").alias("b"))
     )
@@ -281,17 +301,18 @@ def open_pairs(members: DataFrame, classes: DataFrame, docs: DataFrame, words: i
 
 
 def shingle_sets(rows: DataFrame, classes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """``content, shingles``: the full sets of the classes that ``rows`` names, from one document of each."""
+    """``content, shingles, outline``: the full sets of the classes that ``rows`` names, from one document of each."""
     ids = stored(classes.select("content", "digest", "doc_id").join(rows.select("content").distinct(), "content"), "ids")
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = pd.DataFrame({"content": batch["content"], "shingles": [shingles(t, words) for t in batch["text"]]})
+            sets["outline"] = [outline(s) for s in sets["shingles"]]
             # A repeated id may bring texts of other classes too.
             yield sets[[content_of(s) == d for s, d in zip(sets["shingles"], batch["digest"])]]
 
     texts = docs.select("doc_id", "text").join(small_or_shuffled(ids), "doc_id").select("content", "digest", "text")
-    return stored(texts.mapInPandas(full, "content long, shingles array<long>"), "sets").dropDuplicates(["content"])
+    return stored(texts.mapInPandas(full, "content long, shingles array<long>, outline array<long>"), "sets").dropDuplicates(["content"])
 
 
 def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
