@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from washlens.llm.components import connected_components
-from washlens.llm.storage import SMALL_ROWS, small_or_shuffled, stored
+from washlens.llm.storage import SMALL_ROWS, in_pieces, small_or_shuffled, stored
 
 #: Hash values that a sketch retains.
 SKETCH = 32
@@ -81,7 +81,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id, content, n_shingles, sketch``; equal ``content`` means equal shingle sets."""
 
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             sets = [shingles(t, words) for t in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"],
@@ -104,16 +104,17 @@ def rare_values(classes: DataFrame, similarity: float) -> DataFrame:
     Values are ranked by how many sketches hold them. Those of one sketch alone pair nothing, but
     take their places in the ranking.
     """
-    held = classes.select("content", "n_shingles", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
+    held = classes.select("content", "n_shingles", F.explode("sketch").alias("value"))
     shared = held.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     found = held.join(shared, "value")
     mine = Window.partitionBy("content")
+    kept = F.least("n_shingles", F.lit(SKETCH))
     # Small sets are their own sketches, where the threshold bounds the difference exactly.
     listed = F.when(F.col("n_shingles") > SKETCH, LISTED).otherwise(
-        F.floor(F.col("kept") * (1 - similarity) + 1e-9) + 1
+        F.floor(kept * (1 - similarity) + 1e-9) + 1
     )
     return (
-        found.withColumn("alone", F.col("kept") - F.count("*").over(mine))
+        found.withColumn("alone", kept - F.count("*").over(mine))
         .withColumn("place", F.col("alone") + F.row_number().over(mine.orderBy("holders", "value")))
         .withColumn("typical", -F.col("alone"))
         .where(F.col("place") <= listed)
@@ -163,7 +164,7 @@ def crowd_shingles(crowd: DataFrame, sets: DataFrame, percent: int) -> tuple[Dat
     none that few sets hold, since otherwise too little would be left to share.
     ``content, n_wide`` counts a set's widely held shingles.
     """
-    held = stored(sets.select("content", F.explode("shingles").alias("shingle")), "held")
+    held = sets.select("content", F.explode("shingles").alias("shingle"))
     counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("content").alias("content"))
     counts = stored(counts.where(F.col("holders") <= FEW), "counts")
     alone = counts.where("holders = 1").groupBy("content").agg(F.count("*").alias("n_alone"))
@@ -305,14 +306,17 @@ def shingle_sets(rows: DataFrame, classes: DataFrame, docs: DataFrame, words: in
     ids = stored(classes.select("content", "digest", "doc_id").join(rows.select("content").distinct(), "content"), "ids")
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             sets = pd.DataFrame({"content": batch["content"], "shingles": [shingles(t, words) for t in batch["text"]]})
             sets["outline"] = [outline(s) for s in sets["shingles"]]
             # A repeated id may bring texts of other classes too.
             yield sets[[content_of(s) == d for s, d in zip(sets["shingles"], batch["digest"])]]
 
     texts = docs.select("doc_id", "text").join(small_or_shuffled(ids), "doc_id").select("content", "digest", "text")
-    return stored(texts.mapInPandas(full, "content long, shingles array<long>, outline array<long>"), "sets").dropDuplicates(["content"])
+    sets = stored(texts.mapInPandas(full, "content long, shingles array<long>, outline array<long>"), "sets")
+    # Only a repeated id brings a class twice. Without one, the sets needn't be shuffled to tell.
+    once = sets.select("content").distinct().count() == sets.count()
+    return sets if once else sets.dropDuplicates(["content"])
 
 
 def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -332,7 +336,10 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words:
         "likely",
     )
     sets = shingle_sets(likely.select(F.explode(F.array("a", "b")).alias("content")), classes, docs, words)
-    both = likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+    # The first set of each pair goes to the second one; sets that are never second stay where they are.
+    firsts = side(sets, "a", "shingles").join(small_or_shuffled(likely), "a")
+    seconds = side(sets, "b", "shingles").join(small_or_shuffled(stored(likely.select("b").distinct(), "seconds")), "b")
+    both = firsts.join(seconds, "b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return both.where(100 * common >= percent * (F.size("shingles_a") + F.size("shingles_b") - common)).select("a", "b")
 

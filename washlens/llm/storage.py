@@ -1,7 +1,10 @@
-"""Intermediate tables on the cluster's shared storage."""
+"""Intermediate tables on the cluster's shared storage, and the batches that Python functions get of them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     table's real size when it chooses how to join it.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -38,3 +41,10 @@ def small_or_shuffled(keys: DataFrame) -> DataFrame:
     shuffles both sides.
     """
     return F.broadcast(keys) if keys.count() <= SMALL_ROWS else keys
+
+
+def in_pieces(batches: Iterator[pd.DataFrame | pd.Series], rows: int = 1000) -> Iterator[pd.DataFrame | pd.Series]:
+    """The same rows in batches of at most ``rows``, so that what a function makes of long texts doesn't pile up."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
