@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from washlens.llm.storage import in_pieces
+
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Words remembered per Python worker before the memory is emptied; bounds memory, not results.
-REMEMBERED_WORDS = 600_000
+#: Words and pairs of tokens remembered per Python worker, which outlives the step; bounds memory, not results.
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 100_000, 200_000
 NEVER = 1 << 60
 
 
@@ -83,7 +85,8 @@ class PieceCodec:
             raise ValueError("needs a model whose pieces hold no line break, and spaces only in front")
         self.fits: dict[int, bool] = {}
         self.runs: dict[int, list[int]] = {}
-        self.words: dict[str, bytes] = {}
+        # The words used last. Most words of a corpus occur once, and frequent ones always stay.
+        self.word = lru_cache(REMEMBERED_WORDS)(self.packed)
 
     def merge(self, piece: str) -> tuple[list[int], tuple[int, int]]:
         """Plain merging of a short string: its ids and the two parts of the last merge."""
@@ -167,21 +170,16 @@ class PieceCodec:
             ids = ids[1:]
         return self.run_ids(spaces) + ids
 
+    def packed(self, chunk: str) -> bytes:
+        return np.array(self.chunk_ids(chunk), "<u4").tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """All ids of a text, begin and end included, as little-endian unsigned 32-bit integers."""
-        packed, words = [np.array([self.bos], "<u4").tobytes()], self.words
-        if len(words) > REMEMBERED_WORDS:
-            words.clear()
+        if len(self.fits) > REMEMBERED_PAIRS:
             self.fits.clear()
-        for chunk in self.chunks(SPACE + text.replace(" ", SPACE)) if text else ():
-            known = words.get(chunk)
-            if known is None:
-                known = np.array(self.chunk_ids(chunk), "<u4").tobytes()
-                if len(chunk) < 100:
-                    words[chunk] = known
-            packed.append(known)
-        packed.append(np.array([self.eos], "<u4").tobytes())
-        return b"".join(packed)
+        chunks = self.chunks(SPACE + text.replace(" ", SPACE)) if text else ()
+        inner = [self.word(c) if len(c) < 100 else self.packed(c) for c in chunks]
+        return b"".join([np.array([self.bos], "<u4").tobytes(), *inner, np.array([self.eos], "<u4").tobytes()])
 
     def decode(self, packed: bytes) -> str:
         """The text of packed ids; a byte that belongs to no character becomes U+FFFD."""
@@ -216,7 +214,7 @@ def encode_and_decode(docs: DataFrame, model_path: str | None = None, text: str
     @F.pandas_udf("struct<piece_ids: binary, decoded: string>")
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(model.value)
-        for texts in batches:
+        for texts in in_pieces(batches):
             ids = [own.encode(t) for t in texts]
             yield pd.DataFrame({"piece_ids": ids, "decoded": [own.decode(i) for i in ids]})
 
