@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from washlens.llm.components import connected_components
-from washlens.llm.storage import SMALL_ROWS, in_pieces, small_or_shuffled, stored
+from washlens.llm.storage import SMALL_ROWS, in_pieces, leaving_no_memory, small_or_shuffled, stored
 
 #: Hash values that a sketch retains.
 SKETCH = 32
@@ -80,6 +80,7 @@ def outline(shingle_set: np.ndarray) -> np.ndarray:
 def sketches(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id, content, n_shingles, sketch``; equal ``content`` means equal shingle sets."""
 
+    @leaving_no_memory
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_pieces(batches):
             sets = [shingles(t, words) for t in batch["text"]]
@@ -305,6 +306,7 @@ def shingle_sets(rows: DataFrame, classes: DataFrame, docs: DataFrame, words: in
     """``content, shingles, outline``: the full sets of the classes that ``rows`` names, from one document of each."""
     ids = stored(classes.select("content", "digest", "doc_id").join(rows.select("content").distinct(), "content"), "ids")
 
+    @leaving_no_memory
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_pieces(batches):
             sets = pd.DataFrame({"content": batch["content"], "shingles": [shingles(t, words) for t in batch["text"]]})

@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from washlens.llm.storage import in_pieces
+from washlens.llm.storage import in_pieces, leaving_no_memory
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Words and pairs of tokens remembered per Python worker, which outlives the step; bounds memory, not results.
+#: Words and pairs of tokens remembered within a task; bounds memory, not results.
 REMEMBERED_WORDS, REMEMBERED_PAIRS = 100_000, 200_000
 NEVER = 1 << 60
 
@@ -181,6 +181,11 @@ class PieceCodec:
         inner = [self.word(c) if len(c) < 100 else self.packed(c) for c in chunks]
         return b"".join([np.array([self.bos], "<u4").tobytes(), *inner, np.array([self.eos], "<u4").tobytes()])
 
+    def forget(self) -> None:
+        """Empty the memory of words and pairs."""
+        self.word.cache_clear()
+        self.fits.clear()
+
     def decode(self, packed: bytes) -> str:
         """The text of packed ids; a byte that belongs to no character becomes U+FFFD."""
         ids = np.frombuffer(packed, "<u4").tolist()
@@ -212,11 +217,13 @@ def encode_and_decode(docs: DataFrame, model_path: str | None = None, text: str
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     @F.pandas_udf("struct<piece_ids: binary, decoded: string>")
+    @leaving_no_memory
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(model.value)
         for texts in in_pieces(batches):
             ids = [own.encode(t) for t in texts]
             yield pd.DataFrame({"piece_ids": ids, "decoded": [own.decode(i) for i in ids]})
+        own.forget()
 
     # The generator keeps later expressions from evaluating the function once per use.
     kept = [docs[c] for c in docs.columns if c.lower() not in ("piece_ids", "n_tokens", "decoded")]

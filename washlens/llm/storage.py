@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +52,24 @@ def in_pieces(batches: Iterator[pd.DataFrame | pd.Series], rows: int = 1000) ->
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.iloc[start : start + rows]
+
+
+def give_back_memory() -> None:
+    """Return memory that nothing uses to the system. Arrow and the C library keep it for themselves otherwise."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def leaving_no_memory(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``function`` over batches, whose worker holds no more memory after a task than before it.
+
+    Python workers live on after a task. What they keep is missing to the steps that follow.
+    """
+
+    @wraps(function)
+    def run(batches: Iterator) -> Iterator:
+        yield from function(batches)
+        give_back_memory()
+
+    return run

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from washlens.llm.storage import leaving_no_memory
+
 #: The most labelled documents that are read to learn terms and weights, picked by a hash of their ids.
 FIT_ROWS = 20_000
 #: Terms have to be this many times as frequent in toxic documents as in others ...
@@ -191,6 +193,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxicity")
     chosen = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(FIT_ROWS)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
+    @leaving_no_memory
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -213,6 +216,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxicity")
 
     lexicon = Lexicon(terms) if terms else None
 
+    @leaving_no_memory
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame([(*lexicon.hits(t), y == 1) for t, y in zip(batch["text"], batch["toxic"])], columns=["plain", "quoted", "words", "toxic"])
@@ -223,6 +227,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxicity")
     weights = fitted(features(*(known[c].to_numpy(float) for c in ("plain", "quoted", "words"))), known["toxic"].to_numpy(float))
 
     @F.pandas_udf("double")
+    @leaving_no_memory
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             found = np.array([lexicon.hits(t) for t in texts], float).reshape(-1, 3)
